@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 SUFFIX = ".csv"
 # By default a season is labelled with the first four characters of its file's name.
 SEASON_PATTERN = r"(?s)\A(.{0,4})"
-BYTE_ORDER_MARK = "﻿"
-LINE_END = r"\r?\n"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A field with the comma before it. An opening quote shields commas up to its closing quote or the line's end.
 FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*)'
 QUOTED_TEXT = r'\A"((?:[^"]++|"")*+)"?'
-NEEDS_QUOTES = r'[,"]|\A[\x00-\x20]|[\x00-\x20]\z'
+NEEDS_QUOTES = r'[,"\r\n]|\A[\x00-\x20]|[\x00-\x20]\z'
 COUNT = r"\A[0-9]{1,9}\z"
 INTEGER = r"\A-?[0-9]{1,9}\z"
 DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -58,13 +57,13 @@ def without_byte_order_mark(text: Column) -> Column:
 
 
 def split_lines(content: Column) -> Column:
-    """A file's lines, without line ends and byte-order mark."""
-    return F.split(without_byte_order_mark(content), LINE_END)
+    """A file's lines, which end at LF or CRLF, without line ends and byte-order mark."""
+    return F.split(F.replace(without_byte_order_mark(content), F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def is_blank(line: Column) -> Column:
     """Whether the line holds nothing but spaces and tabs."""
-    return ~line.rlike(r"[^ \t]")
+    return F.btrim(line, F.lit(" \t")) == ""
 
 
 def _unquote(field: Column) -> Column:
@@ -93,4 +92,4 @@ def format_text(value: Column) -> Column:
     """Text as a field on one line: line breaks become spaces, and quotes are added where needed."""
     flat = F.regexp_replace(value, r"[\r\n]", " ")
     quoted = F.concat(F.lit('"'), F.replace(flat, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.rlike(NEEDS_QUOTES), quoted).otherwise(flat)
+    return F.when(value.rlike(NEEDS_QUOTES), quoted).otherwise(value)

@@ -1,5 +1,7 @@
 """Jobs that go from a folder tree of season files to clusters of teams."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.jobs.console import show
@@ -22,13 +24,15 @@ def cluster_teams(
     matches = materialize(SeasonArchive.from_folder(spark, input_dir).matches())
     totals = materialize(team_totals_stage().transform(matches))
     model = fit_profile_model(totals, scaling, k)
-    tables, _ = concurrently(
-        spark,
-        lambda: publish(spark, output_dir, clusters=assign_clusters(totals, model), set_aside=uncountable_matches(matches)),
-        lambda: model and publish_model(spark, output_dir, match_model(model)),
-    )
-    _show_clusters(tables["clusters"])
-    return tables["clusters"]
+
+    def publish_tables() -> DataFrame:
+        tables = {"clusters": assign_clusters(totals, model), "set_aside": uncountable_matches(matches)}
+        return publish(spark, output_dir, **tables)["clusters"]
+
+    saves = [partial(publish_model, spark, output_dir, match_model(model))] if model else []
+    clusters, *_ = concurrently(spark, publish_tables, *saves)
+    _show_clusters(clusters)
+    return clusters
 
 
 def report_centres(spark: SparkSession, input_dir: str, output_dir: str, k: int = CLUSTERS) -> DataFrame:

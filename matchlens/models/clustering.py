@@ -27,6 +27,7 @@ ROUNDS = 20
 TOLERANCE = 1e-9
 FIT_ATTEMPTS = 10
 SWEPT_COUNTS = range(2, 9)
+SWEEP_SCHEMA = "k int, cluster int, centre array<double>, teams bigint, cost double, silhouette double"
 
 # "minmax" maps each total to 0..1 across teams; "l1" divides a team's totals by their sum, so that the
 # number of seasons played drops out; "unit_variance" divides each total by its sample deviation.
@@ -48,9 +49,10 @@ def fit_kmeans(vectors: DataFrame, k: int, seed: int = SEED) -> KMeansModel:
 
     MLlib's random start can come up short when many vectors are equal; it is then drawn again, for longer.
     """
+    # Unlike the block solver, the row solver accepts a start with fewer than k centres.
+    kmeans = KMeans(k=k, maxIter=ROUNDS, tol=TOLERANCE, solver="row", predictionCol="cluster")
     for attempt in range(FIT_ATTEMPTS):
-        start = {"seed": seed + attempt, "initSteps": 2 + attempt * k}
-        model = KMeans(k=k, maxIter=ROUNDS, tol=TOLERANCE, predictionCol="cluster", **start).fit(vectors)
+        model = kmeans.setSeed(seed + attempt).setInitSteps(2 + attempt * k).fit(vectors)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         if filled == k or filled == vectors.select(vector_to_array("features")).distinct().count():
             break
@@ -119,19 +121,17 @@ def sweep_cluster_counts(totals: DataFrame, counts: Sequence[int] = SWEPT_COUNTS
     size, distinct = totals.agg(F.count("*"), F.count_distinct(*PROFILE_COLUMNS)).first()
     counts = [k for k in counts if k <= distinct]
     if not counts:
-        return small_table(spark, [], "k int, cluster int, centre array<double>, teams bigint, cost double, silhouette double")
+        return small_table(spark, [], SWEEP_SCHEMA)
     scaled = fit_scaling(totals, "minmax").transform(canonical_layout(totals, ["team"], size))
     vectors = materialize(scaled.select("team", "features", *_scaled_columns()))
     models = concurrently(spark, *(partial(fit_kmeans, vectors, k) for k in counts))
-    clustered = materialize(
-        stack(
-            model.transform(vectors).select(F.lit(k).alias("k"), "team", *PROFILE_COLUMNS, "cluster", _own_centre(model))
-            for k, model in zip(counts, models, strict=True)
-        )
-    )
+    clusterings = [
+        model.transform(vectors).select(F.lit(k).alias("k"), "team", *PROFILE_COLUMNS, "cluster", _own_centre(model))
+        for k, model in zip(counts, models, strict=True)
+    ]
     same_k = Window.partitionBy("k")
     return (
-        with_scores(clustered, group="k")
+        with_scores(materialize(stack(clusterings)), group="k")
         .groupBy("k", "cluster", "centre")
         .agg(
             F.count("*").alias("teams"),

@@ -28,8 +28,8 @@ class Dataset:
     @classmethod
     def from_training(cls, training: DataFrame) -> Self:
         """Encode and split a stored training table. The scaling is fitted to all rows, before the split."""
-        labelled = training.select("*", label())
-        encoder, split = concurrently(training.sparkSession, lambda: Encoder.fit(training), lambda: with_split(labelled))
+        spark, labelled = training.sparkSession, training.select("*", label())
+        encoder, split = concurrently(spark, lambda: Encoder.fit(training), lambda: with_split(labelled))
         return cls(encoder, split.select(*MATCH_KEY, "split", "label", *encoder.features()))
 
     @property

@@ -106,6 +106,7 @@ def fit_per_group(rows: DataFrame, group: str, key: Sequence[str], columns: Sequ
     """
     rows = rows.select(group, *key, *columns)
     schema = f"{group} {rows.schema[group].dataType.simpleString()}"
+    fitted_schema = f"{schema}, parameters array<double>"
 
     def fit_in_task(table: pa.Table) -> pa.Table:
         matrix = to_matrix(table.sort_by([(name, "ascending") for name in key]), columns)
@@ -120,9 +121,9 @@ def fit_per_group(rows: DataFrame, group: str, key: Sequence[str], columns: Sequ
     sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / TASK_ROWS).alias("shards"))
     large = materialize(sizes.where("shards > 1"))
     if large.isEmpty():
-        return rows.groupBy(group).applyInArrow(fit_in_task, f"{schema}, parameters array<double>")
+        return rows.groupBy(group).applyInArrow(fit_in_task, fitted_schema)
     sized = lookup(rows, large, [group], hash_salt(*key))
-    small = sized.where("shards IS NULL").groupBy(group).applyInArrow(fit_in_task, f"{schema}, parameters array<double>")
+    small = sized.where("shards IS NULL").groupBy(group).applyInArrow(fit_in_task, fitted_schema)
     sharded = sized.where("shards IS NOT NULL").withColumn("shard", F.pmod(F.xxhash64(*key), "shards"))
     blocks = materialize(sharded.groupBy(group, "shard").applyInArrow(pack, f"{schema}, shard bigint, block binary"))
     return small.unionByName(_fit_sharded(blocks, large.select(group), schema, solver))

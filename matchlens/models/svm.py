@@ -21,11 +21,11 @@ from matchlens.models.newton import Derivatives, Newton, softplus_loss
 from matchlens.schema import FEATURE_COLUMNS, MATCH_KEY
 
 GAMMA = 1 / len(FEATURE_COLUMNS)
-LANDMARKS = 400
+LANDMARKS = 300
 SEED = 42
 # The hinge's softness in each stage of the fit; a stage starts from the weights of the one before.
-SOFTNESS = (0.4, 0.12, 0.04)
-STAGE_TOLERANCE = 0.1
+SOFTNESS = (0.4, 0.12)
+STAGE_TOLERANCE = 0.5
 # Kernel directions weaker than this share of the strongest are rounding noise.
 SMALLEST_EIGENVALUE = 1e-10
 # The intercept is free; a trace of penalty keeps it finite when only one label occurs.
@@ -34,10 +34,10 @@ INTERCEPT_PENALTY = 1e-4
 
 def _kernel_rows(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     """Each point's kernel value with every landmark, then a 1 for the intercept."""
-    values = np.ones((len(points), len(landmarks) + 1))
-    squared = (points**2).sum(axis=1)[:, None] - 2 * points @ landmarks.T + (landmarks**2).sum(axis=1)
-    np.exp(-gamma * squared, out=values[:, :-1])
-    return values
+    left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
+    right = -gamma * np.column_stack([-2 * landmarks, np.ones(len(landmarks)), (landmarks**2).sum(axis=1)])
+    exponents = left @ np.pad(right, [(0, 1), (0, 0)]).T
+    return np.exp(exponents, out=exponents)
 
 
 def _orthonormal_basis(landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -77,7 +77,8 @@ class KernelSvm:
         weights = np.zeros(basis.shape[1])
         penalty = np.append(np.full(len(weights) - 1, 1 / c), INTERCEPT_PENALTY)
         for softness in SOFTNESS:
-            [weights] = fit_together(blocks, [Newton(partial(loss, softness=softness), penalty, weights, STAGE_TOLERANCE)])
+            stage = Newton(partial(loss, softness=softness), penalty, weights, STAGE_TOLERANCE)
+            [weights] = fit_together(blocks, [stage])
         return cls(centres, basis @ weights, gamma)
 
     def transform(self, rows: DataFrame) -> DataFrame:

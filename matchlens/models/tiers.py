@@ -80,8 +80,8 @@ class TierClusters:
     def place(self, totals: DataFrame) -> DataFrame:
         """Add the nearest ``cluster`` and the ``squared_distance`` to it; both are null if there is no centre."""
         scaled = self.bounds.scale(totals.select(*PROFILE_COLUMNS, F.struct("*").alias("row")))
-        placed = scaled.select("row.*", nearest_centre(PROFILE_COLUMNS, self.centre_array()).alias("nearest"))
-        return placed.withColumns({name: F.col("nearest")[name] for name in ("cluster", "squared_distance")}).drop("nearest")
+        placed = scaled.withColumn("nearest", nearest_centre(PROFILE_COLUMNS, self.centre_array()))
+        return placed.select("row.*", "nearest.cluster", "nearest.squared_distance")
 
     def assign(self, totals: DataFrame) -> DataFrame:
         """The teams that can be placed, with their cluster, distance and whether they are ``out_of_range``."""

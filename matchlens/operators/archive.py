@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from matchlens.functions import csv_text
 from matchlens.functions.results import result_is
-from matchlens.functions.hashing import hash_salt
-from matchlens.operators.joins import lookup
 from matchlens.operators.ordering import number_rows
 from matchlens.schema import COUNT_COLUMNS, CSV_COLUMNS, SCORE_COLUMNS, STANDARD_LEAGUE, LeagueFormat
 from matchlens.sources.scratch import materialize

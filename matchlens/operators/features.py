@@ -1,8 +1,9 @@
 """What was known about both teams before a match, and the training table built from it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlens.functions.hashing import hash_salt
 from matchlens.functions.results import NO_GAME, OPPONENT, home_win_class
 from matchlens.operators.history import (
     TEAM_SEASON,
@@ -13,7 +14,6 @@ from matchlens.operators.history import (
     total_goal_diff,
     with_state_before,
 )
-from matchlens.functions.hashing import hash_salt
 from matchlens.operators.joins import lookup
 from matchlens.operators.ordering import line_block, number_in_blocks
 from matchlens.operators.seasons import match_week, with_catalogue
@@ -39,10 +39,6 @@ def _record(goal_diff: Column, points: Column, form: Column) -> Column:
     return F.struct(goal_diff.alias("goal_diff"), points.alias("points"), form.alias("form"))
 
 
-def _current_record() -> Column:
-    return _record(total_goal_diff(), F.col("total_points"), F.col("form"))
-
-
 def _pair_sides(games: DataFrame, *partition: str) -> DataFrame:
     """Fold the two rows of each match into one, turning each side's ``record`` into its features."""
     next_row = in_playing_order(*partition)
@@ -55,24 +51,34 @@ def _pair_sides(games: DataFrame, *partition: str) -> DataFrame:
     return paired.withColumns(features)
 
 
+def _features_after(games: DataFrame, game_no: Column) -> DataFrame:
+    """Features of ``usable_games`` from each side's state after its game of that number; game 0 is the start."""
+    recent = [F.get("log", (game_no - 1 - age).cast("int")) for age in range(FORM_LENGTH)]
+    totals = (F.coalesce(recent[0][name], F.lit(0)) for name in ("total_goal_diff", "total_points"))
+    record = _record(*totals, F.concat_ws("", *(game["outcome"] for game in recent)))
+    return _pair_sides(games.withColumn("record", record), "season_id").select(PREMATCH_COLUMNS)
+
+
 def features_by_week(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
     """For each match of a usable season, both teams' state after their game number ``mw - 1``.
 
     That is a team's previous game only while it plays once a week. After a postponement the state may
     miss a game or include the match itself; ``week_lookup_faults`` lists those cases and
-    ``features_by_previous_game`` avoids them.
+    ``leak_free_features`` avoids them.
     """
-    all_games = in_playing_order(*TEAM_SEASON).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last_week = F.get(F.collect_list(_current_record()).over(all_games), (F.col("mw") - 2).cast("int"))
-    record = F.coalesce(last_week, _record(F.lit(0), F.lit(0), F.lit("")))
-    games = usable_games(matches, league).withColumn("record", record)
-    return _pair_sides(games, "season_id").select(PREMATCH_COLUMNS)
+    return _features_after(usable_games(matches, league), F.col("mw") - 1)
+
+
+def leak_free_features(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
+    """For each match of a usable season, both teams' state after their previous game."""
+    return _features_after(usable_games(matches, league), F.col("game_no") - 1)
 
 
 def features_by_previous_game(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
-    """For every match of any season, both teams' state over their earlier games only; null for a null team."""
+    """``leak_free_features`` for every match, in seasons of any size or shape; null for a null team."""
+    record = _record(total_goal_diff(), F.col("total_points"), F.col("form"))
     games = with_state_before(team_games(matches, "result")).withColumns(
-        {"record": F.when(F.col("team").isNotNull(), _current_record()), "block": line_block()}
+        {"record": F.when(F.col("team").isNotNull(), record), "block": line_block()}
     )
     paired = _pair_sides(games, "season_id", "block")
     blocks = matches.withColumn("block", line_block())
@@ -80,22 +86,11 @@ def features_by_previous_game(matches: DataFrame, league: LeagueFormat = STANDAR
     return numbered.withColumn("mw", match_week(F.col("match_seq"), league)).select(PREMATCH_COLUMNS)
 
 
-def leak_free_features(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
-    """``features_by_previous_game`` for usable seasons only, which takes a single shuffle."""
-    previous = F.lag(_current_record()).over(in_playing_order(*TEAM_SEASON))
-    record = F.coalesce(previous, _record(F.lit(0), F.lit(0), F.lit("")))
-    games = usable_games(matches, league).withColumn("record", record)
-    return _pair_sides(games, "season_id").select(PREMATCH_COLUMNS)
-
-
 def week_lookup_faults(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
     """The sides whose ``features_by_week`` include the match itself (``leak``) or miss a game (``stale``)."""
-    problem = F.when(F.col("games") < F.col("mw"), "leak").otherwise("stale")
-    return (
-        usable_games(matches, league)
-        .where("games != mw")
-        .select(*MATCH_KEY, "side", "team", "mw", F.col("games").alias("game_no"), problem.alias("problem"))
-    )
+    problem = F.when(F.col("game_no") < F.col("mw"), "leak").otherwise("stale").alias("problem")
+    out_of_step = usable_games(matches, league).where("game_no != mw")
+    return out_of_step.select(*MATCH_KEY, "side", "team", "mw", "game_no", problem)
 
 
 def training_rows(features: DataFrame) -> DataFrame:

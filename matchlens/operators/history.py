@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlens.functions.results import NO_GAME, OPPONENT, goal_difference, outcome_points, team_outcome
-from matchlens.operators.ordering import line_block
+from matchlens.operators.joins import lookup
+from matchlens.operators.ordering import beyond_first_block, line_block
 from matchlens.schema import FORM_LENGTH, MATCH_KEY
 
 TEAM_SEASON = ["season_id", "team"]
@@ -59,34 +60,36 @@ def _accumulated(window: WindowSpec, form_length: int, skip: int = 0) -> dict[st
     return state | {"form": F.substring(F.concat_ws("", *forms), 1, form_length)}
 
 
-def with_state_over(games: DataFrame, window: WindowSpec, form_length: int = FORM_LENGTH) -> DataFrame:
-    """Add the state after each game, for a ``window`` whose partitions are known to be small."""
-    return games.withColumns(_single_game_state()).withColumns(_accumulated(window, form_length))
-
-
 def _with_block_state(games: DataFrame, form_length: int) -> DataFrame:
     """Add the state counted from the start of the game's block, and mark the game that closes the block."""
     window = in_playing_order(*TEAM_SEASON, "block")
-    blocked = games.withColumn("block", line_block())
+    singles = games.withColumns({"block": line_block(), **_single_game_state()})
     closes_block = F.lead("line_no").over(window).isNull()
-    return with_state_over(blocked, window, form_length).withColumn("closes_block", closes_block)
+    return singles.withColumns({"closes_block": closes_block, **_accumulated(window, form_length)})
+
+
+def _opening_states(games: DataFrame, form_length: int) -> DataFrame:
+    """For each team's second and later blocks of a season, the ``opening`` state that its earlier games leave."""
+    long_seasons = games.where(beyond_first_block()).select("season_id").distinct()
+    long_games = lookup(games, long_seasons, ["season_id"], line_block(), "left_semi")
+    earlier = _accumulated(Window.partitionBy(*TEAM_SEASON).orderBy("block"), form_length, skip=1)
+    opening = F.struct(*(value.alias(name) for name, value in earlier.items())).alias("opening")
+    closing = _with_block_state(long_games, form_length).where("closes_block")
+    return closing.select(*TEAM_SEASON, "block", opening).where("opening.games > 0")
 
 
 def with_state(games: DataFrame, form_length: int = FORM_LENGTH) -> DataFrame:
     """Add the team's state after each game, for seasons and teams of any size.
 
-    Games are shuffled once, by team and block. Only a team's second and later blocks need an opening
-    state, so for ordinary seasons the table joined back is empty.
+    Games are shuffled by team and block. Only seasons of several blocks are read a second time, to work
+    out the state that each block opens with.
     """
-    # The join below implies this filter on one branch; stating it for both lets them share a shuffle.
-    local = _with_block_state(games.dropna(subset=MATCH_KEY), form_length)
-    earlier = _accumulated(Window.partitionBy(*TEAM_SEASON).orderBy("block"), form_length, skip=1)
-    opening = F.struct(*(value.alias(name) for name, value in earlier.items()))
-    openings = local.where("closes_block").select(*TEAM_SEASON, "block", opening.alias("opening"))
+    opened = {name: F.col(name) + F.coalesce(f"opening.{name}", F.lit(0)) for name in STATE_COUNTERS}
+    opened["form"] = F.substring(F.concat_ws("", "form", "opening.form"), 1, form_length)
     return (
-        local.join(openings.where("opening.games > 0"), [*TEAM_SEASON, "block"], "left")
-        .withColumns({name: F.col(name) + F.coalesce(f"opening.{name}", F.lit(0)) for name in STATE_COUNTERS})
-        .withColumn("form", F.substring(F.concat_ws("", "form", "opening.form"), 1, form_length))
+        _with_block_state(games, form_length)
+        .join(_opening_states(games, form_length), [*TEAM_SEASON, "block"], "left")
+        .withColumns(opened)
         .drop("block", "closes_block", "opening")
     )
 

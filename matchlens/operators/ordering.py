@@ -24,6 +24,11 @@ def line_block() -> Column:
     return F.shiftright("line_no", LINE_BLOCK_BITS)
 
 
+def beyond_first_block() -> Column:
+    """Whether ``line_block`` is not 0, as a range that the Parquet reader can skip row groups by."""
+    return ~F.col("line_no").between(0, 2**LINE_BLOCK_BITS - 1)
+
+
 def _number_from(rows: DataFrame, offsets: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     within_block = F.row_number().over(Window.partitionBy(*group, "block").orderBy(*order))
     return (

@@ -33,11 +33,11 @@ def with_catalogue(matches: DataFrame, seasons: DataFrame, how: str = "left") ->
 
 
 def complete_seasons(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
-    """The matches of seasons that have exactly a full programme of rows, partitioned by season.
+    """The matches of seasons that have exactly a full programme of rows, with their ``match_seq``.
 
-    The largest oversized seasons are removed ahead of the shuffle, where each would land in one task.
-    Any beyond ``BROADCAST_SEASONS`` are each a tiny share of the table and fall to the exact count
-    after it.
+    The largest oversized seasons are removed ahead of the shuffle by season, where each would land in one
+    task. Any beyond ``BROADCAST_SEASONS`` are each a tiny share of the table and fall to the exact count
+    after it. Later windows and groupings within a season need no further shuffle.
     """
     largest = (
         matches.groupBy("season_id")
@@ -46,11 +46,13 @@ def complete_seasons(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE)
         .orderBy(F.desc("count"))
         .limit(BROADCAST_SEASONS)
     )
+    in_order = Window.partitionBy("season_id").orderBy("line_no")
+    whole_season = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         matches.join(F.broadcast(largest.select("season_id")), "season_id", "left_anti")
-        .withColumn("match_rows", F.count("*").over(Window.partitionBy("season_id")))
-        .where(F.col("match_rows") == league.matches)
-        .drop("match_rows")
+        .withColumns({"size": F.count("*").over(whole_season), "match_seq": F.row_number().over(in_order) - 1})
+        .where(F.col("size") == league.matches)
+        .drop("size")
     )
 
 

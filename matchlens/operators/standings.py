@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchlens.functions.hashing import hash_salt
 from matchlens.functions.results import outcome_points
 from matchlens.operators.history import TEAM_SEASON, named_team_games
-from matchlens.operators.validation import usable_games
+from matchlens.operators.validation import usable_games, usable_teams
 from matchlens.schema import STANDARD_LEAGUE, LeagueFormat
 from matchlens.sources.scratch import materialize
 
@@ -47,12 +47,7 @@ def standings_by_game(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE
     own_games = Window.partitionBy(*TEAM_SEASON).orderBy("game_no")
     return (
         usable_games(matches, league)
-        .select(
-            *TEAM_SEASON,
-            F.col("games").alias("game_no"),
-            "total_points",
-            F.col("known_goal_diff").alias("total_goal_diff"),
-        )
+        .select(*TEAM_SEASON, "game_no", "total_points", "total_goal_diff")
         .withColumn("place", F.rank().over(rivals))
         .withColumn("places_gained", F.lag("place").over(own_games) - F.col("place"))
     )
@@ -64,15 +59,9 @@ def game_matrix(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> D
     def from_zero(name: str) -> Column:
         return F.array_prepend(F.col(f"log.{name}"), F.lit(0).cast("bigint"))
 
-    log = F.sort_array(F.collect_list(F.struct("games", "outcome", "total_points", "known_goal_diff")))
-    return (
-        usable_games(matches, league)
-        .groupBy(*TEAM_SEASON)
-        .agg(log.alias("log"))
-        .select(
-            *TEAM_SEASON,
-            F.array_join("log.outcome", "").alias("outcomes"),
-            from_zero("total_points").alias("running_points"),
-            from_zero("known_goal_diff").alias("running_goal_diff"),
-        )
+    return usable_teams(matches, league).select(
+        *TEAM_SEASON,
+        F.array_join("log.outcome", "").alias("outcomes"),
+        from_zero("total_points").alias("running_points"),
+        from_zero("total_goal_diff").alias("running_goal_diff"),
     )

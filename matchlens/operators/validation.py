@@ -1,13 +1,11 @@
 """Which matches and seasons are fit for the team and feature jobs, and why the others are not."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlens.functions.results import any_missing, has_known_result, result_from_goals
-from matchlens.operators.history import TEAM_SEASON, in_playing_order, team_games, with_state_over
-from matchlens.operators.seasons import complete_seasons, match_week, scores
+from matchlens.functions.results import any_missing, has_known_result, outcome_points, result_from_goals
+from matchlens.operators.history import TEAM_SEASON, in_playing_order, team_games
+from matchlens.operators.seasons import complete_seasons, match_week
 from matchlens.schema import COUNT_COLUMNS, GOAL_COLUMNS, SHOT_COLUMNS, STANDARD_LEAGUE, LeagueFormat
 
 
@@ -41,27 +39,17 @@ def repeated_matches(matches: DataFrame) -> DataFrame:
     )
 
 
-def _team_checks(league: LeagueFormat, per_team: Callable[[Column], Column]) -> dict[str, Column]:
-    """What a usable season asks of each team. ``per_team`` scopes an aggregate to the team's games."""
-    games = per_team(F.count("*"))
-    plays_at_home = per_team(F.bool_or(F.col("side") == "home"))
-    return {
-        "full_programme": F.col("team").isNotNull() & (games == league.games_per_team) & plays_at_home,
-        "fully_scored": per_team(F.count("goal_diff")) == games,
-    }
+def _team_checks(league: LeagueFormat) -> list[Column]:
+    """Aggregates over a team's games: what a usable season asks of each of its teams."""
+    plays_at_home = F.bool_or(F.col("side") == "home")
+    full_programme = F.col("team").isNotNull() & (F.count("*") == league.games_per_team) & plays_at_home
+    return [full_programme.alias("full_programme"), (F.count("goal_diff") == F.count("*")).alias("fully_scored")]
 
 
 def season_status(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
     """Per season, ``usable`` or the first check that it fails: ``row_count``, ``teams`` or ``goals``."""
-    checks = _team_checks(league, per_team=lambda aggregate: aggregate)
-    teams = (
-        team_games(matches)
-        .groupBy(*TEAM_SEASON)
-        .agg(
-            F.count_if(F.col("side") == "home").alias("home_games"),
-            *(passed.alias(name) for name, passed in checks.items()),
-        )
-    )
+    home_games = F.count_if(F.col("side") == "home").alias("home_games")
+    teams = team_games(matches).groupBy(*TEAM_SEASON).agg(home_games, *_team_checks(league))
     status = (
         F.when(F.sum("home_games") != league.matches, "row_count")
         .when(~F.bool_and("full_programme"), "teams")
@@ -74,25 +62,35 @@ def season_status(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) ->
 
 
 def unusable_seasons(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
-    """The seasons that ``usable_games`` leaves out, each with its reason."""
+    """The seasons that ``usable_teams`` leaves out, each with its reason."""
     return season_status(matches, league).where(F.col("status") != "usable")
 
 
-def usable_games(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
-    """The team games of usable seasons, with ``result``, ``mw`` and the team's state after each game.
+def usable_teams(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
+    """One row per team of a usable season, with the ``log`` of its games in order and their running totals.
 
-    A complete season is small, so after one shuffle by season every window here, and any later
-    grouping within a season, runs in place.
+    Only complete seasons get this far, so a log is short and everything runs after one shuffle by season.
     """
-    position = F.row_number().over(Window.partitionBy("season_id").orderBy("line_no")) - 1
-    complete = complete_seasons(scores(matches), league).withColumn("mw", match_week(position, league))
-    by_team = in_playing_order(*TEAM_SEASON)
-    all_games = by_team.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    complete = complete_seasons(matches, league).withColumn("mw", match_week(F.col("match_seq"), league))
+    so_far = in_playing_order(*TEAM_SEASON).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        "game_no": F.count("*").over(so_far),
+        "total_points": F.sum(outcome_points(F.col("outcome"))).over(so_far),
+        "total_goal_diff": F.sum("goal_diff").over(so_far),
+    }
+    log = F.sort_array(F.collect_list(F.struct(*running, "line_no", "side", "result", "mw", "outcome")))
     usable = F.bool_and(F.col("full_programme") & F.col("fully_scored")).over(Window.partitionBy("season_id"))
     return (
-        with_state_over(team_games(complete, "result", "mw"), by_team)
-        .withColumns(_team_checks(league, per_team=lambda aggregate: aggregate.over(all_games)))
+        team_games(complete, "result", "mw")
+        .withColumns(running)
+        .groupBy(*TEAM_SEASON)
+        .agg(log.alias("log"), *_team_checks(league))
         .withColumn("usable", usable)
         .where("usable")
-        .drop("full_programme", "fully_scored", "usable")
+        .select(*TEAM_SEASON, "log")
     )
+
+
+def usable_games(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
+    """``usable_teams`` with one row per entry of the ``log``, which stays at hand for lookups."""
+    return usable_teams(matches, league).select("*", F.inline("log"))

@@ -8,23 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.jobs.archive import baseline_report, load_archive
 from matchlens.operators import archive
+from matchlens.plans.inputs import packed_archive, unpacked_folder
 from matchlens.sources.folders import list_files
 from matchlens.sources.scratch import scratch_folder
-from matchlens.sources.season_files import SeasonArchive, unpack_files
 from matchlens.sources.tables import load_table
 from matchlens.sources.uniform_csv import export_seasons, read_exported_seasons, read_with_inferred_types
 
 
-def packed_archive(spark: SparkSession, data_dir: str) -> SeasonArchive:
-    """The season files of a data folder, read straight from their table."""
-    return SeasonArchive.from_table(load_table(spark, data_dir, "season_files"))
-
-
-def unpacked_folder(spark: SparkSession, data_dir: str) -> str:
-    """The season files of a data folder, restored to a new folder tree."""
-    return unpack_files(load_table(spark, data_dir, "season_files"), scratch_folder(spark, "season-files"))
-
-
 def season_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All season files as one typed match table, each read under its own header and in its own order."""
     return load_archive(spark, unpacked_folder(spark, data_dir), scratch_folder(spark, "archive"))

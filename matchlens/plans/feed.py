@@ -3,20 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.jobs import tables
+from matchlens.plans.inputs import replayed_feed, replayed_files
 from matchlens.plans.prediction import score_upcoming_matches
 from matchlens.sources.scratch import scratch_folder
 from matchlens.sources.tables import load_table
 from matchlens.streaming.feed import CurrentResults
-from matchlens.streaming.inbox import Inbox, replay_feed, replay_files
 from matchlens.streaming.monitors import ForecastMonitor, SeasonCompletion, WeeklyWinRates
 from matchlens.streaming.season_files import SeasonFileLoader
 from matchlens.streaming.teams import TeamClusters, TeamForm, TeamTotals
 
 
-def _replayed_feed(spark: SparkSession, data_dir: str) -> Inbox:
-    return replay_feed(load_table(spark, data_dir, "result_feed"), scratch_folder(spark, "feed"))
-
-
 def merge_result_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored match table after new, corrected and withdrawn results are merged into it."""
     matches, feed = load_table(spark, data_dir, "matches"), load_table(spark, data_dir, "result_feed")
@@ -32,49 +28,45 @@ def refresh_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load report after the season files have landed in a folder and been loaded, each exactly once."""
-    inbox = replay_files(load_table(spark, data_dir, "season_files"), scratch_folder(spark, "season-files"))
-    return SeasonFileLoader(spark, scratch_folder(spark, "loader")).run(inbox)
+    return SeasonFileLoader(spark, scratch_folder(spark, "loader")).run(replayed_files(spark, data_dir))
 
 
 def stream_current_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every reported match, despite repeats, late messages and withdrawals."""
-    return CurrentResults(spark, scratch_folder(spark, "results")).run(_replayed_feed(spark, data_dir))
+    return CurrentResults(spark, scratch_folder(spark, "results")).run(replayed_feed(spark, data_dir))
 
 
 def stream_team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time team totals, kept current as results, corrections and withdrawals arrive."""
     job = TeamTotals(spark, scratch_folder(spark, "totals"), load_table(spark, data_dir, "matches"))
-    return job.run(_replayed_feed(spark, data_dir))
+    return job.run(replayed_feed(spark, data_dir))
 
 
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's points, goal difference and form, kept current for the next forecast."""
     job = TeamForm(spark, scratch_folder(spark, "form"), load_table(spark, data_dir, "matches"))
-    return job.run(_replayed_feed(spark, data_dir))
+    return job.run(replayed_feed(spark, data_dir))
 
 
 def stream_team_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team clusters whose centres drift with the arriving results, marking the teams that change cluster."""
     job = TeamClusters(spark, scratch_folder(spark, "clusters"), load_table(spark, data_dir, "matches"))
-    return job.run(_replayed_feed(spark, data_dir))
+    return job.run(replayed_feed(spark, data_dir))
 
 
 def stream_weekly_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home-win and away-win baselines of the live feed, per calendar week of play."""
-    return WeeklyWinRates(spark, scratch_folder(spark, "weeks")).run(_replayed_feed(spark, data_dir))
+    return WeeklyWinRates(spark, scratch_folder(spark, "weeks")).run(replayed_feed(spark, data_dir))
 
 
 def stream_season_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasons that the feed brings to, or takes from, their 380 rows."""
     job = SeasonCompletion(spark, scratch_folder(spark, "completion"), load_table(spark, data_dir, "matches"))
-    return job.run(_replayed_feed(spark, data_dir))
+    return job.run(replayed_feed(spark, data_dir))
 
 
 def stream_forecast_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, how the stored forecasts fare against the results as they arrive."""
-
-    def forecast() -> DataFrame:
-        fixtures = load_table(spark, data_dir, "upcoming_matches")
-        return fixtures.join(score_upcoming_matches(spark, data_dir), "fixture_id")
-
-    return ForecastMonitor(spark, scratch_folder(spark, "monitor"), forecast).run(_replayed_feed(spark, data_dir))
+    fixtures = load_table(spark, data_dir, "upcoming_matches")
+    forecasts = fixtures.join(score_upcoming_matches(spark, data_dir), "fixture_id")
+    return ForecastMonitor(spark, scratch_folder(spark, "monitor"), forecasts).run(replayed_feed(spark, data_dir))

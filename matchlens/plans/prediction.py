@@ -9,8 +9,8 @@ from matchlens.models.forecaster import Forecaster
 from matchlens.models.logistic import LogisticModel
 from matchlens.models.neighbours import NearestNeighbours, estimate_radius_vote
 from matchlens.models.trees import BoostedTrees
-from matchlens.plans.archive import unpacked_folder
 from matchlens.plans.history import upcoming_match_features
+from matchlens.plans.inputs import unpacked_folder
 from matchlens.schema import MATCH_KEY
 from matchlens.session import concurrently
 from matchlens.sources.scratch import scratch_folder
@@ -114,6 +114,6 @@ def home_win_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.home_win_study(spark, unpacked_folder(spark, data_dir), scratch_folder(spark, "study"))
 
 
-def model_cost_comparison(spark: SparkSession, data_dir: str, runs: int = 20) -> DataFrame:
+def model_cost_comparison(spark: SparkSession, data_dir: str, runs: int = 20, runs_at_once: int = 5) -> DataFrame:
     """The three classifiers fitted and scored 20 times on one split, with their times beside their scores."""
-    return prediction.compare_classifiers(_dataset(spark, data_dir), runs=runs)
+    return prediction.compare_classifiers(_dataset(spark, data_dir), runs=runs, runs_at_once=runs_at_once)

@@ -28,7 +28,7 @@ def repeated_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_season_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams, goals and result of all seasons that have exactly 380 rows."""
-    return seasons.complete_seasons(seasons.scores(load_table(spark, data_dir, "matches")))
+    return seasons.scores(seasons.complete_seasons(load_table(spark, data_dir, "matches")))
 
 
 def match_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +12,10 @@ from matchlens.schema import COUNT_COLUMNS, CSV_COLUMNS, MATCH_COLUMNS, MATCH_SC
 from matchlens.sources.folders import write_files
 from matchlens.sources.hadoop import escape_glob
 from matchlens.sources.scratch import materialize
+from matchlens.sources.tables import small_table
 
 CSV_OPTIONS = {"header": True, "escape": '"', "pathGlobFilter": f"*{SUFFIX}"}
+NO_FILES = "UNABLE_TO_INFER_SCHEMA"
 
 
 def export_seasons(matches: DataFrame, folder: str) -> None:
@@ -21,10 +24,15 @@ def export_seasons(matches: DataFrame, folder: str) -> None:
     Lines are formatted and sorted in blocks by many tasks. All that is left to the one task that owns a
     file is to append the finished blocks.
     """
-    fields = [F.col(name).cast("string") if name in COUNT_COLUMNS else format_text(F.col(name)) for name in MATCH_COLUMNS]
+    fields = [
+        F.col(name).cast("string") if name in COUNT_COLUMNS else format_text(F.col(name)) for name in MATCH_COLUMNS
+    ]
     line = F.struct("line_no", F.concat(F.array_join(F.array(*fields), ",", ""), F.lit("\n")).alias("text"))
-    blocks = matches.groupBy("season_id", line_block().alias("block")).agg(
-        F.array_join(F.sort_array(F.collect_list(line))["text"], "").alias("content")
+    blocks = (
+        matches.withColumn("block", line_block())
+        .repartition("season_id", "block")
+        .groupBy("season_id", "block")
+        .agg(F.array_join(F.sort_array(F.collect_list(line))["text"], "").alias("content"))
     )
     pieces = blocks.repartition("season_id").sortWithinPartitions("season_id", "block")
     path = F.concat(F.col("season_id").cast("string"), F.lit(SUFFIX))
@@ -51,5 +59,10 @@ def read_with_inferred_types(spark: SparkSession, paths: Sequence[str]) -> DataF
 
     A file whose header differs from the first is an error, rather than having its columns swapped.
     """
-    rows = spark.read.csv([escape_glob(path) for path in paths], inferSchema=True, enforceSchema=False, **CSV_OPTIONS)
+    try:
+        rows = spark.read.csv(list(map(escape_glob, paths)), inferSchema=True, enforceSchema=False, **CSV_OPTIONS)
+    except AnalysisException as error:
+        if error.getCondition() != NO_FILES:
+            raise
+        return small_table(spark, [], MATCH_SCHEMA)
     return rows.withColumnsRenamed(CSV_COLUMNS)

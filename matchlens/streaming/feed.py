@@ -73,7 +73,8 @@ class CurrentResults:
             self.messages.update(winners, version)
             .select(*MATCH_KEY, F.inline(F.array(*versions)))
             .where("message IS NOT NULL")
-            .select(*MATCH_KEY, "message.*", F.when(F.col("message.withdrawn"), 0).otherwise(F.col("sign")).alias("sign"))
+            .select(*MATCH_KEY, "message.*", "sign")
+            .withColumn("sign", F.when(F.col("withdrawn"), 0).otherwise(F.col("sign")))
         )
 
 

@@ -1,7 +1,5 @@
 """Baselines, season sizes and forecast quality that follow the result feed."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,13 +89,13 @@ def _season_sizes(rows: DataFrame, before: Column, after: Column, changes: Colum
 class ForecastMonitor(CurrentResults):
     """Scores forecasts against the results as they arrive.
 
-    ``forecast`` returns ``season_id``, ``home_team``, ``away_team`` and ``probability``. It is called on
-    the first run only and its rows are stored, so that results never alter what was forecast.
+    ``forecasts`` has ``season_id``, ``home_team``, ``away_team`` and ``probability``. It is stored on the
+    first run and not looked at again, so that results never alter what was forecast.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, forecast: Callable[[], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, state_dir: str, forecasts: DataFrame) -> None:
         super().__init__(spark, state_dir)
-        self.forecast = forecast
+        self.offered = forecasts
         forecast_schema = "season_id bigint, home_team string, away_team string, probability double"
         self.forecasts = StoredTable(spark, f"{state_dir}/forecasts", forecast_schema)
         schema = f"season_id bigint, matches bigint, home_wins bigint, probability {EXACT_SUM}, error {EXACT_SUM}"
@@ -115,7 +113,7 @@ class ForecastMonitor(CurrentResults):
 
     def _start(self) -> None:
         if not self.forecasts.exists():
-            made = self.forecast().where("probability IS NOT NULL")
+            made = self.offered.where("probability IS NOT NULL")
             self.forecasts.replace(made.groupBy(*PAIRING).agg(F.min("probability").alias("probability")))
 
     def _apply(self, changes: DataFrame, version: int) -> None:

@@ -16,7 +16,11 @@ from matchlens.sources.store import StoredTable
 from matchlens.streaming.inbox import Inbox
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-REPORT_SCHEMA = "path string, season string, match_rows bigint, rejected_lines bigint, home_wins bigint, complete boolean"
+LOADED_SCHEMA = f"path string, season string, match_seq bigint, {MATCH_SCHEMA}"
+QUARANTINE_SCHEMA = "path string, line_no bigint, line_text string"
+REPORT_SCHEMA = (
+    "path string, season string, match_rows bigint, rejected_lines bigint, home_wins bigint, complete boolean"
+)
 # Spark skips files much older than the newest by default, but old seasons arrive with old timestamps.
 ANY_AGE = "365000d"
 
@@ -29,14 +33,13 @@ class SeasonFileLoader:
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         self.spark, self.state_dir = spark, state_dir
-        match_schema = f"path string, season string, match_seq bigint, {MATCH_SCHEMA}"
-        self.matches = StoredTable(spark, f"{state_dir}/matches", match_schema)
-        self.quarantine = StoredTable(spark, f"{state_dir}/rejected_lines", "path string, line_no bigint, line_text string")
+        self.matches = StoredTable(spark, f"{state_dir}/matches", LOADED_SCHEMA)
+        self.quarantine = StoredTable(spark, f"{state_dir}/rejected_lines", QUARANTINE_SCHEMA)
         self.report = StoredTable(spark, f"{state_dir}/load_report", REPORT_SCHEMA)
 
     def run(self, inbox: Inbox) -> DataFrame:
         """Load the files that are new in ``inbox`` and return the whole load report."""
-        path = relative_path(F.col("path"), qualified_uri(self.spark, inbox.folder))
+        path = relative_path(F.col("_metadata.file_path"), qualified_uri(self.spark, inbox.folder))
         arrivals = (
             inbox.reader(self.spark)
             .options(recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}", maxFileAge=ANY_AGE)

@@ -105,7 +105,7 @@ class TeamClusters(CurrentResults):
         initial = TierClusters.load(self.spark, self.model_folder)
         present = self._drifted(initial)
         drifts = [math.dist(old, new) for old, new in zip(initial.centres, present.centres, strict=True)]
-        return present.place(self.teams.read().where("appearances > 0")).select(
+        return present.place(self.teams.read().where("appearances > 0").drop("cluster")).select(
             "team",
             "initial_cluster",
             "cluster",
@@ -130,11 +130,8 @@ class TeamClusters(CurrentResults):
         touched = broadcast_if_small(tallies.select(F.col("team").alias("touched")))
         earlier = self.teams.stored.read(before=version)
         old = self.teams.combine(earlier.join(touched, F.col("team").eqNullSafe(F.col("touched")), "left_semi"))
-        totals = (
-            stack([old, tallies])
-            .groupBy("team")
-            .agg(*(F.sum(name).alias(name) for name in TALLY_COLUMNS), F.max("initial_cluster").alias("initial_cluster"))
-        )
+        sums = [F.sum(name).alias(name) for name in TALLY_COLUMNS]
+        totals = stack([old, tallies]).groupBy("team").agg(*sums, F.max("initial_cluster").alias("initial_cluster"))
         placed = self._drifted(self.initial, before=version).place(totals)
         new = self.teams.update(placed.withColumn("version", F.lit(version)), version)
         self.members.update(self.members.combine(stack([_as_members(new, 1), _as_members(old, -1)])), version)

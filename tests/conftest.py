@@ -4,7 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from matchlens.operators import joins
 from matchlens.session import build_session
+from tests.leagues import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +34,24 @@ def sample_dir() -> str:
 def tiny_dir() -> str:
     """Sample tables with a handful of seasons."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small invented tables that are full of odd rows."""
+    return write_tables(spark, tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without any rows."""
+    return write_tables(spark, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def no_broadcast(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Makes every table count as too large to broadcast, as it would be at scale."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
