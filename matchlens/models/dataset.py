@@ -9,8 +9,6 @@ from matchlens.operators.encoding import Encoder, label
 from matchlens.operators.features import training_table
 from matchlens.operators.split import with_split
 from matchlens.schema import MATCH_KEY, STANDARD_LEAGUE, LeagueFormat
-from matchlens.session import concurrently
-from matchlens.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -23,13 +21,13 @@ class Dataset:
     @classmethod
     def from_matches(cls, matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> Self:
         """Build the training table once, then encode and split it."""
-        return cls.from_training(materialize(training_table(matches, league)))
+        return cls.from_training(training_table(matches, league))
 
     @classmethod
     def from_training(cls, training: DataFrame) -> Self:
-        """Encode and split a stored training table. The scaling is fitted to all rows, before the split."""
-        spark, labelled = training.sparkSession, training.select("*", label())
-        encoder, split = concurrently(spark, lambda: Encoder.fit(training), lambda: with_split(labelled))
+        """Encode and split a training table. The scaling is fitted to all rows, train and test alike."""
+        split = with_split(training.select("*", label()))
+        encoder = Encoder.fit(split)
         return cls(encoder, split.select(*MATCH_KEY, "split", "label", *encoder.features()))
 
     @property

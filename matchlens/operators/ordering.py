@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlens.operators.joins import lookup
 from matchlens.sources.scratch import materialize
 from matchlens.sources.tables import small_table
 
@@ -57,6 +58,21 @@ def number_lines(rows: DataFrame, name: str) -> DataFrame:
     return number_in_blocks(rows.withColumn("block", line_block()), ["season_id"], ["line_no"], name)
 
 
+def number_as_read(scan: DataFrame, file: Column, name: str, *keep: str) -> DataFrame:
+    """The ``keep`` columns of a file ``scan``, with the ``file`` and ``name``: the row's position in it, from 0.
+
+    A split of a file is read by one task, which gives its rows consecutive ids, so no sort is needed. The
+    ids hold for one reading only and are pinned by a checkpoint.
+    """
+    place = [F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row_id")]
+    rows = materialize(scan.select(file.alias("file"), *place, *keep))
+    splits = rows.groupBy("file", "block").agg(F.count("*").alias("size"), F.min("row_id").alias("first_id"))
+    rows_before = F.sum("size").over(Window.partitionBy("file").orderBy("block")) - F.col("size")
+    shifts = materialize(splits.select("file", "block", (rows_before - F.col("first_id")).alias("shift")))
+    shifted = lookup(rows, shifts, ["file", "block"], F.col("block"), "inner")
+    return shifted.select("file", (F.col("row_id") + F.col("shift")).alias(name), *keep)
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add ``name``: each row's position under any total ``order``, from 0, in its group or the whole table.
 

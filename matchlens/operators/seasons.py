@@ -13,6 +13,8 @@ from matchlens.schema import MATCH_KEY, SCORE_COLUMNS, STANDARD_LEAGUE, LeagueFo
 
 # How many ids of oversized seasons may be broadcast to keep their rows out of a shuffle.
 BROADCAST_SEASONS = 50_000
+# How many ids a filter may name.
+NAMED_SEASONS = 200
 # 2 ** 14 registers give a distinct-count sketch a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -32,6 +34,15 @@ def with_catalogue(matches: DataFrame, seasons: DataFrame, how: str = "left") ->
     return lookup(matches, seasons, ["season_id"], line_block(), how)
 
 
+def season_prefilter(rows: DataFrame) -> Column:
+    """A filter that keeps at least the seasons of ``rows``, for a scan ahead of a join with them.
+
+    It names them while they are few, so that a table partitioned or sorted by season is mostly skipped.
+    """
+    named = [row.season_id for row in rows.select("season_id").distinct().take(NAMED_SEASONS + 1)]
+    return F.col("season_id").isin(named) if len(named) <= NAMED_SEASONS else F.lit(True)
+
+
 def complete_seasons(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
     """The matches of seasons that have exactly a full programme of rows, with their ``match_seq``.
 

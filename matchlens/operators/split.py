@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from matchlens.schema import MATCH_KEY
+from matchlens.sources.scratch import materialize
 
 TEST_SHARE = Fraction(3, 10)
 SPLIT_SEED = 2
@@ -22,15 +23,15 @@ def with_split(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = S
 
     The digest is the MD5 of the seed and the match key, so the split does not depend on how the data is
     laid out. Nothing is sorted or shuffled: histograms of digest prefixes close in on each label's last
-    test row, and every row is then compared with that one. ``rows`` is read a few times.
+    test row, and every row is then compared with that one. The result is backed by a checkpoint.
     """
-    digest = F.md5(F.concat_ws(":", F.lit(seed), *MATCH_KEY))
-    digests = rows.select("label", digest.alias("digest"), *MATCH_KEY)
+    rows = materialize(rows.withColumn("digest", F.md5(F.concat_ws(":", F.lit(seed), *MATCH_KEY))))
+    order = ["digest", *MATCH_KEY]
     is_test = F.lit(False)
-    for label, last in _last_test_rows(digests, test_share).items():
-        bound = F.struct(*(F.lit(last[name]).cast(digests.schema[name].dataType) for name in ["digest", *MATCH_KEY]))
-        is_test |= (F.col("label") == label) & (F.struct(digest, *MATCH_KEY) <= bound)
-    return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
+    for label, last in _last_test_rows(rows.select("label", *order), test_share).items():
+        bound = F.struct(*(F.lit(last[name]).cast(rows.schema[name].dataType) for name in order))
+        is_test |= (F.col("label") == label) & (F.struct(*order) <= bound)
+    return rows.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("digest")
 
 
 def label_quotas(sizes: dict[int, int], test_share: Fraction = TEST_SHARE) -> dict[int, int]:

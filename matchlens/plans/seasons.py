@@ -17,7 +17,8 @@ def season_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every problem of every match row, after the rows are sorted into a clean table and a quarantine."""
-    faulty = quarantine_matches(load_table(spark, data_dir, "matches"), scratch_folder(spark, "validation"))
+    matches = load_table(spark, data_dir, "matches", all_columns=True)
+    faulty = quarantine_matches(matches, scratch_folder(spark, "validation"))
     return faulty.select(*MATCH_KEY, F.explode("problems").alias("problem"))
 
 

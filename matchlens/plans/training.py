@@ -49,7 +49,7 @@ def minmax_goal_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 70/30 split with exact class shares, the same for every model, run and data layout."""
-    return with_split(materialize(_training(spark, data_dir).select(*MATCH_KEY, label())))
+    return with_split(_training(spark, data_dir).select(*MATCH_KEY, label()))
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The few file-system calls that are made through Spark's own Hadoop client and settings."""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -23,10 +24,16 @@ def qualified_uri(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toUri().toASCIIString().rstrip("/")
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match ``pattern``, in name order."""
+def glob(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths under ``folder`` that match ``pattern``, lazily, from the last name to the first."""
     filesystem, path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
+    return (status.getPath().toString() for status in reversed(filesystem.globStatus(path) or []))
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
 
 
 def stamp_in_order(spark: SparkSession, files: Sequence[str], start_millis: int) -> None:
@@ -40,3 +47,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents where they are missing."""
     filesystem, path = _resolve(spark, folder)
     filesystem.mkdirs(path)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a uniquely named folder under ``parent``. That folder alone is removed when the application ends."""
+    folder = f"{parent}/matchlens-{uuid.uuid4().hex}"
+    filesystem, path = _resolve(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return folder

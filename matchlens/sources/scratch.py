@@ -5,10 +5,11 @@ never a changed result.
 """
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlens.sources.hadoop import make_temporary_folder
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,8 +24,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new, unused folder on shared storage."""
-    return f"{_shared_folder(spark)}/matchlens/{purpose}-{uuid.uuid4().hex}"
+    """The path of a new, unused folder on shared storage, which lasts until the application ends."""
+    return f"{make_temporary_folder(spark, _shared_folder(spark))}/{purpose}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,16 +5,17 @@ that stops midway therefore leaves the old table, never a mix, and nothing is ev
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.session import concurrently
-from matchlens.sources.hadoop import escape_glob, glob
+from matchlens.sources.hadoop import escape_glob, exists, glob
 from matchlens.sources.tables import small_table
 
 WHOLE = "whole"
@@ -43,7 +44,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any version has been written."""
-        return bool(self._versions())
+        return any(self._versions())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were ``before`` a version was written."""
@@ -69,28 +70,29 @@ class StoredTable:
         return sum(version.kind == ADDED for version in self._current())
 
     def _write(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
-        versions = self._versions()
         if number is None:
-            number = versions[-1].number + 1 if versions else 0
-        folder = next((old.folder for old in versions if (old.number, old.kind) == (number, kind)), None)
+            number = next((version.number + 1 for version in self._versions()), 0)
+        recent = takewhile(lambda version: version.number >= number, self._versions())
+        folder = next((old.folder for old in recent if (old.number, old.kind) == (number, kind)), None)
         if folder is None:
             folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
-    def _versions(self) -> list[_Version]:
-        """Finished versions, oldest first. A whole version follows, and includes, an addition of its number."""
-        versions = []
-        for marker in glob(self.spark, self.path, f"[0-9]*-{{{ADDED},{WHOLE}}}-*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            versions.append(_Version(int(number), kind, folder))
-        return sorted(versions, key=lambda version: (version.number, version.kind == WHOLE))
-
-    def _current(self, before: int | None = None) -> list[_Version]:
-        versions = [version for version in self._versions() if before is None or version.number < before]
-        wholes = [index for index, version in enumerate(versions) if version.kind == WHOLE]
-        return versions[max(wholes, default=0) :]
+    def _versions(self) -> Iterator[_Version]:
+        """Finished versions, newest first. A whole version is newer than, and includes, an addition of its number."""
+        for folder in glob(self.spark, self.path, "[0-9]*-*-*"):
+            if exists(self.spark, f"{folder}/_SUCCESS"):
+                number, kind, _ = folder.rpartition("/")[2].split("-")
+                yield _Version(int(number), kind, folder)
+
+    def _current(self, before: int | None = None) -> Iterator[_Version]:
+        """The versions that make up the table, back to its latest whole one."""
+        for version in self._versions():
+            if before is None or version.number < before:
+                yield version
+                if version.kind == WHOLE:
+                    return
 
 
 @dataclass(frozen=True)

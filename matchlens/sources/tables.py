@@ -19,9 +19,10 @@ TABLE_SCHEMAS = {
 }
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored at ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def load_table(spark: SparkSession, data_dir: str, name: str, all_columns: bool = False) -> DataFrame:
+    """The table stored at ``<data_dir>/<name>.parquet``: the columns that the library uses, or all of them."""
+    reader = spark.read if all_columns else spark.read.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.functions.csv_text import SUFFIX, format_text
-from matchlens.operators.ordering import line_block, number_in_blocks
+from matchlens.operators.ordering import line_block, number_as_read
 from matchlens.schema import COUNT_COLUMNS, CSV_COLUMNS, MATCH_COLUMNS, MATCH_SCHEMA
 from matchlens.sources.folders import write_files
 from matchlens.sources.hadoop import escape_glob
-from matchlens.sources.scratch import materialize
 from matchlens.sources.tables import small_table
 
 CSV_OPTIONS = {"header": True, "escape": '"', "pathGlobFilter": f"*{SUFFIX}"}
@@ -41,17 +40,9 @@ def export_seasons(matches: DataFrame, folder: str) -> None:
 
 def read_exported_seasons(spark: SparkSession, folder: str) -> DataFrame:
     """What ``export_seasons`` wrote, with ``match_seq``: each row's position in its file, from 0."""
-    # A row's read order holds only for one reading, so it is pinned before blocks are counted and numbered.
-    rows = materialize(
-        spark.read.csv(escape_glob(folder), MATCH_SCHEMA, **CSV_OPTIONS).select(
-            F.substring_index("_metadata.file_name", SUFFIX, 1).cast("bigint").alias("season_id"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("read_order"),
-            *MATCH_COLUMNS,
-        )
-    )
-    numbered = number_in_blocks(rows, ["season_id"], ["read_order"], "match_seq")
-    return numbered.select("season_id", "match_seq", *MATCH_COLUMNS)
+    scan = spark.read.csv(escape_glob(folder), MATCH_SCHEMA, **CSV_OPTIONS)
+    season_id = F.substring_index("_metadata.file_name", SUFFIX, 1).cast("bigint")
+    return number_as_read(scan, season_id, "match_seq", *MATCH_COLUMNS).withColumnRenamed("file", "season_id")
 
 
 def read_with_inferred_types(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchlens.operators.feed import latest_messages, message
 from matchlens.operators.joins import broadcast_if_small
-from matchlens.operators.seasons import stack
+from matchlens.operators.seasons import season_prefilter, stack
 from matchlens.schema import FEED_SCHEMA, MATCH_COLUMNS, MATCH_KEY
 from matchlens.sources.hadoop import escape_glob
 from matchlens.sources.store import RunningTable, StoredTable
@@ -57,7 +57,8 @@ class CurrentResults:
         if self.matches is not None:
             # Without a ``sent_at``, a stored match is older than every message.
             known.append(self.matches.select(*MATCH_KEY, F.lit(False).alias("withdrawn"), *MATCH_COLUMNS))
-        rivals = stack(known).join(broadcast_if_small(batch.select(MATCH_KEY)), MATCH_KEY, "left_semi")
+        keys = broadcast_if_small(batch.select(MATCH_KEY))
+        rivals = stack(known).where(season_prefilter(batch)).join(keys, MATCH_KEY, "left_semi")
         winners = (
             stack([rivals.withColumn("known", F.lit(True)), batch])
             .groupBy(*MATCH_KEY)

@@ -56,7 +56,7 @@ def replay_feed(feed: DataFrame, folder: str, batches: int = REPLAY_BATCHES) ->
     files_per_batch = max(feed.rdd.getNumPartitions(), 1)
     feed.repartition(batches * files_per_batch).write.parquet(folder)
     # A stream takes files by age, and these were written at once; stamping them makes the replay repeatable.
-    files = glob(spark, folder, "*.parquet")
+    files = sorted(glob(spark, folder, "*.parquet"))
     stamp_in_order(spark, files, start_millis=1000 * (int(time.time()) - len(files)))
     return Inbox(folder, files_per_batch)
 

@@ -11,7 +11,7 @@ from matchlens.operators.history import TEAM_SEASON, latest_states, named_team_g
 from matchlens.operators.joins import broadcast_if_small, lookup
 from matchlens.operators.ordering import line_block
 from matchlens.operators.profiles import SUMMED_COLUMNS, team_fixtures
-from matchlens.operators.seasons import stack
+from matchlens.operators.seasons import season_prefilter, stack
 from matchlens.schema import MATCH_KEY, PROFILE_COLUMNS
 from matchlens.sources.scratch import materialize
 from matchlens.streaming.feed import CurrentResults, as_changes, newest_by, summed_by
@@ -71,12 +71,14 @@ class TeamForm(CurrentResults):
 
     def _apply(self, changes: DataFrame, version: int) -> None:
         touched = materialize(named_team_games(changes).select(TEAM_SEASON).distinct())
+        in_touched_season = season_prefilter(touched)
 
         def games_of_touched(matches: DataFrame) -> DataFrame:
             return lookup(named_team_games(matches), touched, TEAM_SEASON, line_block(), "left_semi")
 
-        reported = self.messages.read(before=version + 1)
-        unreported_games = games_of_touched(self.matches).join(reported, MATCH_KEY, "left_anti")
+        reported = self.messages.read(before=version + 1).where(in_touched_season)
+        stored_games = games_of_touched(self.matches.where(in_touched_season))
+        unreported_games = stored_games.join(reported, MATCH_KEY, "left_anti")
         states = latest_states(stack([unreported_games, games_of_touched(reported.where("NOT withdrawn"))]))
         self.states.update(touched.join(states, TEAM_SEASON, "left").withColumn("version", F.lit(version)), version)
 
