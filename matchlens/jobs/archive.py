@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.csv_text import season_label
 from matchlens.jobs.console import show
-from matchlens.operators.seasons import baseline_win_rates, season_win_rates
+from matchlens.operators.season_stats import baseline_win_rates, season_win_rates
 from matchlens.schema import STANDARD_LEAGUE, LeagueFormat
 from matchlens.sources.scratch import materialize
 from matchlens.sources.season_files import SeasonArchive, kept_rows, rejected_lines

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from matchlens.functions.scaling import squared_distance
 from matchlens.models.layout import canonical_layout
 from matchlens.models.silhouette import with_scores, with_silhouette
+from matchlens.operators.joins import stack
 from matchlens.operators.profiles import team_totals_stage
-from matchlens.operators.seasons import stack
 from matchlens.schema import PROFILE_COLUMNS
 from matchlens.session import concurrently
 from matchlens.sources.scratch import materialize
@@ -22,7 +22,7 @@ from matchlens.sources.tables import small_table
 
 CLUSTERS = 3
 SEED = 1
-ROUNDS = 20
+ITERATIONS = 20
 # MLlib's default of 1e-4 is too coarse for normalised profiles, which lie close together.
 TOLERANCE = 1e-9
 FIT_ATTEMPTS = 10
@@ -50,7 +50,7 @@ def fit_kmeans(vectors: DataFrame, k: int, seed: int = SEED) -> KMeansModel:
     MLlib's random start can come up short when many vectors are equal; it is then drawn again, for longer.
     """
     # Unlike the block solver, the row solver accepts a start with fewer than k centres.
-    kmeans = KMeans(k=k, maxIter=ROUNDS, tol=TOLERANCE, solver="row", predictionCol="cluster")
+    kmeans = KMeans(k=k, maxIter=ITERATIONS, tol=TOLERANCE, solver="row", predictionCol="cluster")
     for attempt in range(FIT_ATTEMPTS):
         model = kmeans.setSeed(seed + attempt).setInitSteps(2 + attempt * k).fit(vectors)
         filled = sum(size > 0 for size in model.summary.clusterSizes)

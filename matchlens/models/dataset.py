@@ -1,7 +1,7 @@
 """The encoded, split rows that all home-win classifiers share."""
 
 from dataclasses import dataclass
-from typing import Self
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,17 @@ from matchlens.operators.split import with_split
 from matchlens.schema import MATCH_KEY, STANDARD_LEAGUE, LeagueFormat
 
 
+class Classifier(Protocol):
+    """What every home-win model offers."""
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> Self:
+        """Learn from rows of the design matrix."""
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add a 0/1 ``prediction``, and the model's evidence for it, to rows of the design matrix."""
+
+
 @dataclass(frozen=True)
 class Dataset:
     """``rows`` is the design matrix with ``split``; ``encoder`` made it and applies to other rows too."""

@@ -34,7 +34,7 @@ class Forecaster:
             (name, *self.encoder.scaling.get(name, unset), *self.encoder.indicators.get(name, unset), weight)
             for name, weight in zip(WEIGHT_NAMES, self.model.weights, strict=True)
         ]
-        StoredTable(spark, folder).replace(small_table(spark, rows, SAVED_SCHEMA).coalesce(1))
+        StoredTable(spark, folder).replace(small_table(spark, rows, SAVED_SCHEMA))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

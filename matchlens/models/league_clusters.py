@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.hashing import hash_salt, uniform_draw
 from matchlens.functions.scaling import MIDPOINT, min_max, nearest_centre
-from matchlens.models.clustering import CLUSTERS, ROUNDS, SEED
+from matchlens.models.clustering import CLUSTERS, ITERATIONS, SEED
 from matchlens.models.iterative import fit_per_group
 from matchlens.models.lloyd import SeededLloyd
 from matchlens.models.silhouette import with_silhouette
 from matchlens.operators.joins import lookup
 from matchlens.operators.profiles import team_totals
-from matchlens.operators.seasons import with_catalogue
+from matchlens.operators.seasons import join_by_season
 from matchlens.schema import PROFILE_COLUMNS
 from matchlens.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ from matchlens.sources.scratch import materialize
 def _league_profiles(matches: DataFrame, seasons: DataFrame) -> DataFrame:
     """Each team's totals in each league, min-max scaled across that league's teams."""
     leagues = seasons.where("league IS NOT NULL").select("season_id", "league")
-    totals = materialize(team_totals(with_catalogue(matches, leagues, "inner"), within=["league"]))
+    totals = materialize(team_totals(join_by_season(matches, leagues, "inner"), within=["league"]))
     ends = [F.struct(*(end(name).alias(name) for name in PROFILE_COLUMNS)) for end in (F.min, F.max)]
     bounds = materialize(totals.groupBy("league").agg(ends[0].alias("low"), ends[1].alias("high")))
     scaled = [
@@ -40,7 +40,7 @@ def cluster_each_league(matches: DataFrame, seasons: DataFrame, k: int = CLUSTER
     profiles = materialize(_league_profiles(matches, seasons))
     draws = {f"draw_{index}": uniform_draw(F.lit(seed), F.lit(index), "team") for index in range(k)}
     fitted = fit_per_group(
-        profiles.withColumns(draws), "league", ["team"], [*PROFILE_COLUMNS, *draws], SeededLloyd(k, ROUNDS)
+        profiles.withColumns(draws), "league", ["team"], [*PROFILE_COLUMNS, *draws], SeededLloyd(k, ITERATIONS)
     )
     centres = materialize(fitted.select("league", _unflatten(F.col("parameters")).alias("centres")))
     clustered = (

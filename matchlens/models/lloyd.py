@@ -1,4 +1,4 @@
-"""K-means rounds for the two cases that MLlib's ``KMeans`` does not cover: a given start, and a model per group."""
+"""K-means iterations for the two cases that MLlib's ``KMeans`` does not cover: a given start, and a model per group."""
 
 from dataclasses import dataclass
 
@@ -7,7 +7,7 @@ import numpy as np
 # Squared distances below this are rounding in a mean of equal points.
 SAME_POINT = 1e-24
 
-# The centres and the number of rounds that have moved them.
+# The centres and the number of iterations that have moved them.
 State = tuple[np.ndarray, int]
 
 
@@ -20,10 +20,10 @@ def _assign(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
 
 @dataclass(frozen=True)
 class LloydFromStart:
-    """Moves the given ``centres`` for up to ``rounds`` rounds. A centre without points stays where it is."""
+    """Moves the given ``centres`` for at most ``iterations`` steps. A centre without points stays where it is."""
 
     centres: np.ndarray
-    rounds: int
+    iterations: int
 
     def start(self) -> State:
         return self.centres, 0
@@ -39,7 +39,7 @@ class LloydFromStart:
         centres, done = state
         sums, sizes = summary[:, :-1], summary[:, -1:]
         moved = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-        finished = done + 1 >= self.rounds or np.array_equal(moved, centres)
+        finished = done + 1 >= self.iterations or np.array_equal(moved, centres)
         return (moved, done + 1), (moved if finished else None)
 
 
@@ -49,7 +49,7 @@ SeededSummary = tuple[np.ndarray, np.ndarray, float, np.ndarray]
 
 @dataclass(frozen=True)
 class SeededLloyd:
-    """K-means from a k-means++ start (Arthur and Vassilvitskii, 2007), for up to ``rounds`` rounds.
+    """K-means from a k-means++ start (Arthur and Vassilvitskii, 2007), for at most ``iterations`` steps.
 
     A row is a point followed by ``k`` uniform draws of its own. Points bid for a vacant centre with their
     squared distance over an exponential draw; the highest bid is then a pick in proportion to squared
@@ -57,7 +57,7 @@ class SeededLloyd:
     """
 
     k: int
-    rounds: int
+    iterations: int
 
     def start(self) -> State:
         return np.empty((0, 0)), 0
@@ -84,6 +84,6 @@ class SeededLloyd:
         if len(centres) < self.k and bid > 0:
             return (np.vstack([centres, bidder]), done), None
         means = sums[filled] / sizes[filled, None]
-        if done >= self.rounds or ((means - centres) ** 2).sum() <= SAME_POINT:
+        if done >= self.iterations or ((means - centres) ** 2).sum() <= SAME_POINT:
             return (centres, done), centres
         return (means, done + 1), None

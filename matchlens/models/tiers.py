@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.functions.scaling import MIDPOINT, min_max, nearest_centre
-from matchlens.models.clustering import CLUSTERS, ROUNDS
+from matchlens.models.clustering import CLUSTERS, ITERATIONS
 from matchlens.models.iterative import fit_together, pack_rows
 from matchlens.models.lloyd import LloydFromStart
 from matchlens.models.silhouette import with_scores
@@ -62,7 +62,7 @@ class TierClusters:
     centres: list[list[float]]
 
     @classmethod
-    def fit(cls, totals: DataFrame, rounds: int = ROUNDS) -> Self:
+    def fit(cls, totals: DataFrame, iterations: int = ITERATIONS) -> Self:
         """Fit stored ``totals``. The result is the same on any cluster and for any layout of the data."""
         bounds = ProfileBounds.fit(totals)
         means = bounds.scale(with_tiers(totals)).groupBy("tier").avg(*PROFILE_COLUMNS).collect()
@@ -70,7 +70,7 @@ class TierClusters:
             return cls(bounds, [])
         start = np.array([mean for _, *mean in sorted(means)])
         blocks = pack_rows(bounds.scale(totals).select(PROFILE_COLUMNS))
-        [centres] = fit_together(blocks, [LloydFromStart(start, rounds)])
+        [centres] = fit_together(blocks, [LloydFromStart(start, iterations)])
         return cls(bounds, centres.tolist())
 
     def centre_array(self) -> Column:
@@ -94,7 +94,7 @@ class TierClusters:
             (name, *self.bounds.ranges[name], [centre[index] for centre in self.centres])
             for index, name in enumerate(PROFILE_COLUMNS)
         ]
-        StoredTable(spark, folder).replace(small_table(spark, rows, SAVED_SCHEMA).coalesce(1))
+        StoredTable(spark, folder).replace(small_table(spark, rows, SAVED_SCHEMA))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

@@ -10,13 +10,12 @@ from matchlens.operators.history import (
     in_playing_order,
     latest_states,
     named_team_games,
-    team_games,
+    states_before_games,
     total_goal_diff,
-    with_state_before,
 )
 from matchlens.operators.joins import lookup
 from matchlens.operators.ordering import line_block, number_in_blocks
-from matchlens.operators.seasons import match_week, with_catalogue
+from matchlens.operators.seasons import join_by_season, match_week
 from matchlens.operators.validation import usable_games
 from matchlens.schema import FORM_COLUMNS, FORM_LENGTH, MATCH_KEY, RATE_COLUMNS, STANDARD_LEAGUE, LeagueFormat
 from matchlens.sources.scratch import materialize
@@ -77,7 +76,7 @@ def leak_free_features(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGU
 def features_by_previous_game(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
     """``leak_free_features`` for every match, in seasons of any size or shape; null for a null team."""
     record = _record(total_goal_diff(), F.col("total_points"), F.col("form"))
-    games = with_state_before(team_games(matches, "result")).withColumns(
+    games = states_before_games(matches).withColumns(
         {"record": F.when(F.col("team").isNotNull(), record), "block": line_block()}
     )
     paired = _pair_sides(games, "season_id", "block")
@@ -113,7 +112,7 @@ def upcoming_features(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
 
     A team's games plus one stand in for the match week. An unknown team has no games and no form.
     """
-    running = with_catalogue(matches, fixtures.select("season_id").distinct(), "left_semi")
+    running = join_by_season(matches, fixtures.select("season_id").distinct(), "left_semi")
     state = F.struct("games", "total_points", "total_goal_diff", "form").alias("state")
     states = materialize(latest_states(named_team_games(running)).select(*TEAM_SEASON, state))
     for side in OPPONENT:

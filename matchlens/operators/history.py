@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlens.functions.results import NO_GAME, OPPONENT, goal_difference, outcome_points, team_outcome
-from matchlens.operators.joins import lookup
+from matchlens.operators.joins import stack
 from matchlens.operators.ordering import beyond_first_block, line_block
+from matchlens.operators.seasons import join_by_season
 from matchlens.schema import FORM_LENGTH, MATCH_KEY
 
 TEAM_SEASON = ["season_id", "team"]
@@ -60,45 +61,46 @@ def _accumulated(window: WindowSpec, form_length: int, skip: int = 0) -> dict[st
     return state | {"form": F.substring(F.concat_ws("", *forms), 1, form_length)}
 
 
-def _with_block_state(games: DataFrame, form_length: int) -> DataFrame:
-    """Add the state counted from the start of the game's block, and mark the game that closes the block."""
+def _block_states(games: DataFrame, form_length: int) -> DataFrame:
+    """One row per team and ``block`` of a season, with the state that its games in that block add up to."""
     window = in_playing_order(*TEAM_SEASON, "block")
     singles = games.withColumns({"block": line_block(), **_single_game_state()})
-    closes_block = F.lead("line_no").over(window).isNull()
-    return singles.withColumns({"closes_block": closes_block, **_accumulated(window, form_length)})
+    is_last = F.lead("line_no").over(window).isNull()
+    return singles.withColumns({"is_last": is_last, **_accumulated(window, form_length)}).where("is_last")
 
 
-def _opening_states(games: DataFrame, form_length: int) -> DataFrame:
+def _opening_states(matches: DataFrame, form_length: int) -> DataFrame:
     """For each team's second and later blocks of a season, the ``opening`` state that its earlier games leave."""
-    long_seasons = games.where(beyond_first_block()).select("season_id").distinct()
-    long_games = lookup(games, long_seasons, ["season_id"], line_block(), "left_semi")
+    long_seasons = matches.where(beyond_first_block()).select("season_id").distinct()
+    games = named_team_games(join_by_season(matches, long_seasons, "left_semi"))
     earlier = _accumulated(Window.partitionBy(*TEAM_SEASON).orderBy("block"), form_length, skip=1)
     opening = F.struct(*(value.alias(name) for name, value in earlier.items())).alias("opening")
-    closing = _with_block_state(long_games, form_length).where("closes_block")
-    return closing.select(*TEAM_SEASON, "block", opening).where("opening.games > 0")
+    return _block_states(games, form_length).select(*TEAM_SEASON, "block", opening).where("opening.games > 0")
 
 
-def with_state(games: DataFrame, form_length: int = FORM_LENGTH) -> DataFrame:
-    """Add the team's state after each game, for seasons and teams of any size.
+def states_after_games(matches: DataFrame, form_length: int = FORM_LENGTH) -> DataFrame:
+    """``team_games`` with ``result``, ``block`` and the state after each game, which means nothing for a null team.
 
-    Games are shuffled by team and block. Only seasons of several blocks are read a second time, to work
-    out the state that each block opens with.
+    Matches are shuffled once, by season and block. Like a balance brought forward, a team's opening state
+    travels with its block as an extra row that has no line number and so sorts first. Ordinary seasons are
+    a single block and need none.
     """
-    opened = {name: F.col(name) + F.coalesce(f"opening.{name}", F.lit(0)) for name in STATE_COUNTERS}
-    opened["form"] = F.substring(F.concat_ws("", "form", "opening.form"), 1, form_length)
+    brought_forward = _opening_states(matches, form_length).withColumnRenamed("team", "home_team")
+    entries = stack([matches.withColumn("block", line_block()), brought_forward]).repartition("season_id", "block")
     return (
-        _with_block_state(games, form_length)
-        .join(_opening_states(games, form_length), [*TEAM_SEASON, "block"], "left")
-        .withColumns(opened)
-        .drop("block", "closes_block", "opening")
+        team_games(entries, "result", "block", "opening")
+        .withColumns({name: F.coalesce(f"opening.{name}", own) for name, own in _single_game_state().items()})
+        .withColumns(_accumulated(in_playing_order("team", "season_id", "block"), form_length))
+        .where("line_no IS NOT NULL")
+        .drop("opening")
     )
 
 
-def with_state_before(games: DataFrame, form_length: int = FORM_LENGTH) -> DataFrame:
-    """Add the team's state just before each game: the state after it, less the game itself."""
+def states_before_games(matches: DataFrame) -> DataFrame:
+    """``states_after_games``, with each game itself taken out of its state again."""
     own = _single_game_state()
     before = {name: F.col(name) - own[name] for name in STATE_COUNTERS}
-    return with_state(games, form_length + 1).withColumns(before | {"form": F.substring("form", 2, form_length)})
+    return states_after_games(matches, FORM_LENGTH + 1).withColumns(before | {"form": F.substr("form", F.lit(2))})
 
 
 def total_goal_diff() -> Column:
@@ -111,8 +113,7 @@ def latest_states(games: DataFrame) -> DataFrame:
     by_block = Window.partitionBy(*TEAM_SEASON).orderBy("block")
     is_latest = F.lead("block").over(by_block).isNull()
     return (
-        _with_block_state(games, FORM_LENGTH)
-        .where("closes_block")
+        _block_states(games, FORM_LENGTH)
         .withColumns(_accumulated(by_block, FORM_LENGTH) | {"is_latest": is_latest})
         .where("is_latest")
         .select(
@@ -127,7 +128,8 @@ def latest_states(games: DataFrame) -> DataFrame:
 
 def game_log(matches: DataFrame) -> DataFrame:
     """Every named team's games of a season, numbered from 1, with running points and goal difference."""
-    return with_state(named_team_games(matches)).select(
+    states = states_after_games(matches).where("team IS NOT NULL")
+    return states.select(
         *MATCH_KEY,
         "side",
         "team",
@@ -144,5 +146,5 @@ def form_strings(matches: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
     if length < 1:
         raise ValueError(f"the form length must be at least 1; got {length}")
     form = F.when(F.col("games") >= length, F.col("form")).otherwise(F.col("outcome"))
-    states = with_state(named_team_games(matches), length)
+    states = states_after_games(matches, length).where("team IS NOT NULL")
     return states.select(*TEAM_SEASON, F.col("games").alias("game_no"), form.alias("form"))

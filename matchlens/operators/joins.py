@@ -1,6 +1,7 @@
-"""Joins that stay balanced when one key holds much of a table."""
+"""Combining tables: unions, and joins that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +45,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], salt: Column, h
     salted = rows.withColumn("salt", salt)
     copies = salted.select(*on, "salt").distinct().join(table, list(on))
     return salted.join(copies, [*on, "salt"], how).drop("salt")
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the tables, matched by column name. Repeats stay and absent columns are null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -1,13 +1,9 @@
-"""Selecting, ordering and summarising the matches of each season."""
-
-from collections.abc import Iterable
-from functools import reduce
+"""Selecting and ordering the matches of each season."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlens.functions.results import any_missing, result_rate
-from matchlens.operators.joins import lookup
+from matchlens.operators.joins import lookup, stack
 from matchlens.operators.ordering import line_block, number_lines
 from matchlens.schema import MATCH_KEY, SCORE_COLUMNS, STANDARD_LEAGUE, LeagueFormat
 
@@ -15,8 +11,6 @@ from matchlens.schema import MATCH_KEY, SCORE_COLUMNS, STANDARD_LEAGUE, LeagueFo
 BROADCAST_SEASONS = 50_000
 # How many ids a filter may name.
 NAMED_SEASONS = 200
-# 2 ** 14 registers give a distinct-count sketch a standard error of 0.8%.
-SKETCH_BITS = 14
 
 
 def scores(matches: DataFrame) -> DataFrame:
@@ -24,13 +18,8 @@ def scores(matches: DataFrame) -> DataFrame:
     return matches.select(*MATCH_KEY, *SCORE_COLUMNS)
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the tables, matched by column name. Repeats stay and absent columns are null."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
-
-
-def with_catalogue(matches: DataFrame, seasons: DataFrame, how: str = "left") -> DataFrame:
-    """Add the columns of the season catalogue to rows that have a match key."""
+def join_by_season(matches: DataFrame, seasons: DataFrame, how: str = "left") -> DataFrame:
+    """Join rows that have a match key to a table with one row per season, however large a season is."""
     return lookup(matches, seasons, ["season_id"], line_block(), how)
 
 
@@ -114,78 +103,5 @@ def select_matches(
     if start_year is not None:
         seasons = seasons.where(F.col("start_year") == start_year)
     how = "left" if start_year is None else "inner"
-    with_league = with_catalogue(selected, seasons.select("season_id", "league"), how)
+    with_league = join_by_season(selected, seasons.select("season_id", "league"), how)
     return with_league.select(*MATCH_KEY, "league", *SCORE_COLUMNS)
-
-
-def season_win_rates(matches: DataFrame) -> DataFrame:
-    """Per season, the accuracy of always predicting a home win, and of always predicting an away win."""
-    return matches.groupBy("season_id").agg(
-        F.count("*").alias("match_rows"),
-        result_rate("H").alias("home_win_rate"),
-        result_rate("A").alias("away_win_rate"),
-    )
-
-
-def baseline_win_rates(rates: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
-    """The complete seasons among ``season_win_rates``, with the unweighted mean of their home-win rates."""
-    complete = rates.where(F.col("match_rows") == league.matches).drop("match_rows")
-    return complete.withColumn("mean_home_win_rate", complete.agg(F.avg("home_win_rate")).scalar())
-
-
-def league_win_rates(matches: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Per league, the mean of its seasons' win rates; a long season counts no more than a short one."""
-    return (
-        season_win_rates(matches)
-        .join(seasons.select("season_id", "league"), "season_id", "left")
-        .groupBy("league")
-        .agg(
-            F.count("*").alias("season_count"),
-            F.sum("match_rows").alias("match_rows"),
-            F.avg("home_win_rate").alias("mean_home_win_rate"),
-            F.avg("away_win_rate").alias("mean_away_win_rate"),
-        )
-    )
-
-
-def team_home_goals(matches: DataFrame, team: str, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
-    """One team's home games and goals in each complete season. The goals are null if a game lacks them."""
-    at_home = F.col("home_team").eqNullSafe(team)
-    own_goals = F.when(at_home, F.col("home_goals")).otherwise(0)
-    return (
-        matches.groupBy("season_id")
-        .agg(
-            F.count("*").alias("match_rows"),
-            F.count_if(at_home).alias("home_games"),
-            F.when(F.count(own_goals) == F.count("*"), F.sum(own_goals)).alias("home_goals"),
-        )
-        .where(F.col("match_rows") == league.matches)
-        .drop("match_rows")
-    )
-
-
-def home_goals_by_team(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
-    """Every named team's home goals in each complete season. Missing counts are skipped."""
-    return (
-        complete_seasons(matches, league)
-        .where(F.col("home_team").isNotNull())
-        .groupBy("season_id", "home_team")
-        .agg(F.coalesce(F.sum("home_goals"), F.lit(0)).alias("home_goals"))
-    )
-
-
-def yearly_coverage(matches: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Per start year, the exact number of rows and estimates of the distinct teams and pairings."""
-
-    def sketch(*names: str) -> Column:
-        return F.hll_sketch_agg(F.when(~any_missing(names), F.xxhash64(*names)), SKETCH_BITS)
-
-    return (
-        with_catalogue(matches, seasons.select("season_id", "start_year"))
-        .groupBy("start_year")
-        .agg(
-            F.count("*").alias("match_rows"),
-            F.hll_sketch_estimate(F.hll_union(sketch("home_team"), sketch("away_team"))).alias("teams"),
-            F.hll_sketch_estimate(sketch("home_team", "away_team")).alias("pairings"),
-        )
-    )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.jobs import prediction
 from matchlens.models import experiments
-from matchlens.models.dataset import Dataset
+from matchlens.models.dataset import Classifier, Dataset
 from matchlens.models.forecaster import Forecaster
 from matchlens.models.logistic import LogisticModel
-from matchlens.models.neighbours import NearestNeighbours, estimate_radius_vote
+from matchlens.models.neighbours import NearestNeighbours, RadiusNeighbours, SampledRadiusNeighbours
+from matchlens.models.svm import KernelSvm
 from matchlens.models.trees import BoostedTrees
 from matchlens.plans.history import upcoming_match_features
 from matchlens.plans.inputs import unpacked_folder
@@ -24,34 +25,34 @@ def _dataset(spark: SparkSession, data_dir: str) -> Dataset:
     return Dataset.from_matches(load_table(spark, data_dir, "matches"))
 
 
-def _predictions(spark: SparkSession, data_dir: str, classifier: str, *evidence: str) -> DataFrame:
-    scored = prediction.evaluate_classifier(_dataset(spark, data_dir), classifier, scratch_folder(spark, classifier))
+def _predictions(spark: SparkSession, data_dir: str, classifier: type[Classifier], *evidence: str) -> DataFrame:
+    scored = prediction.evaluate_classifier(_dataset(spark, data_dir), classifier, scratch_folder(spark, "scores"))
     return scored.select(*MATCH_KEY, "split", "label", *evidence, "prediction")
 
 
 def logistic_home_win(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match's probability of a home win under L2-regularised logistic regression."""
-    return _predictions(spark, data_dir, "logistic", "probability")
+    return _predictions(spark, data_dir, LogisticModel, "probability")
 
 
 def radius_neighbours_home_win(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home wins predicted by an exact vote of all training matches within distance 2.3."""
-    return _predictions(spark, data_dir, "radius_neighbours")
+    return _predictions(spark, data_dir, RadiusNeighbours)
 
 
 def knn_home_win(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home wins predicted by an exact vote of the three nearest training matches."""
-    return _predictions(spark, data_dir, "nearest_neighbours", "home_votes")
+    return _predictions(spark, data_dir, NearestNeighbours, "home_votes")
 
 
 def boosted_trees_home_win(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match's probability of a home win under gradient-boosted trees."""
-    return _predictions(spark, data_dir, "boosted_trees", "probability")
+    return _predictions(spark, data_dir, BoostedTrees, "probability")
 
 
 def rbf_svm_home_win(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home wins predicted by a support vector classifier with an approximated Gaussian kernel."""
-    return _predictions(spark, data_dir, "rbf_svm", "margin")
+    return _predictions(spark, data_dir, KernelSvm, "margin")
 
 
 def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,8 @@ def logistic_per_league(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_radius_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test match's share of home wins among its radius neighbours, estimated in near-linear time."""
     dataset = _dataset(spark, data_dir)
-    return estimate_radius_vote(dataset.train, dataset.test).select(*MATCH_KEY, "label", "home_share", "prediction")
+    voted = SampledRadiusNeighbours.fit(dataset.train).transform(dataset.test)
+    return voted.select(*MATCH_KEY, "label", "home_share", "prediction")
 
 
 def approx_similar_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.jobs.tables import quarantine_matches
-from matchlens.operators import seasons, validation
+from matchlens.operators import season_stats, seasons, validation
 from matchlens.schema import MATCH_KEY
 from matchlens.sources.scratch import scratch_folder
 from matchlens.sources.tables import load_table
@@ -61,24 +61,26 @@ def filter_matches(
 
 def team_home_goals(spark: SparkSession, data_dir: str, team: str = "Quillmere Athletic") -> DataFrame:
     """One team's home games and home goals in each complete season."""
-    return seasons.team_home_goals(load_table(spark, data_dir, "matches"), team)
+    return season_stats.team_home_goals(load_table(spark, data_dir, "matches"), team)
 
 
 def home_goals_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's home goals in each complete season."""
-    return seasons.home_goals_by_team(load_table(spark, data_dir, "matches"))
+    return season_stats.home_goals_by_team(load_table(spark, data_dir, "matches"))
 
 
 def season_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home-win and away-win rate of every complete loaded season, and the mean home-win rate."""
-    return seasons.baseline_win_rates(seasons.season_win_rates(load_table(spark, data_dir, "matches")))
+    return season_stats.baseline_win_rates(season_stats.season_win_rates(load_table(spark, data_dir, "matches")))
 
 
 def league_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home advantage across leagues: the mean of each league's season win rates."""
-    return seasons.league_win_rates(load_table(spark, data_dir, "matches"), load_table(spark, data_dir, "seasons"))
+    matches, catalogue = load_table(spark, data_dir, "matches"), load_table(spark, data_dir, "seasons")
+    return season_stats.league_win_rates(matches, catalogue)
 
 
 def approx_team_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct teams and pairings the match table covers in each year."""
-    return seasons.yearly_coverage(load_table(spark, data_dir, "matches"), load_table(spark, data_dir, "seasons"))
+    matches, catalogue = load_table(spark, data_dir, "matches"), load_table(spark, data_dir, "seasons")
+    return season_stats.yearly_coverage(matches, catalogue)

@@ -9,7 +9,8 @@ from matchlens.models import clustering
 from matchlens.models.league_clusters import cluster_each_league
 from matchlens.models.tiers import TierClusters, tier_silhouettes
 from matchlens.operators import profiles
-from matchlens.operators.seasons import complete_seasons, stack
+from matchlens.operators.joins import stack
+from matchlens.operators.seasons import complete_seasons
 from matchlens.plans.inputs import packed_archive, unpacked_folder
 from matchlens.sources.scratch import materialize, scratch_folder
 from matchlens.sources.tables import load_table

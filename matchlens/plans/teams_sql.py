@@ -87,7 +87,7 @@ def _nearest(profiles: str, centres: str) -> str:
     """
 
 
-_ROUNDS = ", ".join(
+_ITERATIONS = ", ".join(
     f"""centres_{done + 1} AS MATERIALIZED (
         SELECT cluster, coalesce(mean, centre) AS centre FROM centres_{done}
         LEFT JOIN (
@@ -100,7 +100,7 @@ _ROUNDS = ", ".join(
 _FIXED_START_CENTRES = f"""
     {_TIERED_PROFILES},
     centres_0 AS MATERIALIZED (SELECT tier AS cluster, {_MEAN_PROFILE} AS centre FROM profiles GROUP BY tier),
-    {_ROUNDS}
+    {_ITERATIONS}
 """
 
 KMEANS_FIXED_START = f"""

@@ -62,7 +62,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     schema = "path string, size_bytes bigint"
     files = small_table(spark, [], schema)
-    unvisited = small_table(spark, [("", None)], schema)
+    # Made from an RDD, this table has no size estimate. With one, Spark would take all that is read
+    # from the tree to be as small as its root, and broadcast it.
+    unvisited = spark.createDataFrame(spark.sparkContext.parallelize([("", None)], 1), schema)
     while True:
         found = materialize(unvisited.mapInArrow(walk, schema))
         files = files.union(found.where("size_bytes IS NOT NULL"))

@@ -26,7 +26,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str, all_columns: bool
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few Python rows. Sent as Arrow, it is part of the plan and needs no Python worker."""
+    """A few Python rows as one partition. Sent as Arrow, they are part of the plan and need no Python worker."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)

@@ -2,16 +2,17 @@
 
 import math
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.models.tiers import TierClusters
 from matchlens.operators.history import TEAM_SEASON, latest_states, named_team_games
-from matchlens.operators.joins import broadcast_if_small, lookup
+from matchlens.operators.joins import broadcast_if_small, lookup, stack
 from matchlens.operators.ordering import line_block
 from matchlens.operators.profiles import SUMMED_COLUMNS, team_fixtures
-from matchlens.operators.seasons import season_prefilter, stack
+from matchlens.operators.seasons import season_prefilter
 from matchlens.schema import MATCH_KEY, PROFILE_COLUMNS
 from matchlens.sources.scratch import materialize
 from matchlens.streaming.feed import CurrentResults, as_changes, newest_by, summed_by
@@ -99,14 +100,18 @@ class TeamClusters(CurrentResults):
         self.teams = self._table("teams", team_schema, newest_by(["team"]))
         self.members = self._table("members", f"cluster int, teams bigint, {TALLY_SCHEMA}", summed_by(["cluster"]))
 
+    @cached_property
+    def initial(self) -> TierClusters:
+        """The model that the first run saved."""
+        return TierClusters.load(self.spark, self.model_folder)
+
     def result(self) -> DataFrame:
         """Every team's first and present cluster, whether it ``changed``, and how far its centre has drifted.
 
         A team that first appeared in the feed has no ``initial_cluster`` and does not count as changed.
         """
-        initial = TierClusters.load(self.spark, self.model_folder)
-        present = self._drifted(initial)
-        drifts = [math.dist(old, new) for old, new in zip(initial.centres, present.centres, strict=True)]
+        present = self._drifted()
+        drifts = [math.dist(old, new) for old, new in zip(self.initial.centres, present.centres, strict=True)]
         return present.place(self.teams.read().where("appearances > 0").drop("cluster")).select(
             "team",
             "initial_cluster",
@@ -125,7 +130,6 @@ class TeamClusters(CurrentResults):
             placed = model.place(totals).withColumns({"initial_cluster": F.col("cluster"), "version": F.lit(0)})
             self.teams.start_from(lambda: placed)
             self.members.start_from(lambda: self.members.combine(_as_members(placed, 1)))
-        self.initial = TierClusters.load(self.spark, self.model_folder)
 
     def _apply(self, changes: DataFrame, version: int) -> None:
         tallies = materialize(team_tallies(changes))
@@ -134,13 +138,13 @@ class TeamClusters(CurrentResults):
         old = self.teams.combine(earlier.join(touched, F.col("team").eqNullSafe(F.col("touched")), "left_semi"))
         sums = [F.sum(name).alias(name) for name in TALLY_COLUMNS]
         totals = stack([old, tallies]).groupBy("team").agg(*sums, F.max("initial_cluster").alias("initial_cluster"))
-        placed = self._drifted(self.initial, before=version).place(totals)
+        placed = self._drifted(before=version).place(totals)
         new = self.teams.update(placed.withColumn("version", F.lit(version)), version)
         self.members.update(self.members.combine(stack([_as_members(new, 1), _as_members(old, -1)])), version)
 
-    def _drifted(self, initial: TierClusters, before: int | None = None) -> TierClusters:
+    def _drifted(self, before: int | None = None) -> TierClusters:
         """``initial`` with each centre moved to the mean of its members; one without members stays."""
-        sums = self.members.read(before).where("teams > 0")
+        initial, sums = self.initial, self.members.read(before).where("teams > 0")
         means = sums.select("cluster", *((F.col(name) / F.col("teams")).alias(name) for name in PROFILE_COLUMNS))
         moved = {cluster: centre for cluster, *centre in initial.bounds.scale(means).collect()}
         return replace(initial, centres=[moved.get(number, centre) for number, centre in enumerate(initial.centres)])

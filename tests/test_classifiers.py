@@ -95,6 +95,13 @@ def test_trees_do_not_depend_on_the_layout_and_rank_the_telling_features_first(r
     assert sum(first.importances().values()) == pytest.approx(1)
 
 
+def test_trees_beat_the_base_rate_when_home_wins_are_rare(spark):
+    labels = np.arange(1_000) % 100 == 0
+    rows = design_table(spark, random_features(1_000, seed=5), labels)
+    scored = BoostedTrees.fit(rows, trees=3).transform(rows).toPandas()
+    assert brute_force.mean_log_loss(scored.probability, scored.label) < brute_force.mean_log_loss(0.01, labels)
+
+
 def test_f1_is_that_of_home_wins_alone_and_a_null_predicts_no_home_win(spark):
     rows = [("a", 1, 1), ("a", 1, None), ("a", 0, 0), ("a", 0, 0), ("a", 0, None), ("a", 0, 1), ("b", 0, 0)]
     report = classification_report(small_table(spark, rows, "split string, label int, prediction int"))

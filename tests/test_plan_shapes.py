@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlens.operators import features, history, profiles, seasons
+from matchlens.schema import MATCH_KEY
+from matchlens.sources.season_files import SeasonArchive
 from matchlens.sources.tables import load_table
 
 
@@ -34,6 +36,11 @@ def test_the_training_table_shuffles_season_sizes_and_then_matches_once(spark, t
     assert "home_shots" not in plan and "Python" not in plan
 
 
+def test_rows_read_from_a_folder_are_never_presumed_small_enough_to_broadcast(spark, tmp_path, plan_of):
+    matches = SeasonArchive.from_folder(spark, str(tmp_path)).matches()
+    assert "Broadcast" not in plan_of(matches.join(matches.select(MATCH_KEY), MATCH_KEY))
+
+
 @pytest.mark.parametrize("build", [seasons.with_match_weeks, history.game_log, features.features_by_previous_game])
 def test_one_team_in_one_huge_season_is_spread_over_tasks(spark, no_broadcast, build):
     columns = ["1L AS season_id", "id * 100 AS line_no", "'A' AS home_team", "'A' AS away_team", "'D' AS result"]

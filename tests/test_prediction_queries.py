@@ -6,6 +6,7 @@ import pytest
 from matchlens.jobs.prediction import evaluate_classifier, home_win_study
 from matchlens.models.dataset import Dataset
 from matchlens.models.experiments import C_VALUES, FEATURE_SETS
+from matchlens.models.logistic import LogisticModel
 from matchlens.plans import feed, prediction
 from matchlens.plans.archive_sql import SEASON_ARCHIVE_LOAD
 from matchlens.plans.feed_sql import CURRENT_RESULTS
@@ -71,7 +72,7 @@ def radius_shares(train, rows):
 
 def test_logistic_probabilities_and_published_scores(spark, awkward_dir, design, train, tmp_path):
     dataset = Dataset.from_matches(load_table(spark, awkward_dir, "matches"))
-    scored = in_key_order(evaluate_classifier(dataset, "logistic", str(tmp_path)))
+    scored = in_key_order(evaluate_classifier(dataset, LogisticModel, str(tmp_path)))
     np.testing.assert_allclose(scored.probability, fit_and_score(train, design), rtol=1e-5)
     assert list(scored.split) == list(design.split)
     for row in read_published(spark, str(tmp_path), "scores").collect():
@@ -202,7 +203,7 @@ def test_study_goes_from_files_to_scores_and_publishes_each_stage(spark, awkward
         for split, part in design.groupby("split")
     ]
     assert_same_rows(scores.where("model != 'boosted_trees'"), expected)
-    sizes = {"scores": 6, "timings": 6, "baselines": 3, "home_goals": 60, "training": 1050, "summary": 1}
+    sizes = {"scores": 6, "timings": 3, "baselines": 3, "home_goals": 60, "training": 1050, "summary": 1}
     sizes |= {"correlations": 529, "top_correlations": 100, "unusable_seasons": 4}
     assert {name: read_published(spark, str(tmp_path), name).count() for name in sizes} == sizes
 
