@@ -7,6 +7,7 @@ from matchlens.functions.hashing import hash_salt
 from matchlens.functions.results import NO_GAME, OPPONENT, home_win_class
 from matchlens.operators.history import (
     TEAM_SEASON,
+    block_states,
     in_playing_order,
     latest_states,
     named_team_games,
@@ -114,7 +115,7 @@ def upcoming_features(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
     """
     running = join_by_season(matches, fixtures.select("season_id").distinct(), "left_semi")
     state = F.struct("games", "total_points", "total_goal_diff", "form").alias("state")
-    states = materialize(latest_states(named_team_games(running)).select(*TEAM_SEASON, state))
+    states = materialize(latest_states(block_states(named_team_games(running))).select(*TEAM_SEASON, state))
     for side in OPPONENT:
         team = f"{side}_team"
         games = F.coalesce("state.games", F.lit(0))

@@ -16,6 +16,7 @@ from matchlens.operators.seasons import join_by_season
 from matchlens.schema import FORM_LENGTH, MATCH_KEY
 
 TEAM_SEASON = ["season_id", "team"]
+TEAM_BLOCK = [*TEAM_SEASON, "block"]
 STATE_COUNTERS = ["games", "total_points", "known_goal_diff", "unscored_games"]
 
 
@@ -61,12 +62,13 @@ def _accumulated(window: WindowSpec, form_length: int, skip: int = 0) -> dict[st
     return state | {"form": F.substring(F.concat_ws("", *forms), 1, form_length)}
 
 
-def _block_states(games: DataFrame, form_length: int) -> DataFrame:
+def block_states(games: DataFrame, form_length: int = FORM_LENGTH) -> DataFrame:
     """One row per team and ``block`` of a season, with the state that its games in that block add up to."""
-    window = in_playing_order(*TEAM_SEASON, "block")
+    window = in_playing_order(*TEAM_BLOCK)
     singles = games.withColumns({"block": line_block(), **_single_game_state()})
     is_last = F.lead("line_no").over(window).isNull()
-    return singles.withColumns({"is_last": is_last, **_accumulated(window, form_length)}).where("is_last")
+    states = singles.withColumns({"is_last": is_last, **_accumulated(window, form_length)})
+    return states.where("is_last").select(*TEAM_BLOCK, *STATE_COUNTERS, "form")
 
 
 def _opening_states(matches: DataFrame, form_length: int) -> DataFrame:
@@ -75,7 +77,7 @@ def _opening_states(matches: DataFrame, form_length: int) -> DataFrame:
     games = named_team_games(join_by_season(matches, long_seasons, "left_semi"))
     earlier = _accumulated(Window.partitionBy(*TEAM_SEASON).orderBy("block"), form_length, skip=1)
     opening = F.struct(*(value.alias(name) for name, value in earlier.items())).alias("opening")
-    return _block_states(games, form_length).select(*TEAM_SEASON, "block", opening).where("opening.games > 0")
+    return block_states(games, form_length).select(*TEAM_BLOCK, opening).where("opening.games > 0")
 
 
 def states_after_games(matches: DataFrame, form_length: int = FORM_LENGTH) -> DataFrame:
@@ -87,10 +89,12 @@ def states_after_games(matches: DataFrame, form_length: int = FORM_LENGTH) -> Da
     """
     brought_forward = _opening_states(matches, form_length).withColumnRenamed("team", "home_team")
     entries = stack([matches.withColumn("block", line_block()), brought_forward]).repartition("season_id", "block")
+    # Spark sorts fastest when the first key tells most rows apart, and a task holds few seasons.
+    window = in_playing_order("team", "season_id", "block")
     return (
         team_games(entries, "result", "block", "opening")
         .withColumns({name: F.coalesce(f"opening.{name}", own) for name, own in _single_game_state().items()})
-        .withColumns(_accumulated(in_playing_order("team", "season_id", "block"), form_length))
+        .withColumns(_accumulated(window, form_length))
         .where("line_no IS NOT NULL")
         .drop("opening")
     )
@@ -108,13 +112,12 @@ def total_goal_diff() -> Column:
     return F.when(F.col("unscored_games") == 0, F.col("known_goal_diff"))
 
 
-def latest_states(games: DataFrame) -> DataFrame:
-    """Each team's games, points, goal difference and form after its last game of the season."""
+def latest_states(blocks: DataFrame) -> DataFrame:
+    """From ``block_states``, each team's games, points, goal difference and form after its last game of the season."""
     by_block = Window.partitionBy(*TEAM_SEASON).orderBy("block")
     is_latest = F.lead("block").over(by_block).isNull()
     return (
-        _block_states(games, FORM_LENGTH)
-        .withColumns(_accumulated(by_block, FORM_LENGTH) | {"is_latest": is_latest})
+        blocks.withColumns(_accumulated(by_block, FORM_LENGTH) | {"is_latest": is_latest})
         .where("is_latest")
         .select(
             *TEAM_SEASON,

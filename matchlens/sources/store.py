@@ -109,10 +109,10 @@ class RunningTable:
         """One row per key, now or ``before`` a version."""
         return self.combine(self.stored.read(before))
 
-    def start_from(self, build: Callable[[], DataFrame]) -> None:
-        """Store the rows that ``build`` returns as version 0, unless an earlier run has begun the table."""
+    def start_from(self, rows: DataFrame) -> None:
+        """Store ``rows`` as version 0, unless an earlier run has begun the table."""
         if not self.stored.exists():
-            self.stored.replace(build(), 0)
+            self.stored.replace(rows, 0)
 
     def update(self, rows: DataFrame, version: int) -> DataFrame:
         """Fold ``rows`` into the table, exactly once per ``version``. Returns them as stored."""

@@ -75,7 +75,7 @@ class SeasonCompletion(CurrentResults):
         return self.sizes.read().where("changes > 0").drop("changes").withColumn("status", status)
 
     def _start(self) -> None:
-        self.sizes.start_from(lambda: _season_sizes(self.matches, F.count("*"), F.count("*"), F.lit(0)))
+        self.sizes.start_from(_season_sizes(self.matches, F.count("*"), F.count("*"), F.lit(0)))
 
     def _apply(self, changes: DataFrame, version: int) -> None:
         self.sizes.update(_season_sizes(changes, F.lit(0), F.sum("sign"), F.count("*")), version)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.models.tiers import TierClusters
-from matchlens.operators.history import TEAM_SEASON, latest_states, named_team_games
-from matchlens.operators.joins import broadcast_if_small, lookup, stack
+from matchlens.operators.history import STATE_COUNTERS, TEAM_BLOCK, block_states, latest_states, named_team_games
+from matchlens.operators.joins import broadcast_if_small, stack
 from matchlens.operators.ordering import line_block
 from matchlens.operators.profiles import SUMMED_COLUMNS, team_fixtures
 from matchlens.operators.seasons import season_prefilter
@@ -42,7 +42,7 @@ class TeamTotals(CurrentResults):
         return self.totals.read().where("appearances > 0").drop("appearances")
 
     def _start(self) -> None:
-        self.totals.start_from(lambda: team_tallies(as_changes(self.matches)))
+        self.totals.start_from(team_tallies(as_changes(self.matches)))
 
     def _apply(self, changes: DataFrame, version: int) -> None:
         self.totals.update(team_tallies(changes), version)
@@ -51,37 +51,35 @@ class TeamTotals(CurrentResults):
 class TeamForm(CurrentResults):
     """Each team's points, goal difference and form in every season.
 
-    Form cannot be corrected by subtraction, because a withdrawal lets an older game back in. A batch
-    therefore rebuilds the state of just the teams that it touches, from their current games.
+    Form cannot be corrected by subtraction, because a withdrawal lets an older game back in. State is
+    therefore kept per team and block of lines, and a batch rebuilds just the blocks that it touches.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, matches: DataFrame) -> None:
         super().__init__(spark, state_dir, matches)
-        schema = (
-            "season_id bigint, team string, games bigint, total_points bigint, total_goal_diff bigint, "
-            "form string, version int"
-        )
-        self.states = self._table("team_states", schema, newest_by(TEAM_SEASON))
+        counters = ", ".join(f"{name} bigint" for name in STATE_COUNTERS)
+        schema = f"season_id bigint, team string, block bigint, {counters}, form string, version int"
+        self.states = self._table("team_states", schema, newest_by(TEAM_BLOCK))
 
     def result(self) -> DataFrame:
         """The state of every named team after its last game of each season."""
-        return self.states.read().where("games > 0").drop("version")
+        return latest_states(self.states.read().where("games > 0"))
 
     def _start(self) -> None:
-        self.states.start_from(lambda: latest_states(named_team_games(self.matches)).withColumn("version", F.lit(0)))
+        self.states.start_from(block_states(named_team_games(self.matches)).withColumn("version", F.lit(0)))
 
     def _apply(self, changes: DataFrame, version: int) -> None:
-        touched = materialize(named_team_games(changes).select(TEAM_SEASON).distinct())
-        in_touched_season = season_prefilter(touched)
+        touched = materialize(named_team_games(changes).withColumn("block", line_block()).select(TEAM_BLOCK).distinct())
+        in_touched_season, wanted = season_prefilter(touched), broadcast_if_small(touched)
 
-        def games_of_touched(matches: DataFrame) -> DataFrame:
-            return lookup(named_team_games(matches), touched, TEAM_SEASON, line_block(), "left_semi")
+        def touched_games(matches: DataFrame) -> DataFrame:
+            return named_team_games(matches).withColumn("block", line_block()).join(wanted, TEAM_BLOCK, "left_semi")
 
         reported = self.messages.read(before=version + 1).where(in_touched_season)
-        stored_games = games_of_touched(self.matches.where(in_touched_season))
-        unreported_games = stored_games.join(reported, MATCH_KEY, "left_anti")
-        states = latest_states(stack([unreported_games, games_of_touched(reported.where("NOT withdrawn"))]))
-        self.states.update(touched.join(states, TEAM_SEASON, "left").withColumn("version", F.lit(version)), version)
+        unreported = touched_games(self.matches.where(in_touched_season)).join(reported, MATCH_KEY, "left_anti")
+        rebuilt = block_states(stack([unreported, touched_games(reported.where("NOT withdrawn"))]))
+        # A block that has lost all its games is stored with a null state, which hides its older versions.
+        self.states.update(touched.join(rebuilt, TEAM_BLOCK, "left").withColumn("version", F.lit(version)), version)
 
 
 class TeamClusters(CurrentResults):
@@ -128,8 +126,8 @@ class TeamClusters(CurrentResults):
             model = TierClusters.fit(totals)
             model.save(self.spark, self.model_folder)
             placed = model.place(totals).withColumns({"initial_cluster": F.col("cluster"), "version": F.lit(0)})
-            self.teams.start_from(lambda: placed)
-            self.members.start_from(lambda: self.members.combine(_as_members(placed, 1)))
+            self.teams.start_from(placed)
+            self.members.start_from(self.members.combine(_as_members(placed, 1)))
 
     def _apply(self, changes: DataFrame, version: int) -> None:
         tallies = materialize(team_tallies(changes))
