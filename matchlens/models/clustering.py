@@ -65,7 +65,7 @@ def fit_profile_model(totals: DataFrame, scaling: str, k: int = CLUSTERS, seed:
     if not size:
         return None
     scaler = fit_scaling(totals, scaling)
-    vectors = scaler.transform(canonical_layout(totals, _key_of(totals), size))
+    vectors = materialize(scaler.transform(canonical_layout(totals, _key_of(totals), size)).select("features"))
     return PipelineModel([*scaler.stages, fit_kmeans(vectors, k, seed)])
 
 

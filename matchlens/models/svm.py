@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from matchlens.functions.hashing import uniform_draw
 from matchlens.models.iterative import fit_together, pack_rows, to_matrix
 from matchlens.models.newton import Derivatives, Newton, softplus_loss
 from matchlens.schema import FEATURE_COLUMNS, MATCH_KEY
 
 GAMMA = 1 / len(FEATURE_COLUMNS)
 LANDMARKS = 300
+SHORTLIST_FACTOR = 20
 SEED = 42
 # The hinge's softness in each stage of the fit; a stage starts from the weights of the one before.
 SOFTNESS = (0.4, 0.12)
@@ -32,6 +34,13 @@ SMALLEST_EIGENVALUE = 1e-10
 INTERCEPT_PENALTY = 1e-4
 
 
+def _pick_landmarks(train: DataFrame, count: int, seed: int) -> np.ndarray:
+    """The features of the ``count`` rows with the lowest draws; a filter first leaves only a few times as many."""
+    draw = uniform_draw(F.lit(seed), *MATCH_KEY)
+    shortlist = train.where(draw * train.count() < SHORTLIST_FACTOR * count)
+    return to_matrix(shortlist.orderBy(draw, *MATCH_KEY).limit(count).toArrow(), FEATURE_COLUMNS)
+
+
 def _kernel_rows(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     """Each point's kernel value with every landmark, then a 1 for the intercept."""
     left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
@@ -62,8 +71,7 @@ class KernelSvm:
         cls, train: DataFrame, c: float = 1.0, gamma: float = GAMMA, landmarks: int = LANDMARKS, seed: int = SEED
     ) -> Self:
         """Fit the soft-margin classifier to all of ``train``, around ``landmarks`` rows picked by ``seed``."""
-        picked = train.orderBy(F.xxhash64(F.lit(seed), *MATCH_KEY), *MATCH_KEY).limit(landmarks)
-        centres = to_matrix(picked.select(FEATURE_COLUMNS).toArrow(), FEATURE_COLUMNS)
+        centres = _pick_landmarks(train, landmarks, seed)
         if not len(centres):
             return cls(centres, np.zeros(1), gamma)
         basis = _orthonormal_basis(centres, gamma)

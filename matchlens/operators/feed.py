@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.operators.features import TRAINING_VALUES
+from matchlens.operators.joins import fits_broadcast
 from matchlens.schema import MATCH_COLUMNS, MATCH_KEY
 
 # A message's columns besides the match key. The first two decide which message of a match counts.
@@ -20,29 +21,26 @@ def latest_messages(feed: DataFrame) -> DataFrame:
     return feed.groupBy(*MATCH_KEY).agg(F.max(message()).alias("latest")).select(*MATCH_KEY, "latest.*")
 
 
+def reported_keys(feed: DataFrame) -> DataFrame:
+    """The keys of the matches that have a message, ready for a semi or anti join."""
+    keys = feed.select(MATCH_KEY)
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+
+
 def merge_feed(matches: DataFrame, feed: DataFrame) -> DataFrame:
     """``matches`` after each match's latest message has added, wholly replaced or withdrawn it.
 
     ``origin`` tells ``kept``, ``updated`` and ``inserted`` rows apart. It carries over from an earlier
-    merge, so merging the same feed into the result changes nothing.
+    merge, so merging the same feed into the result changes nothing. Unless the feed is large, ``matches``
+    is not shuffled.
     """
     earlier_origin = F.col("origin") if "origin" in matches.columns else F.lit("kept")
-    stored = matches.select(*MATCH_KEY, *MATCH_COLUMNS, earlier_origin.alias("origin")).alias("stored")
-    untouched = F.isnull("sent.message_id")
-    origin = (
-        F.when(untouched, F.col("origin"))
-        .when(F.col("origin").isin("kept", "updated"), "updated")
-        .otherwise("inserted")
-    )
-    values = [
-        F.when(untouched, F.col(f"stored.{name}")).otherwise(F.col(f"sent.{name}")).alias(name)
-        for name in MATCH_COLUMNS
-    ]
-    return (
-        stored.join(latest_messages(feed).alias("sent"), MATCH_KEY, "full")
-        .where(untouched | ~F.col("withdrawn"))
-        .select(*MATCH_KEY, *values, origin.alias("origin"))
-    )
+    stored = matches.select(*MATCH_KEY, *MATCH_COLUMNS, earlier_origin.alias("origin"))
+    reported = reported_keys(feed)
+    replaced = stored.select(*MATCH_KEY, "origin").join(reported, MATCH_KEY, "left_semi")
+    origin = F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted")
+    sent = latest_messages(feed).where("NOT withdrawn").join(replaced, MATCH_KEY, "left").withColumn("origin", origin)
+    return stored.join(reported, MATCH_KEY, "left_anti").union(sent.select(stored.columns))
 
 
 def training_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.operators.joins import lookup, stack
-from matchlens.operators.ordering import line_block, number_lines
+from matchlens.operators.ordering import beyond_first_block, line_block, number_lines
 from matchlens.schema import MATCH_KEY, SCORE_COLUMNS, STANDARD_LEAGUE, LeagueFormat
 
 # How many ids of oversized seasons may be broadcast to keep their rows out of a shuffle.
 BROADCAST_SEASONS = 50_000
 # How many ids a filter may name.
-NAMED_SEASONS = 200
+NAMED_SEASONS = 1_000
 
 
 def scores(matches: DataFrame) -> DataFrame:
@@ -24,23 +24,27 @@ def join_by_season(matches: DataFrame, seasons: DataFrame, how: str = "left") ->
 
 
 def season_prefilter(rows: DataFrame) -> Column:
-    """A filter that keeps at least the seasons of ``rows``, for a scan ahead of a join with them.
+    """A filter that keeps at least the numbered seasons of ``rows``, for a scan ahead of a join with them.
 
     It names them while they are few, so that a table partitioned or sorted by season is mostly skipped.
     """
-    named = [row.season_id for row in rows.select("season_id").distinct().take(NAMED_SEASONS + 1)]
-    return F.col("season_id").isin(named) if len(named) <= NAMED_SEASONS else F.lit(True)
+    named = [f"{row.season_id:d}" for row in rows.select("season_id").distinct().take(NAMED_SEASONS + 1)]
+    if len(named) > NAMED_SEASONS:
+        return F.lit(True)
+    return F.expr(f"season_id IN ({', '.join(named)})") if named else F.lit(False)
 
 
 def complete_seasons(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
     """The matches of seasons that have exactly a full programme of rows, with their ``match_seq``.
 
-    The largest oversized seasons are removed ahead of the shuffle by season, where each would land in one
-    task. Any beyond ``BROADCAST_SEASONS`` are each a tiny share of the table and fall to the exact count
-    after it. Later windows and groupings within a season need no further shuffle.
+    A season far too long would land in one task of the shuffle by season, so the longest are removed ahead
+    of it; only rows beyond the first block of lines need counting to find them. Any past
+    ``BROADCAST_SEASONS`` are each a tiny share of the table and fall to the exact count after the shuffle.
+    Later windows and groupings within a season need no further shuffle.
     """
-    largest = (
-        matches.groupBy("season_id")
+    longest = (
+        matches.where(beyond_first_block())
+        .groupBy("season_id")
         .count()
         .where(F.col("count") > league.matches)
         .orderBy(F.desc("count"))
@@ -49,7 +53,7 @@ def complete_seasons(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE)
     in_order = Window.partitionBy("season_id").orderBy("line_no")
     whole_season = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        matches.join(F.broadcast(largest.select("season_id")), "season_id", "left_anti")
+        matches.join(F.broadcast(longest.select("season_id")), "season_id", "left_anti")
         .withColumns({"size": F.count("*").over(whole_season), "match_seq": F.row_number().over(in_order) - 1})
         .where(F.col("size") == league.matches)
         .drop("size")

@@ -9,8 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.operators.feed import latest_messages, message
-from matchlens.operators.joins import fits_broadcast, stack
+from matchlens.operators.feed import latest_messages, message, reported_keys
+from matchlens.operators.joins import stack
 from matchlens.operators.seasons import season_prefilter
 from matchlens.schema import FEED_SCHEMA, MATCH_COLUMNS, MATCH_KEY
 from matchlens.sources.hadoop import escape_glob
@@ -57,9 +57,7 @@ class CurrentResults:
         if self.matches is not None:
             # Without a ``sent_at``, a stored match is older than every message.
             known.append(self.matches.select(*MATCH_KEY, F.lit(False).alias("withdrawn"), *MATCH_COLUMNS))
-        keys = batch.select(MATCH_KEY)
-        keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
-        rivals = stack(known).where(season_prefilter(batch)).join(keys, MATCH_KEY, "left_semi")
+        rivals = stack(known).where(season_prefilter(batch)).join(reported_keys(batch), MATCH_KEY, "left_semi")
         winners = (
             stack([rivals.withColumn("known", F.lit(True)), batch])
             .groupBy(*MATCH_KEY)

@@ -81,6 +81,16 @@ def test_a_postponement_makes_the_week_lookup_stale_and_leaky(spark):
     assert_same_rows(faults, [(1, "A", "stale"), (2, "D", "leak")])
 
 
+def test_a_changed_result_reaches_only_later_leak_free_features(spark):
+    """Season ``n`` is the four-team season with its match ``n`` turned into a 0-9 defeat."""
+    rout = {"home_goals": 0, "away_goals": 9, "result": "A"}
+    copies = [match for season_id in range(12) for match in numbered(FOUR_TEAM_SEASON, season_id)]
+    variants = [match | rout if match["line_no"] == match["season_id"] else match for match in copies]
+    features = features_by_previous_game(table(spark, "matches", variants), FOUR_TEAMS)
+    assert set(in_order(features.where("line_no <= season_id"))) == set(FEATURES)
+    assert set(in_order(features.where("line_no > season_id"))) - set(FEATURES)
+
+
 def test_form_of_another_length_carries_across_blocks(matches):
     forms = form_strings(matches, length=5).where("team = 'A'").sort("game_no").collect()
     assert [row.form for row in forms] == ["W", "L", "D", "W", "DWDLW", "WDWDL"]
@@ -105,7 +115,8 @@ def test_an_unknown_result_is_a_draw_for_form_but_an_error_for_totals(spark):
 
 def test_oversized_seasons_beyond_the_broadcast_are_still_dropped(spark, monkeypatch):
     monkeypatch.setattr(seasons, "BROADCAST_SEASONS", 1)
-    rows = table(spark, "matches", [match for size in (11, 12, 13, 14, 15) for match in numbered([{}] * size, size)])
+    by_size = [numbered([{}] * size, season_id=size, step=20_000) for size in (11, 12, 13, 14, 15)]
+    rows = table(spark, "matches", [match for season in by_size for match in season])
     assert_same_rows(seasons.complete_seasons(rows, FOUR_TEAMS).select("season_id"), [(12,)] * 12)
 
 
