@@ -11,11 +11,11 @@ from matchlens.sources.scratch import materialize
 
 TEST_SHARE = Fraction(3, 10)
 SPLIT_SEED = 2
-# Each pass narrows a label's search by this many hexadecimal digits, so it counts 4,096 buckets.
-DIGITS_PER_PASS = 3
+# Each pass narrows a label's search by this many hexadecimal digits, so it counts 256 buckets.
+DIGITS_PER_PASS = 2
 DIGEST_DIGITS = 32
 # A bucket of at most this many rows is fetched and sorted.
-FINAL_BUCKET_ROWS = 10_000
+FINAL_BUCKET_ROWS = 500
 
 
 def with_split(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
