@@ -78,6 +78,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def parse_text(field: Column) -> Column:
+    """A field as it stands; null if it is empty."""
+    return F.when(field != "", field)
+
+
 def parse_count(field: Column) -> Column:
     """A field of one to nine digits as an integer; null for anything else."""
     return F.when(field.rlike(COUNT), field.try_cast("int"))

@@ -24,13 +24,11 @@ def cluster_teams(
     matches = materialize(SeasonArchive.from_folder(spark, input_dir).matches())
     totals = materialize(team_totals_stage().transform(matches))
     model = fit_profile_model(totals, scaling, k)
-
-    def publish_tables() -> DataFrame:
-        tables = {"clusters": assign_clusters(totals, model), "set_aside": uncountable_matches(matches)}
-        return publish(spark, output_dir, **tables)["clusters"]
-
-    saves = [partial(publish_model, spark, output_dir, match_model(model))] if model else []
-    clusters, *_ = concurrently(spark, publish_tables, *saves)
+    tables = {"clusters": assign_clusters(totals, model), "set_aside": uncountable_matches(matches)}
+    writes = [partial(publish, spark, output_dir, **tables)]
+    if model is not None:
+        writes.append(partial(publish_model, spark, output_dir, match_model(model)))
+    clusters = concurrently(spark, *writes)[0]["clusters"]
     _show_clusters(clusters)
     return clusters
 

@@ -76,7 +76,8 @@ def header_layouts(archive: SeasonArchive) -> DataFrame:
 def bad_lines(archive: SeasonArchive) -> DataFrame:
     """Every malformed data line, with its place and the first ``problem`` that applies."""
     line_fields, header_fields = F.size("fields"), F.size("header")
-    bad_number = reduce(or_, (~match_field(name).rlike(csv_text.COUNT) for name in COUNT_COLUMNS))
+    counts = (csv_text.parse_text(match_field(name)) for name in COUNT_COLUMNS)
+    bad_number = reduce(or_, (~count.rlike(csv_text.COUNT) for count in counts))
     problem = (
         F.when(line_fields > header_fields, "too_long")
         .when(line_fields < header_fields, "too_short")

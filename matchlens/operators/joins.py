@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 WORD_BYTES = 8
@@ -13,7 +13,7 @@ WORD_BYTES = 8
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
     word = F.lit(WORD_BYTES).cast("bigint")
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return F.coalesce(word + F.octet_length(value), word)
     if isinstance(data_type, StructType):
         return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), word)

@@ -12,6 +12,7 @@ from matchlens.operators import profiles
 from matchlens.operators.joins import stack
 from matchlens.operators.seasons import complete_seasons
 from matchlens.plans.inputs import packed_archive, unpacked_folder
+from matchlens.session import concurrently
 from matchlens.sources.scratch import materialize, scratch_folder
 from matchlens.sources.tables import load_table
 
@@ -85,6 +86,9 @@ def kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_new_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams of the season files, placed without refitting into clusters saved from the loaded matches."""
     folder = scratch_folder(spark, "team-clusters")
-    TierClusters.fit(materialize(team_totals(spark, data_dir))).save(spark, folder)
-    newcomers = profiles.team_totals(packed_archive(spark, data_dir).matches())
+    newcomers, _ = concurrently(
+        spark,
+        lambda: materialize(profiles.team_totals(packed_archive(spark, data_dir).matches())),
+        lambda: TierClusters.fit(materialize(team_totals(spark, data_dir))).save(spark, folder),
+    )
     return TierClusters.load(spark, folder).assign(newcomers)

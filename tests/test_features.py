@@ -106,6 +106,13 @@ def test_rates_are_divided_by_the_week_and_a_constant_one_has_no_scale(matches):
     assert_same_rows(Correlations.of(design).matrix().where("feature_a = 'htgd'").select("r"), [(None,)] * 23)
 
 
+def test_matches_are_selected_by_any_mix_of_criteria(spark, matches):
+    no_catalogue = table(spark, "seasons", [])
+    selected = seasons.select_matches(matches, no_catalogue, result="H", home_team="A")
+    assert_same_rows(selected.select("league", "away_team"), [(None, "B"), (None, "D")])
+    assert seasons.select_matches(matches, no_catalogue, start_year=2020).isEmpty()
+
+
 def test_an_unknown_result_is_a_draw_for_form_but_an_error_for_totals(spark):
     void = small_table(spark, [("void",)], "result string")
     assert void.select(team_outcome("home")).first()[0] == "D"

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from matchlens.operators import features, history, profiles, seasons
+from matchlens.operators import features, history, joins, profiles, seasons
+from matchlens.operators.feed import merge_feed
 from matchlens.schema import MATCH_KEY
 from matchlens.sources.season_files import SeasonArchive
 from matchlens.sources.tables import load_table
@@ -36,6 +37,17 @@ def test_the_training_table_shuffles_season_sizes_and_then_matches_once(spark, t
     assert "home_shots" not in plan and "Python" not in plan
 
 
+def test_a_small_feed_is_merged_without_shuffling_the_kept_matches(spark, tiny_dir, plan_of):
+    plan = plan_of(merge_feed(load_table(spark, tiny_dir, "matches"), load_table(spark, tiny_dir, "result_feed")))
+    assert "BroadcastHashJoin LeftAnti" in plan
+
+
+def test_a_few_rows_of_long_values_are_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+    assert joins.fits_broadcast(spark.range(2).selectExpr("array(struct(repeat('x', 400)))"))
+    assert not joins.fits_broadcast(spark.range(2).selectExpr("array(struct(repeat('x', 600)))"))
+
+
 def test_rows_read_from_a_folder_are_never_presumed_small_enough_to_broadcast(spark, tmp_path, plan_of):
     matches = SeasonArchive.from_folder(spark, str(tmp_path)).matches()
     assert "Broadcast" not in plan_of(matches.join(matches.select(MATCH_KEY), MATCH_KEY))

@@ -1,5 +1,7 @@
 """Published tables change in whole steps, and the jobs that maintain them can be repeated."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,12 @@ def test_scratch_space_lies_under_the_checkpoint_setting(spark):
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
 def test_merging_the_same_feed_again_changes_nothing(matches, feed, tmp_path):
     once = tables.merge_results(matches, feed, str(tmp_path))
     assert_same_rows(tables.merge_results(once, feed, str(tmp_path)), once)

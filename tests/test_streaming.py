@@ -57,6 +57,21 @@ def test_late_repeated_and_withdrawn_messages(spark, tmp_path):
     assert current_after(5) == [5]
 
 
+def test_with_an_interval_a_stream_takes_files_that_land_while_it_runs(spark, tmp_path):
+    inbox, seen = Inbox(str(tmp_path / "inbox"), interval="1 second"), []
+    deliver(spark, inbox, [{"message_id": 1}])
+
+    def handle(batch, version):
+        seen.append((version, batch.first().message_id))
+        if version == 2:
+            raise OSError("seen enough")
+        deliver(spark, inbox, [{"message_id": 2}])
+
+    with pytest.raises(StreamingQueryException, match="seen enough"):
+        inbox.consume(inbox.reader(spark).schema("message_id bigint").parquet(inbox.folder), str(tmp_path), handle)
+    assert seen == [(1, 1), (2, 2)]
+
+
 @pytest.mark.parametrize(
     ("job_type", "table_name", "sql"),
     [(TeamTotals, "totals", feed_sql.MERGED_TEAM_TOTALS), (TeamForm, "team_states", feed_sql.MERGED_TEAM_FORM)],
