@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlens.jobs import tables
 from matchlens.jobs.archive import baseline_report, load_archive
 from matchlens.jobs.clustering import cluster_teams, report_centres
 from matchlens.jobs.console import show
@@ -14,7 +15,8 @@ from matchlens.models.clustering import CLUSTERS, SCALERS
 from matchlens.plans import archive, feed, history, prediction, seasons, teams, training
 from matchlens.schema import STANDARD_LEAGUE, LeagueFormat
 from matchlens.session import build_session
-from matchlens.sources.store import publish
+from matchlens.sources.store import StoredTable, publish
+from matchlens.sources.uniform_csv import export_seasons
 from matchlens.streaming.feed import CurrentResults
 from matchlens.streaming.inbox import Inbox
 from matchlens.streaming.monitors import ForecastMonitor, SeasonCompletion, WeeklyWinRates
@@ -28,6 +30,13 @@ FOLDER_JOBS = {
     "cluster-centres": report_centres,
     "home-win-study": home_win_study,
 }
+TABLE_JOBS = {
+    "quarantine": tables.quarantine_matches,
+    "build-training": tables.build_training_table,
+    "refresh-training": tables.refresh_training_table,
+    "merge-feed": tables.merge_results,
+    "export-seasons": export_seasons,
+}
 STREAMS = {"season-files": SeasonFileLoader, "current-results": CurrentResults, "weekly-win-rates": WeeklyWinRates}
 # These start from a table: forecasts for the monitor, matches for the others.
 STREAMS_WITH_A_BASE = {
@@ -38,6 +47,8 @@ STREAMS_WITH_A_BASE = {
     "forecast-monitor": ForecastMonitor,
 }
 
+NewCommand = Callable[..., argparse.ArgumentParser]
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made queries of ``matchlens.plans`` by name."""
@@ -64,13 +75,22 @@ def _run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str |
         show(name, rows)
 
 
+def _read_table(spark: SparkSession, path: str) -> DataFrame:
+    stored = StoredTable(spark, path.rstrip("/"))
+    return stored.read() if stored.exists() else spark.read.parquet(path)
+
+
+def _run_table_job(spark: SparkSession, job: Callable, output_dir: str, **paths: str) -> None:
+    job(output_dir=output_dir, **{name: _read_table(spark, path) for name, path in paths.items()})
+
+
 def _run_stream(spark: SparkSession, job: type, state_dir: str, base: str | None = None, **inbox: object) -> None:
-    tables = [spark.read.parquet(base)] if base else []
-    show(job.__name__, job(spark, state_dir, *tables).run(Inbox(**inbox)))
+    inputs = [_read_table(spark, base)] if base else []
+    show(job.__name__, job(spark, state_dir, *inputs).run(Inbox(**inbox)))
 
 
 def _summary(documented: Callable) -> str:
-    return inspect.getdoc(documented).splitlines()[0]
+    return inspect.getdoc(documented).splitlines()[0].replace("``", "")
 
 
 def _league(teams_in_league: str) -> LeagueFormat:
@@ -83,9 +103,14 @@ def _league(teams_in_league: str) -> LeagueFormat:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="matchlens", description="Football results analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
+    for add_commands in (_add_folder_jobs, _add_table_jobs, _add_query, _add_streams):
+        add_commands(commands.add_parser)
+    return parser
 
+
+def _add_folder_jobs(new_command: NewCommand) -> None:
     for name, job in FOLDER_JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+        command = new_command(name, help=_summary(job), description=inspect.getdoc(job))
         command.set_defaults(command=job)
         command.add_argument("input_dir", help="folder tree of season CSV files")
         command.add_argument("output_dir", help="folder to publish the job's tables under")
@@ -97,8 +122,20 @@ def _parser() -> argparse.ArgumentParser:
         if "league" in accepted:
             command.add_argument("--teams", dest="league", type=_league, default=STANDARD_LEAGUE, help="league size")
 
+
+def _add_table_jobs(new_command: NewCommand) -> None:
+    for name, job in TABLE_JOBS.items():
+        command = new_command(name, help=_summary(job), description=inspect.getdoc(job))
+        command.set_defaults(command=_run_table_job, job=job)
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.annotation is DataFrame:
+                command.add_argument(parameter.name, help="Parquet or published table")
+        command.add_argument("output_dir", help="folder to write the job's results under")
+
+
+def _add_query(new_command: NewCommand) -> None:
     listing = "\n".join(f"  {name}: {_summary(query)}" for name, query in named_queries().items())
-    query = commands.add_parser(
+    query = new_command(
         "query",
         help="Run a ready-made query over a folder of Parquet tables.",
         epilog=f"queries:\n{listing}",
@@ -109,7 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="folder with matches.parquet and the other input tables")
     query.add_argument("--output-dir", help="publish the result here instead of showing its first rows")
 
-    stream = commands.add_parser("stream", help="Keep a table current as files land in a folder.")
+
+def _add_streams(new_command: NewCommand) -> None:
+    stream = new_command("stream", help="Keep a table current as files land in a folder.")
     streams = stream.add_subparsers(required=True, metavar="job")
     for name, job in (STREAMS | STREAMS_WITH_A_BASE).items():
         command = streams.add_parser(name, help=_summary(job))
@@ -117,7 +156,6 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("folder", help="folder that the files land in")
         command.add_argument("state_dir", help="folder for the job's tables and progress; reuse it to resume")
         if name in STREAMS_WITH_A_BASE:
-            command.add_argument("base", help="Parquet table that the job starts from")
+            command.add_argument("base", help="Parquet or published table that the job starts from")
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--interval", help='keep watching, for example every "1 minute"')
-    return parser

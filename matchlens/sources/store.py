@@ -81,7 +81,7 @@ class StoredTable:
 
     def _versions(self) -> Iterator[_Version]:
         """Finished versions, newest first. A whole version is newer than, and includes, an addition of its number."""
-        for folder in glob(self.spark, self.path, "[0-9]*-*-*"):
+        for folder in glob(self.spark, self.path, f"[0-9]*-{{{ADDED},{WHOLE}}}-*"):
             if exists(self.spark, f"{folder}/_SUCCESS"):
                 number, kind, _ = folder.rpartition("/")[2].split("-")
                 yield _Version(int(number), kind, folder)

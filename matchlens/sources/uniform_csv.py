@@ -17,8 +17,8 @@ CSV_OPTIONS = {"header": True, "escape": '"', "pathGlobFilter": f"*{SUFFIX}"}
 NO_FILES = "UNABLE_TO_INFER_SCHEMA"
 
 
-def export_seasons(matches: DataFrame, folder: str) -> None:
-    """Write each season to ``<folder>/<season_id>.csv`` in line order, replacing a file of that name.
+def export_seasons(matches: DataFrame, output_dir: str) -> None:
+    """Write each season to ``<output_dir>/<season_id>.csv`` in line order, replacing a file of that name.
 
     Lines are formatted and sorted in blocks by many tasks. All that is left to the one task that owns a
     file is to append the finished blocks.
@@ -35,7 +35,7 @@ def export_seasons(matches: DataFrame, folder: str) -> None:
     )
     pieces = blocks.repartition("season_id").sortWithinPartitions("season_id", "block")
     path = F.concat(F.col("season_id").cast("string"), F.lit(SUFFIX))
-    write_files(pieces.withColumn("path", path), folder, preamble=",".join(CSV_COLUMNS) + "\n")
+    write_files(pieces.withColumn("path", path), output_dir, preamble=",".join(CSV_COLUMNS) + "\n")
 
 
 def read_exported_seasons(spark: SparkSession, folder: str) -> DataFrame:
