@@ -77,9 +77,7 @@ def leak_free_features(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGU
 def features_by_previous_game(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
     """``leak_free_features`` for every match, in seasons of any size or shape; null for a null team."""
     record = _record(total_goal_diff(), F.col("total_points"), F.col("form"))
-    games = states_before_games(matches).withColumns(
-        {"record": F.when(F.col("team").isNotNull(), record), "block": line_block()}
-    )
+    games = states_before_games(matches).withColumn("record", F.when(F.col("team").isNotNull(), record))
     paired = _pair_sides(games, "season_id", "block")
     blocks = matches.withColumn("block", line_block())
     numbered = number_in_blocks(paired, ["season_id"], ["line_no"], "match_seq", counted=blocks)

@@ -82,7 +82,7 @@ def _last_test_rows(digests: DataFrame, test_share: Fraction) -> dict[int, Row]:
             break
         if digits >= DIGEST_DIGITS:
             raise ValueError("the rows to split must have unique match keys")
-        digits += DIGITS_PER_PASS
+        digests, digits = materialize(digests.where(_under(prefixes))), digits + DIGITS_PER_PASS
         histograms = _histograms(digests, prefixes, digits)
     finalists = sorted(digests.where(_under(prefixes)).collect())
     return {label: [row for row in finalists if row.label == label][rank - 1] for label, rank in ranks.items()}

@@ -13,7 +13,8 @@ from tests.leagues import awkward_tables, write_tables
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -37,6 +37,13 @@ def test_the_training_table_shuffles_season_sizes_and_then_matches_once(spark, t
     assert "home_shots" not in plan and "Python" not in plan
 
 
+def test_previous_game_features_add_only_the_block_sizes_to_the_game_logs_shuffles(spark, tiny_dir, plan_of):
+    matches = load_table(spark, tiny_dir, "matches")
+    block_sizes = ["season_id, block", "season_id"]
+    expected = shuffle_keys(plan_of(history.game_log(matches))) + block_sizes
+    assert sorted(shuffle_keys(plan_of(features.features_by_previous_game(matches)))) == sorted(expected)
+
+
 def test_a_small_feed_is_merged_without_shuffling_the_kept_matches(spark, tiny_dir, plan_of):
     plan = plan_of(merge_feed(load_table(spark, tiny_dir, "matches"), load_table(spark, tiny_dir, "result_feed")))
     assert "BroadcastHashJoin LeftAnti" in plan
