@@ -39,12 +39,15 @@ class ChainSettings:
     """How a chain is trained.
 
     ``sample_rows`` bounds the labelled documents that it learns from and ``max_terms`` its vocabulary. A term must
-    reach ``min_evidence`` in a likelihood-ratio test; chance does that once in ten thousand terms at 15.
+    reach ``min_evidence`` in a likelihood-ratio test; chance does that once in ten thousand terms at 15. Toxic
+    documents are rare, so they are weighted up until they make ``toxic_weight`` of the sample; otherwise the models
+    would wait for several offences. It is below one half, so that a text with no evidence either way is clean.
     """
 
     sample_rows: int = 20_000
     max_terms: int = 20_000
     min_evidence: float = 15.0
+    toxic_weight: float = 0.45
     folds: int = 4
     penalty: float = 0.1
     seed: int = 1
@@ -105,16 +108,21 @@ def _telling_terms(sample: DataFrame, settings: ChainSettings) -> pa.Array:
     return telling.orderBy(evidence.desc(), "term").limit(settings.max_terms).toArrow()["term"].combine_chunks()
 
 
+def _row_weights(toxic: np.ndarray, share: float) -> np.ndarray:
+    boost = share / (1 - share) * (len(toxic) - toxic.sum()) / max(toxic.sum(), 1)
+    return np.where(toxic == 1, max(boost, 1.0), 1.0)
+
+
 def fit_links(
-    features: SparseMatrix, targets: np.ndarray, folds: np.ndarray, penalty: float
+    features: SparseMatrix, targets: np.ndarray, folds: np.ndarray, penalty: float, weights: np.ndarray | float = 1.0
 ) -> Iterator[LinearClassifier]:
     """The model of each column of ``targets`` in turn, each adding its out-of-fold probabilities to the features."""
     for link, target in enumerate(targets.T, start=1):
-        yield LinearClassifier.fit(features, target, penalty)
+        yield LinearClassifier.fit(features, target, penalty, weights)
         if link < targets.shape[1]:
             unseen = np.zeros(len(target))
             for fold in np.unique(folds):
-                model = LinearClassifier.fit(features, target, penalty, weights=folds != fold)
+                model = LinearClassifier.fit(features, target, penalty, weights * (folds != fold))
                 unseen[folds == fold] = model.probabilities(features)[folds == fold]
             features = features.with_column(unseen)
 
@@ -158,7 +166,8 @@ class ToxicityChain:
         cells = [np.asarray(part(table["held"].combine_chunks())) for part in (pc.list_parent_indices, pc.list_flatten)]
         features = SparseMatrix(*cells, np.ones(len(cells[0])), (len(table), len(terms)))
         names, folds = [*seeded, *labelled], table["fold"].to_numpy()
-        links = fit_links(features, as_matrix(table["targets"], len(names)), folds, settings.penalty)
+        truth = as_matrix(table["targets"], len(names))
+        links = fit_links(features, truth, folds, settings.penalty, _row_weights(truth[:, -1], settings.toxic_weight))
         return cls(terms, dict(zip(names, links, strict=True)))
 
     def probabilities(self, text: Column | str) -> Column:
