@@ -59,14 +59,16 @@ def _features_after(games: DataFrame, game_no: Column) -> DataFrame:
     return _pair_sides(games.withColumn("record", record), "season_id").select(PREMATCH_COLUMNS)
 
 
-def features_by_week(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
+def features_by_week(
+    matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE, status: DataFrame | None = None
+) -> DataFrame:
     """For each match of a usable season, both teams' state after their game number ``mw - 1``.
 
     That is a team's previous game only while it plays once a week. After a postponement the state may
     miss a game or include the match itself; ``week_lookup_faults`` lists those cases and
-    ``leak_free_features`` avoids them.
+    ``leak_free_features`` avoids them. A stored ``season_status`` saves judging the seasons again.
     """
-    return _features_after(usable_games(matches, league), F.col("mw") - 1)
+    return _features_after(usable_games(matches, league, status), F.col("mw") - 1)
 
 
 def leak_free_features(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:

@@ -1,6 +1,6 @@
 """Selecting and ordering the matches of each season."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlens.operators.joins import lookup, stack
@@ -9,8 +9,6 @@ from matchlens.schema import MATCH_KEY, SCORE_COLUMNS, STANDARD_LEAGUE, LeagueFo
 
 # How many ids of oversized seasons may be broadcast to keep their rows out of a shuffle.
 BROADCAST_SEASONS = 50_000
-# How many ids a filter may name.
-NAMED_SEASONS = 1_000
 
 
 def scores(matches: DataFrame) -> DataFrame:
@@ -23,17 +21,6 @@ def join_by_season(matches: DataFrame, seasons: DataFrame, how: str = "left") ->
     return lookup(matches, seasons, ["season_id"], line_block(), how)
 
 
-def season_prefilter(rows: DataFrame) -> Column:
-    """A filter that keeps at least the numbered seasons of ``rows``, for a scan ahead of a join with them.
-
-    It names them while they are few, so that a table partitioned or sorted by season is mostly skipped.
-    """
-    named = [f"{row.season_id:d}" for row in rows.select("season_id").distinct().take(NAMED_SEASONS + 1)]
-    if len(named) > NAMED_SEASONS:
-        return F.lit(True)
-    return F.expr(f"season_id IN ({', '.join(named)})") if named else F.lit(False)
-
-
 def complete_seasons(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
     """The matches of seasons that have exactly a full programme of rows, with their ``match_seq``.
 
@@ -50,16 +37,24 @@ def complete_seasons(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE)
         .orderBy(F.desc("count"))
         .limit(BROADCAST_SEASONS)
     )
-    in_order = Window.partitionBy("season_id").orderBy("line_no")
-    whole_season = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_season = _in_line_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        matches.join(F.broadcast(longest.select("season_id")), "season_id", "left_anti")
-        .withColumns({"size": F.count("*").over(whole_season), "match_seq": F.row_number().over(in_order) - 1})
+        with_positions(matches.join(F.broadcast(longest.select("season_id")), "season_id", "left_anti"))
+        .withColumn("size", F.count("*").over(whole_season))
         .where(F.col("size") == league.matches)
         .drop("size")
     )
 
 
+def _in_line_order() -> WindowSpec:
+    return Window.partitionBy("season_id").orderBy("line_no")
+
+
+def with_positions(matches: DataFrame) -> DataFrame:
+    """Add ``match_seq``, the position from 0, to the matches of seasons that are known to be of ordinary size."""
+    return matches.withColumn("match_seq", F.row_number().over(_in_line_order()) - 1)
+
+
 def match_week(match_seq: Column, league: LeagueFormat = STANDARD_LEAGUE) -> Column:
     """The week, from 1, of the match at a position in its file. Dates have no bearing."""
     return F.floor(match_seq / league.matches_per_week) + 1

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.results import any_missing, has_known_result, outcome_points, result_from_goals
 from matchlens.operators.history import TEAM_SEASON, in_playing_order, team_games
-from matchlens.operators.seasons import complete_seasons, match_week
+from matchlens.operators.seasons import complete_seasons, join_by_season, match_week, with_positions
 from matchlens.schema import COUNT_COLUMNS, GOAL_COLUMNS, SHOT_COLUMNS, STANDARD_LEAGUE, LeagueFormat
 
 
@@ -66,12 +66,8 @@ def unusable_seasons(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE)
     return season_status(matches, league).where(F.col("status") != "usable")
 
 
-def usable_teams(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
-    """One row per team of a usable season, with the ``log`` of its games in order and their running totals.
-
-    Only complete seasons get this far, so a log is short and everything runs after one shuffle by season.
-    """
-    complete = complete_seasons(matches, league).withColumn("mw", match_week(F.col("match_seq"), league))
+def _team_logs(complete: DataFrame, league: LeagueFormat) -> DataFrame:
+    """One row per team of the numbered ``complete`` seasons, with its ``log`` and its ``_team_checks``."""
     so_far = in_playing_order(*TEAM_SEASON).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {
         "game_no": F.count("*").over(so_far),
@@ -79,18 +75,29 @@ def usable_teams(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) ->
         "total_goal_diff": F.sum("goal_diff").over(so_far),
     }
     log = F.sort_array(F.collect_list(F.struct(*running, "line_no", "side", "result", "mw", "outcome")))
-    usable = F.bool_and(F.col("full_programme") & F.col("fully_scored")).over(Window.partitionBy("season_id"))
-    return (
-        team_games(complete, "result", "mw")
-        .withColumns(running)
-        .groupBy(*TEAM_SEASON)
-        .agg(log.alias("log"), *_team_checks(league))
-        .withColumn("usable", usable)
-        .where("usable")
-        .select(*TEAM_SEASON, "log")
-    )
+    games = team_games(complete.withColumn("mw", match_week(F.col("match_seq"), league)), "result", "mw")
+    return games.withColumns(running).groupBy(*TEAM_SEASON).agg(log.alias("log"), *_team_checks(league))
+
 
+def usable_teams(
+    matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE, status: DataFrame | None = None
+) -> DataFrame:
+    """One row per team of a usable season, with the ``log`` of its games in order and their running totals.
 
-def usable_games(matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE) -> DataFrame:
+    Only complete seasons get a log, so it is short and everything runs after one shuffle by season. A caller that
+    has stored the ``season_status`` passes it as ``status``; then only usable seasons are shuffled at all.
+    """
+    if status is not None:
+        usable_ids = status.where(F.col("status") == "usable").select("season_id")
+        teams = _team_logs(with_positions(join_by_season(matches, usable_ids, "left_semi")), league)
+    else:
+        usable = F.bool_and(F.col("full_programme") & F.col("fully_scored")).over(Window.partitionBy("season_id"))
+        teams = _team_logs(complete_seasons(matches, league), league).withColumn("usable", usable).where("usable")
+    return teams.select(*TEAM_SEASON, "log")
+
+
+def usable_games(
+    matches: DataFrame, league: LeagueFormat = STANDARD_LEAGUE, status: DataFrame | None = None
+) -> DataFrame:
     """``usable_teams`` with one row per entry of the ``log``, which stays at hand for lookups."""
-    return usable_teams(matches, league).select("*", F.inline("log"))
+    return usable_teams(matches, league, status).select("*", F.inline("log"))

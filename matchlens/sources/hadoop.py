@@ -49,6 +49,20 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder the new path ``target``, whose parents are created."""
+    filesystem, path = _resolve(spark, target)
+    filesystem.mkdirs(path.getParent())
+    if not filesystem.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def make_empty_file(spark: SparkSession, location: str) -> None:
+    """Create a file without content, unless there is one."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.createNewFile(path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder under ``parent``. That folder alone is removed when the application ends."""
     folder = f"{parent}/matchlens-{uuid.uuid4().hex}"

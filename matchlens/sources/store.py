@@ -5,22 +5,32 @@ that stops midway therefore leaves the old table, never a mix, and nothing is ev
 """
 
 import uuid
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from matchlens.session import concurrently
-from matchlens.sources.hadoop import escape_glob, exists, glob
+from matchlens.sources.hadoop import (
+    escape_glob,
+    exists,
+    glob,
+    make_empty_file,
+    make_folder,
+    make_temporary_folder,
+    move,
+)
 from matchlens.sources.tables import small_table
 
 WHOLE = "whole"
 ADDED = "added"
-# A running table is rewritten whole after this many additions, which keeps its reads short.
+BUCKET = "bucket"
+COLUMNS_BUCKET = -1
+# The changes to a running table are folded into one version after this many, which keeps its reads short.
 COMPACT_AFTER = 32
 
 
@@ -28,12 +38,15 @@ class _Version(NamedTuple):
     number: int
     kind: str
     folder: str
+    bucket_count: int
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """The table under ``path``: its latest whole version and the rows added since.
 
+    In a table that is stored in buckets, a later version replaces the buckets that it has a folder for.
+
     Writing a version number that already exists changes nothing, so a stream that numbers versions by
     micro-batch can safely repeat a batch. A table has one writer at a time.
     """
@@ -46,9 +59,13 @@ class StoredTable:
         """Whether any version has been written."""
         return any(self._versions())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were ``before`` a version was written."""
-        folders = [escape_glob(version.folder) for version in self._current(before)]
+    def bucket_count(self) -> int:
+        """The number of buckets that the table is stored in; 0 if it is not."""
+        return next((version.bucket_count for version in self._versions()), 0)
+
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows as they are now, or as they were ``before`` a version was written; all, or some ``buckets``."""
+        folders = [escape_glob(folder) for folder in self._folders(before, buckets)]
         if self.schema is None:
             if not folders:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
@@ -65,26 +82,66 @@ class StoredTable:
         """Add ``rows`` to the table. Returns them as stored."""
         return self._write(rows, ADDED, version)
 
+    def replace_buckets(
+        self, rows: DataFrame, count: int, buckets: Collection[int] | None, version: int | None = None
+    ) -> DataFrame:
+        """Make ``rows``, each with its ``bucket`` below ``count``, the content of some ``buckets`` or of all."""
+        return self._write(rows, WHOLE if buckets is None else ADDED, version, count, buckets or []).drop(BUCKET)
+
     def additions(self) -> int:
         """How many times rows were appended since the table was last written whole."""
         return sum(version.kind == ADDED for version in self._current())
 
-    def _write(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
-        if number is None:
-            number = next((version.number + 1 for version in self._versions()), 0)
+    def adopt(self, written: str) -> None:
+        """Make a folder of Parquet files that this job has just written the whole table, by moving it into place."""
+        folder = self._new_folder(self._next_number(), WHOLE)
+        move(self.spark, written, folder)
+        make_empty_file(self.spark, f"{folder}/_SUCCESS")
+
+    def _next_number(self) -> int:
+        return next((version.number + 1 for version in self._versions()), 0)
+
+    def _new_folder(self, number: int, kind: str, bucket_count: int = 0) -> str:
+        return f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}" + (f"-{bucket_count}" if bucket_count else "")
+
+    def _write(
+        self, rows: DataFrame, kind: str, number: int | None, bucket_count: int = 0, buckets: Collection[int] = ()
+    ) -> DataFrame:
+        number = self._next_number() if number is None else number
         recent = takewhile(lambda version: version.number >= number, self._versions())
         folder = next((old.folder for old in recent if (old.number, old.kind) == (number, kind)), None)
         if folder is None:
-            folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+            folder = self._new_folder(number, kind, bucket_count)
+            # A bucket that loses all its rows still needs a folder, to hide its older versions.
+            for bucket in buckets:
+                make_folder(self.spark, f"{folder}/{BUCKET}={bucket}")
+            # And a table whose buckets are all empty still needs a file, to tell its columns.
+            if bucket_count and kind == WHOLE:
+                rows.drop(BUCKET).limit(0).write.parquet(f"{folder}/{BUCKET}={COLUMNS_BUCKET}")
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(folder, mode="append", partitionBy=[BUCKET] if bucket_count else None)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
     def _versions(self) -> Iterator[_Version]:
         """Finished versions, newest first. A whole version is newer than, and includes, an addition of its number."""
         for folder in glob(self.spark, self.path, f"[0-9]*-{{{ADDED},{WHOLE}}}-*"):
             if exists(self.spark, f"{folder}/_SUCCESS"):
-                number, kind, _ = folder.rpartition("/")[2].split("-")
-                yield _Version(int(number), kind, folder)
+                number, kind, _, *bucket_count = folder.rpartition("/")[2].split("-")
+                yield _Version(int(number), kind, folder, int(*bucket_count))
+
+    def _folders(self, before: int | None, buckets: Collection[int] | None) -> Iterator[str]:
+        """The folders that hold the rows: every current version, or the newest folder of each wanted bucket."""
+        wanted = set(range(COLUMNS_BUCKET, self.bucket_count()) if buckets is None else buckets)
+        for version in self._current(before):
+            if not version.bucket_count:
+                yield version.folder
+                continue
+            for folder in glob(self.spark, version.folder, f"{BUCKET}=*"):
+                if (bucket := int(folder.rpartition("=")[2])) in wanted:
+                    wanted.remove(bucket)
+                    yield folder
+            if not wanted:
+                return
 
     def _current(self, before: int | None = None) -> Iterator[_Version]:
         """The versions that make up the table, back to its latest whole one."""
@@ -99,26 +156,32 @@ class StoredTable:
 class RunningTable:
     """A keyed table that a stream updates by storing only the rows that a batch changes.
 
-    ``combine`` folds the stored rows of each key into one, by picking the newest or by adding them up.
+    ``combine`` folds the stored rows of each key into one, by picking the newest or by adding them up. The rows
+    that the table starts from are kept apart, so keys that never change are never written again.
     """
 
     stored: StoredTable
     combine: Callable[[DataFrame], DataFrame]
 
+    @property
+    def start(self) -> StoredTable:
+        """The rows before the first update."""
+        return replace(self.stored, path=f"{self.stored.path}/start")
+
     def read(self, before: int | None = None) -> DataFrame:
         """One row per key, now or ``before`` a version."""
-        return self.combine(self.stored.read(before))
+        changes = self.stored.read(before)
+        return self.combine(self.start.read().unionByName(changes) if self.start.exists() else changes)
 
     def start_from(self, rows: DataFrame) -> None:
-        """Store ``rows`` as version 0, unless an earlier run has begun the table."""
-        if not self.stored.exists():
-            self.stored.replace(rows, 0)
+        """Store ``rows`` as the start, unless an earlier run has."""
+        self.start.replace(rows, 0)
 
     def update(self, rows: DataFrame, version: int) -> DataFrame:
         """Fold ``rows`` into the table, exactly once per ``version``. Returns them as stored."""
         added = self.stored.append(rows, version)
         if self.stored.additions() >= COMPACT_AFTER:
-            self.stored.replace(self.read(), version)
+            self.stored.replace(self.combine(self.stored.read()), version)
         return added
 
 
@@ -128,6 +191,20 @@ def publish(spark: SparkSession, output_dir: str, **tables: DataFrame) -> dict[s
     return dict(zip(tables, concurrently(spark, *writes), strict=True))
 
 
+def publish_split(rows: DataFrame, output_dir: str, table: Column, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Replace the tables ``names`` in one pass over ``rows``, sending each row to its ``table``. Returns them."""
+    spark = rows.sparkSession
+    staging = f"{make_temporary_folder(spark, output_dir)}/split"
+    rows.withColumn("table", table).write.partitionBy("table").parquet(staging)
+    tables = {name: StoredTable(spark, f"{output_dir}/{name}", rows.schema.toNullable().toDDL()) for name in names}
+    for name, stored in tables.items():
+        if exists(spark, written := f"{staging}/table={name}"):
+            stored.adopt(written)
+        else:
+            stored.replace(rows.limit(0))
+    return {name: stored.read() for name, stored in tables.items()}
+
+
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The current rows of a table that a job published under ``output_dir``."""
     return StoredTable(spark, f"{output_dir}/{name}").read()

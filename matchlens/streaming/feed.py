@@ -1,22 +1,30 @@
 """Following the result feed: the current version of every match, and the changes that each batch makes.
 
 A correction may come years after its match, so there is no watermark and no message is too late. State
-lives in stored tables rather than executor memory, and a batch writes only the keys that it changes.
+lives in stored tables rather than executor memory, in buckets of seasons. A batch reads and
+writes only the buckets that it has a message for.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.operators.feed import latest_messages, message, reported_keys
+from matchlens.operators.feed import message, reported_keys
 from matchlens.operators.joins import stack
-from matchlens.operators.seasons import season_prefilter
 from matchlens.schema import FEED_SCHEMA, MATCH_COLUMNS, MATCH_KEY
+from matchlens.session import concurrently
+from matchlens.sources.buckets import SeasonBuckets
 from matchlens.sources.hadoop import escape_glob
 from matchlens.sources.store import RunningTable, StoredTable
+from matchlens.sources.tables import TABLE_SCHEMAS
 from matchlens.streaming.inbox import Inbox
 
+# Sets the number of buckets of a new state folder. By default it suits the stored matches, if the stream has any.
+BUCKETS_SETTING = "spark.matchlens.stream.buckets"
+BUCKETS_WITHOUT_MATCHES = 16
+
 
 class CurrentResults:
     """Keeps the message that counts for every reported match, whatever the order and repeats of delivery.
@@ -24,23 +32,38 @@ class CurrentResults:
     Subclasses keep a further table up to date. They ``_start`` it once and ``_apply`` each batch's
     *changes* to it: match rows with a ``sign`` of 1 for a version that comes into force, -1 for one that
     goes out of force, and 0 for a withdrawal itself. ``matches`` holds the versions in force before any
-    message, and must stay the same for the life of ``state_dir``.
+    message. It is stored in buckets on the first run and must not change until that is done.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, matches: DataFrame | None = None) -> None:
         self.spark, self.state_dir, self.matches = spark, state_dir, matches
-        self.messages = self._table("messages", FEED_SCHEMA, latest_messages)
+        self.buckets = int(spark.conf.get(BUCKETS_SETTING, "0"))
+
+    @cached_property
+    def base(self) -> SeasonBuckets | None:
+        """The stored copy of ``matches``."""
+        if self.matches is None:
+            return None
+        stored = StoredTable(self.spark, f"{self.state_dir}/base", TABLE_SCHEMAS["matches"])
+        return SeasonBuckets.open(stored, lambda: self.matches.select(*MATCH_KEY, *MATCH_COLUMNS), self.buckets)
+
+    @cached_property
+    def messages(self) -> SeasonBuckets:
+        """The message that counts for each reported match, in the same buckets as ``base``."""
+        stored = StoredTable(self.spark, f"{self.state_dir}/messages", FEED_SCHEMA)
+        count = self.base.count if self.base else self.buckets or BUCKETS_WITHOUT_MATCHES
+        return SeasonBuckets.open(stored, stored.read, count)
 
     def run(self, inbox: Inbox) -> DataFrame:
         """Take in the Parquet files of messages that are new in ``inbox`` and return the ``result``."""
-        self._start()
+        concurrently(self.spark, self._start, lambda: self.messages)
         feed = inbox.reader(self.spark).schema(FEED_SCHEMA).parquet(escape_glob(inbox.folder))
         inbox.consume(feed, self.state_dir, lambda batch, version: self._apply(self._upsert(batch, version), version))
         return self.result()
 
     def result(self) -> DataFrame:
         """Every reported match that is not withdrawn, with the ``message_id`` of its current version."""
-        return self.messages.read().where("NOT withdrawn").select(*MATCH_KEY, "message_id", *MATCH_COLUMNS)
+        return self.messages.stored.read().where("NOT withdrawn").select(*MATCH_KEY, "message_id", *MATCH_COLUMNS)
 
     def _start(self) -> None:
         """Store whatever holds before the first message, unless an earlier run did."""
@@ -53,24 +76,26 @@ class CurrentResults:
 
     def _upsert(self, batch: DataFrame, version: int) -> DataFrame:
         """Store the messages of ``batch`` that beat what was known, and return the changes that they make."""
-        known = [self.messages.stored.read(before=version)]
-        if self.matches is not None:
+        buckets = self.messages.touched_by(batch)
+        known = [self.messages.read(buckets, before=version)]
+        if self.base:
             # Without a ``sent_at``, a stored match is older than every message.
-            known.append(self.matches.select(*MATCH_KEY, F.lit(False).alias("withdrawn"), *MATCH_COLUMNS))
-        rivals = stack(known).where(season_prefilter(batch)).join(reported_keys(batch), MATCH_KEY, "left_semi")
-        winners = (
-            stack([rivals.withColumn("known", F.lit(True)), batch])
+            stored = self.base.read(buckets).join(reported_keys(batch), MATCH_KEY, "left_semi")
+            known.append(stored.withColumn("withdrawn", F.lit(False)))
+        current = (
+            stack([stack(known).withColumn("known", F.lit(True)), batch])
             .groupBy(*MATCH_KEY)
-            .agg(F.max(message()).alias("latest"), F.max(F.when(F.col("known"), message())).alias("replaced"))
-            .where(~F.col("latest").eqNullSafe(F.col("replaced")))
-            .select(*MATCH_KEY, "latest.*", "replaced")
+            .agg(F.max(message()).alias("latest"), F.max(F.when(F.col("known"), message())).alias("before"))
+            .withColumn("changed", ~F.col("latest").eqNullSafe(F.col("before")))
+            .select(*MATCH_KEY, "latest.*", "changed", F.when(F.col("changed"), F.col("before")).alias("replaced"))
         )
         versions = [
             F.struct(content.alias("message"), F.lit(sign).cast("bigint").alias("sign"))
             for content, sign in ((message(), 1), (F.col("replaced"), -1))
         ]
         return (
-            self.messages.update(winners, version)
+            self.messages.replace(buckets, current, version)
+            .where("changed")
             .select(*MATCH_KEY, F.inline(F.array(*versions)))
             .where("message IS NOT NULL")
             .select(*MATCH_KEY, "message.*", "sign")

@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +11,9 @@ from matchlens.operators.history import STATE_COUNTERS, TEAM_BLOCK, block_states
 from matchlens.operators.joins import broadcast_if_small, stack
 from matchlens.operators.ordering import line_block
 from matchlens.operators.profiles import SUMMED_COLUMNS, team_fixtures
-from matchlens.operators.seasons import season_prefilter
 from matchlens.schema import MATCH_KEY, PROFILE_COLUMNS
 from matchlens.sources.scratch import materialize
+from matchlens.sources.store import StoredTable
 from matchlens.streaming.feed import CurrentResults, as_changes, newest_by, summed_by
 
 # ``appearances`` also counts matches without a date, and so tells when a team has none left.
@@ -70,47 +69,39 @@ class TeamForm(CurrentResults):
 
     def _apply(self, changes: DataFrame, version: int) -> None:
         touched = materialize(named_team_games(changes).withColumn("block", line_block()).select(TEAM_BLOCK).distinct())
-        in_touched_season, wanted = season_prefilter(touched), broadcast_if_small(touched)
+        buckets, wanted = self.messages.touched_by(touched), broadcast_if_small(touched)
 
         def touched_games(matches: DataFrame) -> DataFrame:
             return named_team_games(matches).withColumn("block", line_block()).join(wanted, TEAM_BLOCK, "left_semi")
 
-        reported = self.messages.read(before=version + 1).where(in_touched_season)
-        unreported = touched_games(self.matches.where(in_touched_season)).join(reported, MATCH_KEY, "left_anti")
+        reported = self.messages.read(buckets, before=version + 1)
+        unreported = touched_games(self.base.read(buckets)).join(reported, MATCH_KEY, "left_anti")
         rebuilt = block_states(stack([unreported, touched_games(reported.where("NOT withdrawn"))]))
         # A block that has lost all its games is stored with a null state, which hides its older versions.
         self.states.update(touched.join(rebuilt, TEAM_BLOCK, "left").withColumn("version", F.lit(version)), version)
 
 
-class TeamClusters(CurrentResults):
-    """Team clusters whose centres drift with the results, without refitting (after MacQueen, 1967).
+class TeamClusters(TeamTotals):
+    """Team clusters whose centres drift with the results, without refitting.
 
-    The start is ``TierClusters`` on the stored matches, and its scaling stays fixed. A batch moves each
-    team whose totals it changes to the nearest centre, and a centre is always the mean of its members.
-    Member sums are kept as whole numbers, so no error builds up. Where the centres end up can depend on
-    how the messages fall into batches.
+    The start is ``TierClusters`` on the stored matches, and its scaling stays fixed. A centre is the mean of the
+    current totals of the teams that began in its cluster, and a team belongs to the nearest centre. All of that
+    follows from the current totals, so it does not depend on the order or the batches in which messages came.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, matches: DataFrame) -> None:
-        super().__init__(spark, state_dir, matches)
-        self.model_folder = f"{state_dir}/initial_model"
-        team_schema = f"team string, {TALLY_SCHEMA}, initial_cluster int, cluster int, version int"
-        self.teams = self._table("teams", team_schema, newest_by(["team"]))
-        self.members = self._table("members", f"cluster int, teams bigint, {TALLY_SCHEMA}", summed_by(["cluster"]))
-
-    @cached_property
-    def initial(self) -> TierClusters:
-        """The model that the first run saved."""
-        return TierClusters.load(self.spark, self.model_folder)
-
     def result(self) -> DataFrame:
         """Every team's first and present cluster, whether it ``changed``, and how far its centre has drifted.
 
         A team that first appeared in the feed has no ``initial_cluster`` and does not count as changed.
         """
-        present = self._drifted()
-        drifts = [math.dist(old, new) for old, new in zip(self.initial.centres, present.centres, strict=True)]
-        return present.place(self.teams.read().where("appearances > 0").drop("cluster")).select(
+        initial = TierClusters.load(self.spark, self._model_folder)
+        began = initial.place(self.totals.start.read()).selectExpr("team AS starter", "cluster AS initial_cluster")
+        teams = materialize(super().result().join(began, F.col("team").eqNullSafe(F.col("starter")), "left"))
+        means = initial.bounds.scale(teams).groupBy("initial_cluster").avg(*PROFILE_COLUMNS)
+        moved = {cluster: centre for cluster, *centre in means.collect()}
+        present = replace(initial, centres=[moved.get(number, centre) for number, centre in enumerate(initial.centres)])
+        drifts = [math.dist(old, new) for old, new in zip(initial.centres, present.centres, strict=True)]
+        return present.place(teams).select(
             "team",
             "initial_cluster",
             "cluster",
@@ -120,35 +111,11 @@ class TeamClusters(CurrentResults):
             F.get(F.lit(drifts).cast("array<double>"), "cluster").alias("centre_drift"),
         )
 
-    def _start(self) -> None:
-        if not self.members.stored.exists():
-            totals = materialize(team_tallies(as_changes(self.matches)))
-            model = TierClusters.fit(totals)
-            model.save(self.spark, self.model_folder)
-            placed = model.place(totals).withColumns({"initial_cluster": F.col("cluster"), "version": F.lit(0)})
-            self.teams.start_from(placed)
-            self.members.start_from(self.members.combine(_as_members(placed, 1)))
+    @property
+    def _model_folder(self) -> str:
+        return f"{self.state_dir}/initial_model"
 
-    def _apply(self, changes: DataFrame, version: int) -> None:
-        tallies = materialize(team_tallies(changes))
-        touched = broadcast_if_small(tallies.select(F.col("team").alias("touched")))
-        earlier = self.teams.stored.read(before=version)
-        old = self.teams.combine(earlier.join(touched, F.col("team").eqNullSafe(F.col("touched")), "left_semi"))
-        sums = [F.sum(name).alias(name) for name in TALLY_COLUMNS]
-        totals = stack([old, tallies]).groupBy("team").agg(*sums, F.max("initial_cluster").alias("initial_cluster"))
-        placed = self._drifted(before=version).place(totals)
-        new = self.teams.update(placed.withColumn("version", F.lit(version)), version)
-        self.members.update(self.members.combine(stack([_as_members(new, 1), _as_members(old, -1)])), version)
-
-    def _drifted(self, before: int | None = None) -> TierClusters:
-        """``initial`` with each centre moved to the mean of its members; one without members stays."""
-        initial, sums = self.initial, self.members.read(before).where("teams > 0")
-        means = sums.select("cluster", *((F.col(name) / F.col("teams")).alias(name) for name in PROFILE_COLUMNS))
-        moved = {cluster: centre for cluster, *centre in initial.bounds.scale(means).collect()}
-        return replace(initial, centres=[moved.get(number, centre) for number, centre in enumerate(initial.centres)])
-
-
-def _as_members(teams: DataFrame, sign: int) -> DataFrame:
-    """What the teams that have a counted match add to (``sign`` 1) or take from (-1) their clusters' sums."""
-    amounts = [(sign * F.col(name)).alias(name) for name in TALLY_COLUMNS]
-    return teams.where("appearances > 0").select("cluster", F.lit(sign).alias("teams"), *amounts)
+    def _start(self) -> None:
+        super()._start()
+        if not StoredTable(self.spark, self._model_folder).exists():
+            TierClusters.fit(self.totals.start.read()).save(self.spark, self._model_folder)

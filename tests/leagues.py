@@ -49,6 +49,15 @@ def write_tables(spark: SparkSession, folder: Path, **records: Iterable[dict]) -
     return str(folder)
 
 
+def spoil_other_buckets(folder: Path, spared: int) -> dict[Path, bytes]:
+    """Make every Parquet file under ``folder`` unreadable that is not in one bucket. Returns what they held."""
+    files = [file for file in folder.rglob("*.parquet") if file.parent.name != f"bucket={spared}"]
+    held = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_bytes(b"spoilt on purpose")
+    return held
+
+
 def play(rng: random.Random, home: str | None, away: str | None, edge: float = 0.0) -> dict:
     """A match in which the home side is stronger by ``edge``."""
     goals = [sum(rng.random() < chance for _ in range(6)) for chance in (0.26 + edge, 0.2 - edge)]

@@ -10,12 +10,14 @@ from matchlens.operators.features import training_table
 from matchlens.operators.feed import merge_feed
 from matchlens.operators.validation import unusable_seasons
 from matchlens.plans.training import design_matrix
-from matchlens.sources import store
+from matchlens.sources import buckets, store
+from matchlens.sources.buckets import SeasonBuckets
 from matchlens.sources.scratch import scratch_folder
 from matchlens.sources.store import RunningTable, StoredTable, read_published
 from matchlens.sources.tables import load_table
 from matchlens.streaming.feed import summed_by
 from tests.compare import assert_same_rows
+from tests.leagues import spoil_other_buckets
 
 
 @pytest.fixture
@@ -52,6 +54,24 @@ def test_a_running_table_counts_each_version_once_across_compactions(spark, tmp_
     assert [table.read(before).first().amount for before in (2, 3, None)] == [10, 110, 1110]
 
 
+def test_compaction_leaves_out_the_keys_that_never_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 1)
+    table = RunningTable(StoredTable(spark, str(tmp_path), "id bigint, amount bigint"), summed_by(["id"]))
+    table.start_from(spark.range(3).withColumn("amount", F.col("id")))
+    table.update(spark.range(2, 3).withColumn("amount", F.col("id")), 1)
+    assert_same_rows(table.stored.read(), [(2, 2)])
+    assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 4)])
+
+
+def test_a_bucket_that_loses_its_rows_stays_empty(spark, tmp_path):
+    rows, stored = spark.range(20).toDF("season_id"), StoredTable(spark, str(tmp_path))
+    table = SeasonBuckets.open(stored, lambda: rows, count=2)
+    table.replace([0], rows.limit(0))
+    assert_same_rows(stored.read(), rows.where("pmod(xxhash64(season_id), 2) = 1"))
+    table.replace([1], rows.limit(0))
+    assert (stored.read().columns, stored.read().count(), stored.read(before=1).count()) == (["season_id"], 0, 20)
+
+
 def test_scratch_space_lies_under_the_checkpoint_setting(spark):
     folder = scratch_folder(spark, "test")
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
@@ -78,6 +98,20 @@ def test_a_refreshed_training_table_equals_a_full_rebuild(spark, matches, feed,
     assert tables.refresh_training_table(matches, feed, folder).isEmpty()
 
 
+def test_a_refresh_neither_reads_nor_rewrites_other_buckets(spark, matches, feed, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 200)
+    folder, training = str(tmp_path), StoredTable(spark, str(tmp_path / "training"))
+    tables.build_training_table(matches, folder)
+    tables.refresh_training_table(matches, feed.where("season_id != 6"), folder)
+    [touched] = SeasonBuckets.open(training, training.read).touched_by(feed.where("season_id = 6"))
+    held = spoil_other_buckets(tmp_path / "training", touched)
+    assert tables.refresh_training_table(matches, feed.where("season_id = 6"), folder).count() == 350
+    assert spoil_other_buckets(tmp_path / "training", touched).keys() == held.keys()
+    for file, content in held.items():
+        file.write_bytes(content)
+    assert_same_rows(training.read(), training_table(merge_feed(matches, feed)))
+
+
 def test_every_match_is_either_clean_or_quarantined(spark, matches, tmp_path):
     quarantine = tables.quarantine_matches(matches, str(tmp_path))
     assert_same_rows(read_published(spark, str(tmp_path), "clean").union(quarantine.drop("problems")), matches)
