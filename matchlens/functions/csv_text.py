@@ -4,8 +4,6 @@ Spark's CSV reader binds all files to one header by position and cannot tell how
 so season files, whose headers differ and whose over-long lines must be set aside, are split here.
 """
 
-from urllib.parse import unquote, urlparse
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,13 +42,6 @@ def season_label(path: Column, pattern: str = SEASON_PATTERN) -> Column:
     return F.regexp_extract(file_name(path), pattern, 1)
 
 
-def relative_path(file_uri: Column, root_uri: str) -> Column:
-    """The plain path of a file below a root, both given as percent-encoded URIs."""
-    encoded = F.regexp_replace(file_uri, r"\A[^:]+:(//[^/]*)?", "")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(unquote(urlparse(root_uri).path)) + 2))
-
-
 def without_byte_order_mark(text: Column) -> Column:
     """``text`` without a leading byte-order mark."""
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)

@@ -5,20 +5,43 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.csv_text import season_label
 from matchlens.jobs.console import show
+from matchlens.jobs.tables import build_training_table, quarantine_matches
 from matchlens.operators.season_stats import baseline_win_rates, season_win_rates
-from matchlens.schema import STANDARD_LEAGUE, LeagueFormat
+from matchlens.schema import MATCH_KEY, STANDARD_LEAGUE, LeagueFormat
+from matchlens.session import concurrently
 from matchlens.sources.scratch import materialize
-from matchlens.sources.season_files import SeasonArchive, kept_rows, rejected_lines
-from matchlens.sources.store import publish
+from matchlens.sources.season_files import SeasonArchive
+from matchlens.sources.store import publish, publish_split
 
 
 def load_archive(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Load all season files into one typed table, keeping file order and setting bad lines aside.
 
-    Publishes ``matches``, which is returned, and the quarantine ``rejected_lines``.
+    Publishes ``matches``, which is returned, and the quarantine ``rejected_lines``, in one pass. Both have the key
+    that the table jobs take: a ``season_id`` for each file and the ``line_no`` in it. A kept line has its position
+    ``match_seq``, and a rejected one its ``rejected_text``.
     """
-    lines = materialize(SeasonArchive.from_folder(spark, input_dir).typed_lines())
-    return publish(spark, output_dir, matches=kept_rows(lines), rejected_lines=rejected_lines(lines))["matches"]
+    lines = SeasonArchive.from_folder(spark, input_dir).keyed_lines()
+    table = F.when(F.isnull("match_seq"), "rejected_lines").otherwise("matches")
+    return publish_split(lines, output_dir, table, ["matches", "rejected_lines"])["matches"]
+
+
+def archive_training_table(
+    spark: SparkSession, input_dir: str, output_dir: str, league: LeagueFormat = STANDARD_LEAGUE
+) -> DataFrame:
+    """Load all season files, then build the quarantine and the training table from the stored matches.
+
+    Publishes what ``load-archive``, ``quarantine`` and ``build-training`` do. Quarantined rows keep their place in
+    their season. Returns the stored training rows, each with its file's ``path`` and its ``match_seq`` there.
+    """
+    matches = load_archive(spark, input_dir, output_dir)
+    _, training = concurrently(
+        spark,
+        lambda: quarantine_matches(matches, output_dir),
+        lambda: build_training_table(matches, output_dir, league),
+    )
+    places = matches.where(F.col("match_seq") < league.matches).select(*MATCH_KEY, "path", "match_seq")
+    return training.join(places, MATCH_KEY).select("path", "match_seq", *training.columns)
 
 
 def baseline_report(

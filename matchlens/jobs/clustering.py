@@ -3,10 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlens.jobs.console import show
 from matchlens.models.clustering import CLUSTERS, assign_clusters, centres_report, fit_profile_model, match_model
 from matchlens.operators.profiles import team_totals, team_totals_stage, uncountable_matches
+from matchlens.schema import PROFILE_COLUMNS
 from matchlens.session import concurrently
 from matchlens.sources.scratch import materialize
 from matchlens.sources.season_files import SeasonArchive
@@ -34,7 +36,7 @@ def cluster_teams(
 
 
 def report_centres(spark: SparkSession, input_dir: str, output_dir: str, k: int = CLUSTERS) -> DataFrame:
-    """Store the team totals, cluster them by playing style and describe each cluster.
+    """Store the team totals, cluster them by playing style and show each cluster's centre.
 
     Publishes ``team_totals``, ``set_aside``, ``clusters`` and ``centres``, which is returned.
     """
@@ -44,8 +46,11 @@ def report_centres(spark: SparkSession, input_dir: str, output_dir: str, k: int
     clustered = assign_clusters(totals, fit_profile_model(totals, "l1", k))
     clusters = publish(spark, output_dir, clusters=clustered)["clusters"]
     _show_clusters(clusters)
-    return publish(spark, output_dir, centres=centres_report(clusters))["centres"]
+    centres = publish(spark, output_dir, centres=centres_report(clusters))["centres"]
+    show("Cluster centres", centres, "cluster", "feature")
+    return centres
 
 
 def _show_clusters(clusters: DataFrame) -> None:
-    show("Teams, their clusters and the silhouette", clusters.select("team", "cluster", "silhouette"))
+    profile = [F.round(name, 4).alias(name) for name in PROFILE_COLUMNS]
+    show("Teams, their profiles and clusters", clusters.select("team", *profile, "cluster", "silhouette"))

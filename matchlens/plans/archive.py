@@ -6,23 +6,35 @@ folder, so for them it is first restored to one in scratch space.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.jobs.archive import baseline_report, load_archive
+from matchlens.jobs import archive as jobs
 from matchlens.operators import archive
 from matchlens.plans.inputs import packed_archive, unpacked_folder
+from matchlens.schema import MATCH_COLUMNS
 from matchlens.sources.folders import list_files
 from matchlens.sources.scratch import scratch_folder
 from matchlens.sources.tables import load_table
-from matchlens.sources.uniform_csv import export_seasons, read_exported_seasons, read_with_inferred_types
+from matchlens.sources.uniform_csv import (
+    export_matches,
+    export_seasons,
+    read_exported_seasons,
+    read_with_inferred_types,
+)
 
 
 def season_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All season files as one typed match table, each read under its own header and in its own order."""
-    return load_archive(spark, unpacked_folder(spark, data_dir), scratch_folder(spark, "archive"))
+    matches = jobs.load_archive(spark, unpacked_folder(spark, data_dir), scratch_folder(spark, "archive"))
+    return matches.select("path", "season", "match_seq", *MATCH_COLUMNS)
+
+
+def archive_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From season files through a stored match table and its quarantine to the training table."""
+    return jobs.archive_training_table(spark, unpacked_folder(spark, data_dir), scratch_folder(spark, "training"))
 
 
 def season_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home-win and away-win rate of every complete season file, and the mean home-win rate."""
-    return baseline_report(spark, unpacked_folder(spark, data_dir), scratch_folder(spark, "baselines"))
+    return jobs.baseline_report(spark, unpacked_folder(spark, data_dir), scratch_folder(spark, "baselines"))
 
 
 def season_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +70,7 @@ def season_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported season files as a reader without a schema sees them: one table with inferred types."""
+    """The matches exported as CSV files, as a reader without a schema sees them: one table with inferred types."""
     folder = scratch_folder(spark, "export")
-    export_seasons(load_table(spark, data_dir, "matches"), folder)
+    export_matches(load_table(spark, data_dir, "matches"), folder)
     return read_with_inferred_types(spark, [folder])

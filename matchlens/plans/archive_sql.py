@@ -142,12 +142,15 @@ def _one_line(column: str) -> str:
     return rf"nullif(regexp_replace({column}, '[\r\n]', ' ', 'g'), '') AS {column}"
 
 
+_EXPORTED_COLUMNS = f"""
+    {_one_line("match_date")}, {_one_line("home_team")}, {_one_line("away_team")},
+    home_goals, away_goals, {_one_line("result")},
+    home_shots, away_shots, home_shots_on_target, away_shots_on_target
+"""
+
 SEASON_CSV_EXPORT = f"""
-    SELECT season_id, row_number() OVER (PARTITION BY season_id ORDER BY line_no) - 1 AS match_seq,
-           {_one_line("match_date")}, {_one_line("home_team")}, {_one_line("away_team")},
-           home_goals, away_goals, {_one_line("result")},
-           home_shots, away_shots, home_shots_on_target, away_shots_on_target
+    SELECT season_id, row_number() OVER (PARTITION BY season_id ORDER BY line_no) - 1 AS match_seq, {_EXPORTED_COLUMNS}
     FROM matches
 """
 
-CSV_SCAN_INFERRED = f"SELECT * EXCLUDE (season_id, match_seq) FROM ({SEASON_CSV_EXPORT})"
+CSV_SCAN_INFERRED = f"SELECT season_id, line_no, {_EXPORTED_COLUMNS} FROM matches"

@@ -1,5 +1,6 @@
 """The training table and its descriptions in DuckDB SQL, over views named after the tables."""
 
+from matchlens.plans.archive_sql import SEASON_ARCHIVE_LOAD
 from matchlens.plans.history_sql import PREMATCH_FEATURES
 from matchlens.schema import FEATURE_COLUMNS, INDICATORS, RATE_COLUMNS
 
@@ -9,6 +10,12 @@ TRAINING_TABLE = f"""
     FROM ({PREMATCH_FEATURES}) WHERE mw > 3
 """
 
+# The training rows of the season files by path and position, without the match key that loading gives them.
+ARCHIVE_TRAINING_ROWS = f"""
+    WITH matches AS MATERIALIZED (SELECT path AS season_id, match_seq AS line_no, * FROM ({SEASON_ARCHIVE_LOAD}))
+    SELECT season_id AS path, line_no AS match_seq, * EXCLUDE (season_id, line_no) FROM ({TRAINING_TABLE})
+"""
+
 DATASET_SUMMARY = f"""
     SELECT count(*) AS matches, 10 AS features, count(*) FILTER (ftr = 'H') AS home_wins,
            100 * avg((ftr = 'H')::INT) AS home_win_percent

@@ -5,21 +5,26 @@ with ``_`` or ``.``, and cannot choose the name of a file they write. An archive
 all three, so here the listing is itself a DataFrame. Paths are relative to the tree's root and use ``/``.
 """
 
+import io
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlens.sources.hadoop import make_folder, qualified_uri
 from matchlens.sources.scratch import materialize
 from matchlens.sources.tables import small_table
 
-# After this many entries a task hands the subfolders it has found back to Spark to be shared out.
+LISTING_SCHEMA = "path string, size_bytes bigint"
+# A listing is emitted in batches of this many entries, and after so many a task hands the subfolders it has
+# found back to Spark to be shared out.
 ENTRIES_PER_TASK = 10_000
 # Hadoop URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -37,6 +42,15 @@ def _records(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+def _children(filesystem: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """The entries of a folder. Those of a mounted one are streamed; Arrow fetches any other listing in one piece."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (filesystem.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from filesystem.get_file_info(fs.FileSelector(folder))
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``path`` and ``size_bytes`` of every file under ``root``, at any depth."""
     uri = qualified_uri(spark, root)
@@ -49,24 +63,24 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         seen = 0
         while folders:
             folder = folders.pop()
-            children = filesystem.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
-            seen += len(children)
-            entries = []
-            for child in children:
-                path = posixpath.join(folder, child.base_name)
-                if child.type == fs.FileType.Directory and seen < ENTRIES_PER_TASK:
-                    folders.append(path)
-                elif child.type in (fs.FileType.Directory, fs.FileType.File):
-                    entries.append({"path": path, "size_bytes": child.size})
-            yield pa.RecordBatch.from_pylist(entries, entry_schema)
-
-    schema = "path string, size_bytes bigint"
-    files = small_table(spark, [], schema)
+            unseen = _children(filesystem, posixpath.join(base, folder))
+            while children := list(islice(unseen, ENTRIES_PER_TASK)):
+                seen += len(children)
+                entries = []
+                for child in children:
+                    path = posixpath.join(folder, child.base_name)
+                    if child.type == fs.FileType.Directory and seen < ENTRIES_PER_TASK:
+                        folders.append(path)
+                    elif child.type in (fs.FileType.Directory, fs.FileType.File):
+                        entries.append({"path": path, "size_bytes": child.size})
+                yield pa.RecordBatch.from_pylist(entries, entry_schema)
+
+    files = small_table(spark, [], LISTING_SCHEMA)
     # Made from an RDD, this table has no size estimate. With one, Spark would take all that is read
     # from the tree to be as small as its root, and broadcast it.
-    unvisited = spark.createDataFrame(spark.sparkContext.parallelize([("", None)], 1), schema)
+    unvisited = spark.createDataFrame(spark.sparkContext.parallelize([("", None)], 1), LISTING_SCHEMA)
     while True:
-        found = materialize(unvisited.mapInArrow(walk, schema))
+        found = materialize(unvisited.mapInArrow(walk, LISTING_SCHEMA))
         files = files.union(found.where("size_bytes IS NOT NULL"))
         unvisited = found.where("size_bytes IS NULL")
         if unvisited.isEmpty():
@@ -88,6 +102,34 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
     return files.select("path").mapInArrow(read, "path string, content string")
 
 
+def read_line_blocks(files: DataFrame, root: str, block_bytes: int, tasks: int) -> DataFrame:
+    """``path``, ``block`` and ``lines``: those that begin in each range of ``block_bytes`` of the listed files.
+
+    Lines end at LF or CRLF, and come without their ends and without the file's byte-order mark.
+    """
+    uri = qualified_uri(files.sparkSession, root)
+    schema = pa.schema([("path", pa.string()), ("block", pa.int64()), ("lines", pa.list_(pa.string()))])
+
+    def read(batches: Batches) -> Batches:
+        filesystem, base = _connect(uri)
+        for record in _records(batches):
+            start = record["block"] * block_bytes
+            with io.BufferedReader(filesystem.open_input_file(f"{base}/{record['path']}")) as stream:
+                if start:
+                    stream.seek(start - 1)
+                    stream.readline(block_bytes + 1)
+                content = stream.read(start + block_bytes - stream.tell())
+                if content and not content.endswith(b"\n"):
+                    content += stream.readline()
+            text = content.decode("utf-8" if start else "utf-8-sig", errors="replace").replace("\r\n", "\n")
+            lines = text.removesuffix("\n").split("\n") if text else []
+            yield pa.RecordBatch.from_pylist([record | {"lines": lines}], schema)
+
+    last_block = F.floor((F.col("size_bytes") - 1) / block_bytes)
+    blocks = files.where("size_bytes > 0").select("path", F.explode(F.sequence(F.lit(0), last_block)).alias("block"))
+    return blocks.repartition(tasks, "path", "block").mapInArrow(read, "path string, block bigint, lines array<string>")
+
+
 def write_files(pieces: DataFrame, root: str, preamble: str = "") -> None:
     """Write rows of ``path`` and ``content`` under ``root``; adjacent rows with one path make one file.
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.csv_text import SUFFIX, format_text
 from matchlens.operators.ordering import line_block, number_as_read
-from matchlens.schema import COUNT_COLUMNS, CSV_COLUMNS, MATCH_COLUMNS, MATCH_SCHEMA
+from matchlens.schema import COUNT_COLUMNS, CSV_COLUMNS, MATCH_COLUMNS, MATCH_KEY, MATCH_SCHEMA
 from matchlens.sources.folders import write_files
 from matchlens.sources.hadoop import escape_glob
-from matchlens.sources.tables import small_table
+from matchlens.sources.tables import TABLE_SCHEMAS, small_table
 
 CSV_OPTIONS = {"header": True, "escape": '"', "pathGlobFilter": f"*{SUFFIX}"}
 NO_FILES = "UNABLE_TO_INFER_SCHEMA"
@@ -38,6 +38,19 @@ def export_seasons(matches: DataFrame, output_dir: str) -> None:
     write_files(pieces.withColumn("path", path), output_dir, preamble=",".join(CSV_COLUMNS) + "\n")
 
 
+def export_matches(matches: DataFrame, output_dir: str) -> None:
+    """Write the matches with their key into the new folder ``output_dir``, one file per task and with no shuffle.
+
+    Line breaks in a value become spaces, so that a reader can split the files at any line.
+    """
+    values = [
+        (F.col(name) if name in COUNT_COLUMNS else F.regexp_replace(name, r"[\r\n]", " ")).alias(header)
+        for header, name in CSV_COLUMNS.items()
+    ]
+    verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    matches.select(*MATCH_KEY, *values).write.csv(output_dir, header=True, escape='"', **verbatim)
+
+
 def read_exported_seasons(spark: SparkSession, folder: str) -> DataFrame:
     """What ``export_seasons`` wrote, with ``match_seq``: each row's position in its file, from 0."""
     scan = spark.read.csv(escape_glob(folder), MATCH_SCHEMA, **CSV_OPTIONS)
@@ -48,12 +61,14 @@ def read_exported_seasons(spark: SparkSession, folder: str) -> DataFrame:
 def read_with_inferred_types(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Files or folders as one table with inferred types and the match columns under their usual names.
 
-    A file whose header differs from the first is an error, rather than having its columns swapped.
+    A file whose header differs from the first is an error, rather than having its columns swapped. A match key, if
+    the files have one, is always 64 bits wide.
     """
     try:
         rows = spark.read.csv(list(map(escape_glob, paths)), inferSchema=True, enforceSchema=False, **CSV_OPTIONS)
     except AnalysisException as error:
         if error.getCondition() != NO_FILES:
             raise
-        return small_table(spark, [], MATCH_SCHEMA)
-    return rows.withColumnsRenamed(CSV_COLUMNS)
+        return small_table(spark, [], TABLE_SCHEMAS["matches"])
+    key = {name: F.col(name).cast("bigint") for name in MATCH_KEY if name in rows.columns}
+    return rows.withColumnsRenamed(CSV_COLUMNS).withColumns(key)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from matchlens.sources.hadoop import glob, stamp_in_order
@@ -31,11 +32,18 @@ class Inbox:
         limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         return spark.readStream.options(**limits)
 
-    def consume(self, stream: DataFrame, state_dir: str, handle: Callable[[DataFrame, int], None]) -> None:
+    def consume(
+        self,
+        stream: DataFrame,
+        state_dir: str,
+        handle: Callable[[DataFrame, int], None],
+        when_idle: Callable[[], None] | None = None,
+    ) -> None:
         """Call ``handle(batch, version)`` for each new batch, with versions from 1.
 
         Progress is kept under ``state_dir``. After a stop, the unfinished batch comes again with the same
-        rows and version, so a handler that writes each version once neither loses nor recounts anything.
+        rows and version, so a handler that writes each version once neither loses nor recounts anything. While
+        watching, ``when_idle`` is called an interval after all batches have been handled.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
@@ -45,11 +53,22 @@ class Inbox:
             .start()
         )
         try:
+            if self.interval and when_idle:
+                pause = _seconds(stream.sparkSession, self.interval)
+                while query.isActive:
+                    query.processAllAvailable()
+                    if not query.awaitTermination(pause):
+                        when_idle()
             query.awaitTermination()
         finally:
             query.stop()
 
 
+def _seconds(spark: SparkSession, interval: str) -> float:
+    later = F.timestamp_millis(F.lit(0)) + F.lit(interval).cast("interval")
+    return spark.range(1).select(F.unix_millis(later)).first()[0] / 1000
+
+
 def replay_feed(feed: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Inbox:
     """Deliver a stored feed to a new ``folder`` so that a stream takes it in ``batches`` batches, out of order."""
     spark = feed.sparkSession

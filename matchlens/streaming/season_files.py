@@ -1,59 +1,68 @@
 """Loading season files as they land in a folder tree."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.functions.csv_text import SUFFIX, relative_path
+from matchlens.functions.csv_text import is_season_file
 from matchlens.operators.archive import load_report
 from matchlens.schema import MATCH_SCHEMA
 from matchlens.session import concurrently
-from matchlens.sources.hadoop import escape_glob, qualified_uri
+from matchlens.sources.folders import LISTING_SCHEMA, list_files
+from matchlens.sources.hadoop import escape_glob, make_folder
 from matchlens.sources.scratch import materialize
 from matchlens.sources.season_files import SeasonArchive, kept_rows, rejected_lines
-from matchlens.sources.store import StoredTable
+from matchlens.sources.store import RunningTable, StoredTable
 from matchlens.streaming.inbox import Inbox
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LOADED_SCHEMA = f"path string, season string, match_seq bigint, {MATCH_SCHEMA}"
 QUARANTINE_SCHEMA = "path string, line_no bigint, line_text string"
 REPORT_SCHEMA = (
     "path string, season string, match_rows bigint, rejected_lines bigint, home_wins bigint, complete boolean"
 )
-# Spark skips files much older than the newest by default, but old seasons arrive with old timestamps.
-ANY_AGE = "365000d"
+FILES_PER_BATCH = 1_000_000
 
 
 class SeasonFileLoader:
     """Appends each new season file, exactly once, to a match table, a quarantine and a load report.
 
-    As in any Spark file stream, a name that starts with ``.`` or ``_`` is taken for an upload in progress.
+    Every file whose name ends in ``.csv`` counts, so upload under another ending and rename when done. The
+    executors list the tree, and the files that are not in the table ``loaded`` are written to manifests of one
+    batch each. The stream reads those, so Spark itself lists and remembers one file per batch.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
-        self.spark, self.state_dir = spark, state_dir
+        self.spark, self.state_dir, self.manifests = spark, state_dir, f"{state_dir}/manifests"
         self.matches = StoredTable(spark, f"{state_dir}/matches", LOADED_SCHEMA)
         self.quarantine = StoredTable(spark, f"{state_dir}/rejected_lines", QUARANTINE_SCHEMA)
-        self.report = StoredTable(spark, f"{state_dir}/load_report", REPORT_SCHEMA)
+        self.report = RunningTable(StoredTable(spark, f"{state_dir}/load_report", REPORT_SCHEMA), lambda rows: rows)
+        self.loaded = RunningTable(StoredTable(spark, f"{state_dir}/loaded", LISTING_SCHEMA), lambda rows: rows)
 
     def run(self, inbox: Inbox) -> DataFrame:
         """Load the files that are new in ``inbox`` and return the whole load report."""
-        path = relative_path(F.col("_metadata.file_path"), qualified_uri(self.spark, inbox.folder))
-        arrivals = (
-            inbox.reader(self.spark)
-            .options(recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}", maxFileAge=ANY_AGE)
-            .load(escape_glob(inbox.folder), "binaryFile", BINARY_FILE_SCHEMA)
-            .select(path.alias("path"), F.col("length").alias("size_bytes"))
-        )
-        inbox.consume(arrivals, self.state_dir, partial(self._load, inbox.folder))
+        make_folder(self.spark, self.manifests)
+        self._announce(inbox)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", 1).schema(LISTING_SCHEMA)
+        load, announce = partial(self._load, inbox.folder), partial(self._announce, inbox)
+        inbox.consume(reader.parquet(escape_glob(self.manifests)), self.state_dir, load, when_idle=announce)
         return self.report.read()
 
-    def _load(self, root: str, arrivals: DataFrame, version: int) -> None:
-        lines = materialize(SeasonArchive.from_listing(arrivals, root).typed_lines())
+    def _announce(self, inbox: Inbox) -> None:
+        files = list_files(self.spark, inbox.folder).where(is_season_file(F.col("path")))
+        new = materialize(files.join(self.loaded.read(), "path", "left_anti"))
+        if batches := math.ceil(new.count() / (inbox.files_per_batch or FILES_PER_BATCH)):
+            new.repartition(batches).write.parquet(self.manifests, mode="append")
+
+    def _load(self, root: str, announced: DataFrame, version: int) -> None:
+        # A file that was still waiting when a run stopped has been announced twice.
+        new = materialize(announced.join(self.loaded.read(before=version), "path", "left_anti"))
+        lines = materialize(SeasonArchive.from_listing(new, root).typed_lines())
         concurrently(
             self.spark,
             lambda: self.matches.append(kept_rows(lines), version),
             lambda: self.quarantine.append(rejected_lines(lines), version),
-            lambda: self.report.append(load_report(lines), version),
+            lambda: self.report.update(load_report(lines), version),
+            lambda: self.loaded.update(new, version),
         )

@@ -68,8 +68,7 @@ STATED_IN_SQL = {
     teams.assign_new_teams: teams_sql.ASSIGN_NEW_TEAMS,
     feed.merge_result_feed: feed_sql.MERGE_RESULT_FEED,
     feed.refresh_training_table: feed_sql.TRAINING_TABLE_CHANGES,
-    # A stream takes a name that starts with a dot or an underscore for an upload in progress.
-    feed.stream_season_files: f"FROM ({archive_sql.LOAD_REPORT}) WHERE NOT regexp_matches(path, '(^|/)[._]')",
+    feed.stream_season_files: archive_sql.LOAD_REPORT,
     feed.stream_current_results: feed_sql.CURRENT_RESULTS,
     feed.stream_team_totals: feed_sql.MERGED_TEAM_TOTALS,
     feed.stream_team_form: feed_sql.MERGED_TEAM_FORM,
@@ -103,3 +102,11 @@ def test_query_matches_sql_when_no_table_fits_a_broadcast(spark, awkward_dir, no
 )
 def test_query_matches_sql_on_the_sample_tables(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), STATED_IN_SQL[query], sample_dir)
+
+
+def test_the_training_table_of_an_archive_matches_sql_under_sound_keys(spark, awkward_dir):
+    rows = archive.archive_training_table(spark, awkward_dir)
+    assert_matches_sql(rows.drop("season_id", "line_no"), training_sql.ARCHIVE_TRAINING_ROWS, awkward_dir)
+    keys = rows.toPandas().sort_values(["path", "match_seq"])
+    assert len(keys.drop_duplicates(["path", "season_id"])) == keys.path.nunique() == keys.season_id.nunique() == 3
+    assert (keys.groupby("path").line_no.diff().dropna() > 0).all()

@@ -12,15 +12,16 @@ from matchlens.operators.feed import merge_feed
 from matchlens.operators.profiles import team_totals
 from matchlens.plans import feed_sql
 from matchlens.schema import PROFILE_COLUMNS
-from matchlens.sources import store
+from matchlens.sources import buckets, store
 from matchlens.sources.store import StoredTable
 from matchlens.sources.tables import load_table
 from matchlens.streaming.feed import CurrentResults
 from matchlens.streaming.inbox import Inbox
+from matchlens.streaming.monitors import ForecastMonitor, SeasonCompletion, WeeklyWinRates
 from matchlens.streaming.season_files import SeasonFileLoader
 from matchlens.streaming.teams import TeamClusters, TeamForm, TeamTotals
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.leagues import NEW_YEAR, as_csv, awkward_tables, numbered, round_robin, table
+from tests.leagues import NEW_YEAR, as_csv, awkward_tables, numbered, round_robin, spoil_other_buckets, table
 
 
 def deliver(spark, inbox, messages):
@@ -28,21 +29,44 @@ def deliver(spark, inbox, messages):
 
 
 def crash(job, inbox, table_name, after_writing):
-    """Run ``job`` until its next write to the named table, and fail just before or just after it."""
-    append = StoredTable.append
+    """Run ``job`` until a batch writes to the named table, and fail just before or just after that."""
+    write = StoredTable._write
 
-    def failing_append(stored, rows, version):
-        if not stored.path.endswith(table_name):
-            return append(stored, rows, version)
+    def failing_write(stored, rows, kind, version, *layout):
+        if not (version and stored.path.endswith(table_name)):
+            return write(stored, rows, kind, version, *layout)
         if after_writing:
-            append(stored, rows, version)
+            write(stored, rows, kind, version, *layout)
         raise OSError("simulated crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
-        patch.setattr(StoredTable, "append", failing_append)
+        patch.setattr(StoredTable, "_write", failing_write)
         job.run(inbox)
 
 
+def weekly_win_rates(spark, state_dir, _):
+    return WeeklyWinRates(spark, state_dir)
+
+
+def monitor_of_even_forecasts(spark, state_dir, _):
+    pairings = table(spark, "result_feed", awkward_tables()["result_feed"])
+    return ForecastMonitor(spark, state_dir, pairings.selectExpr("*", "0.5D AS probability"))
+
+
+EVEN_FORECAST_SCORES = f"""
+    SELECT season_id, count(*) AS matches, count(*) FILTER (result = 'H') AS home_wins,
+           0.5::DOUBLE AS mean_probability, 0.25::DOUBLE AS brier
+    FROM ({feed_sql.CURRENT_RESULTS}) WHERE home_team IS NOT NULL AND away_team IS NOT NULL GROUP BY season_id
+"""
+RESUMABLE = {
+    "totals": (TeamTotals, feed_sql.MERGED_TEAM_TOTALS),
+    "team_states": (TeamForm, feed_sql.MERGED_TEAM_FORM),
+    "weeks": (weekly_win_rates, feed_sql.WEEKLY_WIN_RATES),
+    "season_sizes": (SeasonCompletion, feed_sql.SEASON_COMPLETION),
+    "scores": (monitor_of_even_forecasts, EVEN_FORECAST_SCORES),
+}
+
+
 def test_late_repeated_and_withdrawn_messages(spark, tmp_path):
     inbox = Inbox(str(tmp_path / "inbox"))
 
@@ -72,13 +96,11 @@ def test_with_an_interval_a_stream_takes_files_that_land_while_it_runs(spark, tm
     assert seen == [(1, 1), (2, 2)]
 
 
-@pytest.mark.parametrize(
-    ("job_type", "table_name", "sql"),
-    [(TeamTotals, "totals", feed_sql.MERGED_TEAM_TOTALS), (TeamForm, "team_states", feed_sql.MERGED_TEAM_FORM)],
-    ids=["totals", "form"],
-)
-def test_crashes_neither_lose_nor_recount(spark, awkward_dir, tmp_path, monkeypatch, job_type, table_name, sql):
+@pytest.mark.parametrize("table_name", RESUMABLE)
+def test_crashes_neither_lose_nor_recount(spark, awkward_dir, tmp_path, monkeypatch, table_name):
     monkeypatch.setattr(store, "COMPACT_AFTER", 1)
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 1_000)
+    job_type, sql = RESUMABLE[table_name]
     messages, inbox = awkward_tables()["result_feed"], Inbox(str(tmp_path / "inbox"))
 
     def restarted():
@@ -91,6 +113,36 @@ def test_crashes_neither_lose_nor_recount(spark, awkward_dir, tmp_path, monkeypa
     assert_matches_sql(restarted().run(inbox), sql, awkward_dir)
 
 
+def test_a_batch_neither_reads_nor_rewrites_other_buckets(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 500)
+    messages, inbox, state = awkward_tables()["result_feed"], Inbox(str(tmp_path / "inbox")), tmp_path / "state"
+    job = TeamForm(spark, str(state), load_table(spark, awkward_dir, "matches"))
+    late = [message for message in messages if message["season_id"] == 6]
+    deliver(spark, inbox, [message for message in messages if message not in late])
+    job.run(inbox)
+    [touched] = job.messages.touched_by(table(spark, "result_feed", late))
+    held = spoil_other_buckets(state / "base", touched) | spoil_other_buckets(state / "messages", touched)
+    deliver(spark, inbox, late)
+    assert_matches_sql(job.run(inbox), feed_sql.MERGED_TEAM_FORM, awkward_dir)
+    assert len({file.parent.name for file in held}) > 3
+    assert spoil_other_buckets(state / "messages", touched).keys() <= held.keys()
+
+
+def test_clusters_do_not_depend_on_how_the_feed_is_delivered(spark, awkward_dir, tmp_path):
+    messages = awkward_tables()["result_feed"]
+    shuffled = random.Random(1).sample(messages, len(messages))
+    deliveries = [[messages], [messages[:50], messages[50:100], messages[100:]], [shuffled[::2], shuffled[1::2]]]
+    results = []
+    for number, batches in enumerate(deliveries):
+        inbox = Inbox(str(tmp_path / f"inbox {number}"), files_per_batch=1)
+        for batch in batches:
+            deliver(spark, inbox, batch)
+        job = TeamClusters(spark, str(tmp_path / f"state {number}"), load_table(spark, awkward_dir, "matches"))
+        results.append(job.run(inbox).toArrow())
+    assert_same_rows(results[0], results[1])
+    assert_same_rows(results[0], results[2])
+
+
 def test_centres_drift_and_a_team_on_a_winning_run_changes_cluster(spark, tmp_path):
     rng = random.Random(1)
     seasons = {"Long": 3, "Mid": 2, "Short": 1}
@@ -101,27 +153,47 @@ def test_centres_drift_and_a_team_on_a_winning_run_changes_cluster(spark, tmp_pa
     sent = [row | {"message_id": row["line_no"], "sent_at": NEW_YEAR, "withdrawn": False} for row in numbered(extra, 2)]
     inbox = Inbox(str(tmp_path / "inbox"))
     deliver(spark, inbox, sent)
-    crash(TeamClusters(spark, str(tmp_path / "state"), matches), inbox, "members", after_writing=False)
+    crash(TeamClusters(spark, str(tmp_path / "state"), matches), inbox, "totals", after_writing=False)
     found = TeamClusters(spark, str(tmp_path / "state"), matches).run(inbox).toPandas()
 
     assert list(found.team[found.changed]) == ["Short0"] and found.centre_drift.max() > 0
     assert list(found.team[found.initial_cluster.isna()]) == [None]
     totals = team_totals(merge_feed(matches, table(spark, "result_feed", sent)))
     profiles = found.merge(ProfileBounds.fit(team_totals(matches)).scale(totals).toPandas(), on="team")
-    means = profiles.groupby("cluster")[PROFILE_COLUMNS].transform("mean")
-    np.testing.assert_allclose(np.stack(profiles.centre), means)
+    means = profiles.groupby("initial_cluster")[PROFILE_COLUMNS].mean()
+    np.testing.assert_allclose(np.stack(profiles.centre), means.loc[profiles.cluster])
 
 
-def test_each_season_file_is_loaded_once_however_old_it_is(spark, tmp_path):
-    inbox = Inbox(str(tmp_path / "inbox"), files_per_batch=1)
-    (tmp_path / "inbox" / "old").mkdir(parents=True)
+def test_each_season_file_is_loaded_once_whatever_its_age_and_name(spark, tmp_path):
+    inbox, later = Inbox(str(tmp_path / "inbox"), files_per_batch=2), ["_old/2020.csv", "_2021.csv", ".2022.csv"]
+    (tmp_path / "inbox" / "_old").mkdir(parents=True)
     text = as_csv(round_robin(random.Random(1), "Ash")) + "," * 10
     (tmp_path / "inbox" / "2020.csv").write_text(text)
+    crash(SeasonFileLoader(spark, str(tmp_path / "state")), inbox, "loaded", after_writing=False)
+    for name in [*later, "2023.csv.tmp"]:
+        (tmp_path / "inbox" / name).write_text(text)
+        os.utime(tmp_path / "inbox" / name, (1, 1))
     crash(SeasonFileLoader(spark, str(tmp_path / "state")), inbox, "load_report", after_writing=False)
-    (tmp_path / "inbox" / "old" / "2020.csv").write_text(text)
-    os.utime(tmp_path / "inbox" / "old" / "2020.csv", (1, 1))
 
     loader = SeasonFileLoader(spark, str(tmp_path / "state"))
     report = loader.run(inbox).select("path", "match_rows", "rejected_lines", "complete")
-    assert_same_rows(report, [("2020.csv", 380, 1, True), ("old/2020.csv", 380, 1, True)])
-    assert (loader.matches.read().count(), loader.quarantine.read().count()) == (760, 2)
+    assert_same_rows(report, [(name, 380, 1, True) for name in ["2020.csv", *later]])
+    assert (loader.matches.read().count(), loader.quarantine.read().count()) == (4 * 380, 4)
+
+
+def test_with_an_interval_the_loader_finds_files_that_land_while_it_runs(spark, tmp_path, monkeypatch):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "1.csv").write_text("FTR\nH\n")
+    loader = SeasonFileLoader(spark, str(tmp_path / "state"))
+    load = loader._load
+
+    def load_and_deliver(root, files, version):
+        load(root, files, version)
+        if version == 2:
+            raise OSError("seen enough")
+        (tmp_path / "inbox" / "2.csv").write_text("FTR\nA\n")
+
+    monkeypatch.setattr(loader, "_load", load_and_deliver)
+    with pytest.raises(StreamingQueryException, match="seen enough"):
+        loader.run(Inbox(str(tmp_path / "inbox"), interval="1 second"))
+    assert_same_rows(loader.report.read().select("path", "home_wins"), [("1.csv", 1), ("2.csv", 0)])
