@@ -34,11 +34,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _downward(known.select(moved.alias("moved"), "smallest"))
 
 
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other link."""
+def _unsettled(edges: DataFrame) -> tuple[int, int]:
+    """How many nodes have several smaller neighbours, and how many have both a smaller and a larger one."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return degrees.filter((F.col("is_high") == 1) & (F.col("links") > 1)).count() == 0
+    degrees = ends.groupBy("node").agg(F.sum("is_high").alias("smaller"), F.sum(1 - F.col("is_high")).alias("larger"))
+    return degrees.agg(F.count_if(F.col("smaller") > 1), F.count_if(F.least("smaller", "larger") > 0)).first()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -46,8 +46,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of node ids. Direction, repeats, loops and links with a null end do not matter.
     """
-    edges, steps = _downward(links), [_large_star, _small_star]
-    while not _is_settled(edges):
-        edges = steps[0](edges)
-        steps.reverse()
-    return edges.toDF("node", "component")
+    edges = _downward(links)
+    while True:
+        forks, chains = _unsettled(edges)
+        if not forks and not chains:
+            return edges.toDF("node", "component")
+        if chains:
+            edges = _large_star(edges)
+        if forks:
+            edges = _small_star(edges)

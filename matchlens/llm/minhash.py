@@ -68,7 +68,7 @@ class Similarity:
         band_misses = 1 - (self.percent / 100) ** self.band_rows
         return ceil(log(self.miss_chance) / log(band_misses)) if band_misses else 1
 
-    def allows(self, sizes: np.ndarray, differing: np.ndarray) -> np.ndarray:
+    def allows(self, sizes: np.ndarray | Column, differing: np.ndarray | Column) -> np.ndarray | Column:
         """Whether two sets with ``sizes`` shingles together, ``differing`` of them in one set only, are near copies."""
         return (100 - self.percent) * sizes >= (100 + self.percent) * differing
 

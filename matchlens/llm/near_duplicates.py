@@ -9,13 +9,15 @@ Only connectivity matters, so the pairs of a bucket are never listed:
    against the others in tiles of bounded size, by a bound that never rejects a true link. At first only enough pairs
    to connect the tile are verified; if any of them fails, all pairs that are still open are.
 
-A passage that very many documents share makes a crowded open bucket. Before tiles are cut, it is cleared of the
-documents that have too many shingles of their own to be a near copy of anything in a crowd.
+A passage that very many documents share, or a large group of copies that are just too different, makes a crowded open
+bucket. There the shingles that only one document has are counted first. A document with very many leaves the crowd.
+One with more than half of what a link allows is *distant*: no two such documents are linked, so they need not be
+screened against each other, just like the members of one component.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,10 @@ from matchlens.llm.minhash import Similarity
 from matchlens.operators.joins import broadcast_if_small
 from matchlens.sources.scratch import materialize
 
-# These two change the work, never the result.
+# These change the work, never the result.
 TILE_ROWS = 512
 PIVOT_BANDS = 2
+PAIRS_PER_BATCH = 65_536
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
@@ -61,19 +64,24 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with the bucket's ``main`` one and its sizes."""
-    parts = members.groupBy("bucket", "component").count()
-    sizes = parts.groupBy("bucket").agg(
-        F.max_by("component", "count").alias("main"),
+    """The members of buckets that span several parties, with the bucket's sizes and whether they are in its main one.
+
+    The ``distant`` members are one party, and the others form one for each ``component``.
+    """
+    members = members.select("bucket", "node", "distant", "component")
+    party = F.when(~F.col("distant"), F.col("component"))
+    parties = members.groupBy("bucket", party.alias("party")).count()
+    sizes = parties.groupBy("bucket").agg(
+        F.max_by("party", "count").alias("main"),
         F.sum("count").alias("members"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
     still_open = broadcast_if_small(materialize(sizes.filter(F.col("outsiders") > 0)))
-    return materialize(members.select("bucket", "node", "component").join(still_open, "bucket"))
+    return materialize(members.join(still_open, "bucket").withColumn("in_main", party.eqNullSafe(F.col("main"))))
 
 
 def _thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The open buckets without those members of crowded ones that share too little with all crowds together."""
+    """The open buckets after judging the members of crowded ones by the shingles that no other such member has."""
     crowded = F.col("outsiders") > TILE_ROWS
     crowd = members.filter(crowded).select("node")
     if crowd.count() == 0:
@@ -81,11 +89,13 @@ def _thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     inside = texts.join(broadcast_if_small(crowd), "node", "left_semi")
     shingles = inside.select("node", F.explode_outer(similarity.shingles("text")).alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-    private = holders.filter(F.col("holders") == 1).groupBy("node").count()
-    sizes = inside.groupBy("node").agg(F.sum("size").alias("total"), F.min("size").alias("least"))
-    too_private = 100 * (F.col("total") - F.col("count")) < similarity.percent * F.col("least")
-    loners = materialize(private.join(sizes, "node").filter(too_private).select("node"))
-    thinned = members.filter(crowded).join(broadcast_if_small(loners), "node", "left_anti")
+    private = holders.filter(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("private"))
+    sizes = inside.groupBy("node").agg(F.count("*").alias("texts"), F.min("size").alias("size")).filter("texts = 1")
+    size, own = F.col("size"), F.col("private")
+    alone, distant = 100 * (size - own) < similarity.percent * size, ~similarity.allows(size, own)
+    verdicts = materialize(private.join(sizes, "node").filter(distant).select("node", alone.alias("alone")))
+    judged = members.filter(crowded).join(broadcast_if_small(verdicts), "node", "left")
+    thinned = judged.filter(~F.col("alone").eqNullSafe(True)).withColumn("distant", F.col("alone").isNotNull())
     return members.filter(~crowded).unionByName(_open_buckets(thinned))
 
 
@@ -112,13 +122,18 @@ def _screen_tile(
                     groups[groups == groups[other]] = groups[probe]
 
 
-def _screen(similarity: Similarity, spanning: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
     for batch in batches:
-        tiles, pairs = batch["tile"], set()
+        tiles = batch["tile"]
         fields = {field.name: np.asarray(tiles.values.field(field.name)) for field in tiles.type.value_type}
         for first, last in pairwise(tiles.offsets.to_pylist()):
-            pairs.update(_screen_tile(similarity, spanning, {name: fields[name][first:last] for name in fields}))
-        yield pa.record_batch(list(np.array(list(pairs), np.int64).reshape(-1, 2).T), ["node", "other"])
+            yield {name: values[first:last] for name, values in fields.items()}
+
+
+def _screen(similarity: Similarity, spanning: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = (pair for tile in _tiles(batches) for pair in _screen_tile(similarity, spanning, tile))
+    while some := list(islice(pairs, PAIRS_PER_BATCH)):
+        yield pa.record_batch(list(np.array(some, np.int64).T), ["node", "other"])
 
 
 def _plausible_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
@@ -136,7 +151,7 @@ def _plausible_pairs(members: DataFrame, texts: DataFrame, similarity: Similarit
     def entry(probe: bool) -> Column:
         return F.struct("node", "component", "in_main", F.lit(probe).alias("probe"), "size", "parity").alias("entry")
 
-    known = members.join(texts.drop("text"), "node").withColumn("in_main", F.col("component") == F.col("main"))
+    known = members.join(texts.drop("text"), "node")
     outsiders = known.filter(~F.col("in_main"))
     probes = outsiders.select("bucket", own("outsiders").alias("row"), every("members").alias("column"), entry(True))
     targets = known.select("bucket", every("outsiders").alias("row"), own("members").alias("column"), entry(False))
@@ -155,8 +170,9 @@ def _link_originals(originals: DataFrame, docs: DataFrame, similarity: Similarit
 
     verdicts = _verify(materialize(_pivot_pairs(members)), texts, similarity)
     components = connected_components(verdicts.filter("linked").drop("linked"))
+    members = members.withColumn("distant", F.lit(False))
     for spanning in (True, False):
-        members = _open_buckets(_with_component(members.select("bucket", "node"), components))
+        members = _open_buckets(_with_component(members.select("bucket", "node", "distant"), components))
         if spanning:
             members = _thin_crowds(members, texts, similarity)
         pairs = materialize(_plausible_pairs(members, texts, similarity, spanning))

@@ -65,6 +65,21 @@ def test_groups_are_the_components_of_all_links(spark, monkeypatch, request, lay
     assert_same_rows(near_duplicates(documents(spark, rows), Similarity(85)), brute_force(rows, 85))
 
 
+def test_a_large_group_that_only_its_last_member_holds_together_takes_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(module, "TILE_ROWS", 16)
+    copies = [(number, f"{passage('original', 104)} {passage(number, 12)}") for number in range(2_000)]
+    screened, plausible_pairs = [], module._plausible_pairs
+
+    def counting(members, *arguments):
+        screened.append(members.where("NOT in_main").groupBy().sum("members").first()[0] or 0)
+        return plausible_pairs(members, *arguments)
+
+    monkeypatch.setattr(module, "_plausible_pairs", counting)
+    groups = near_duplicates(documents(spark, [*copies, (2_000, passage("original", 104))]), Similarity(85))
+    assert {row.component_id for row in groups.collect()} == {0}
+    assert sum(screened) < 3 * Similarity(85).bands * len(copies)
+
+
 def test_signatures_estimate_the_similarity():
     similarity = Similarity(percent=50)
     texts = [passage(1, 1004), passage(1, 604), passage(2, 1000)]
