@@ -1,6 +1,7 @@
 """Ready-made corpus queries. Each applies one operator, with its production settings, to a folder of tables."""
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,11 @@ TRIAL_KEY = "matchlens trial key"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key that the session's settings give for pseudonyms, or else the public trial key."""
-    return spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    """The key that the session's settings give for pseudonyms, or else, with a warning, the public trial key."""
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    warnings.warn(f"{KEY_SETTING} is not set, so pseudonyms are made with the public trial key", stacklevel=2)
+    return TRIAL_KEY
 
 
 def tokenizer_file(folder: str | None = None) -> str:
