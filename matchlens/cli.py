@@ -3,14 +3,15 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.jobs import tables
-from matchlens.jobs.archive import baseline_report, load_archive
+from matchlens.jobs.archive import archive_training_table, baseline_report, load_archive
 from matchlens.jobs.clustering import cluster_teams, report_centres
 from matchlens.jobs.console import show
-from matchlens.jobs.prediction import home_win_study
+from matchlens.jobs.prediction import StudySettings, home_win_study
 from matchlens.models.clustering import CLUSTERS, SCALERS
 from matchlens.plans import archive, feed, history, prediction, seasons, teams, training
 from matchlens.schema import STANDARD_LEAGUE, LeagueFormat
@@ -25,6 +26,7 @@ from matchlens.streaming.teams import TeamClusters, TeamForm, TeamTotals
 
 FOLDER_JOBS = {
     "load-archive": load_archive,
+    "archive-training": archive_training_table,
     "baseline-report": baseline_report,
     "cluster-teams": cluster_teams,
     "cluster-centres": report_centres,
@@ -75,6 +77,10 @@ def _run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str |
         show(name, rows)
 
 
+def _run_study(spark: SparkSession, input_dir: str, output_dir: str, league: LeagueFormat, **settings: object) -> None:
+    home_win_study(spark, input_dir, output_dir, league, StudySettings(**settings))
+
+
 def _read_table(spark: SparkSession, path: str) -> DataFrame:
     stored = StoredTable(spark, path.rstrip("/"))
     return stored.read() if stored.exists() else spark.read.parquet(path)
@@ -121,6 +127,11 @@ def _add_folder_jobs(new_command: NewCommand) -> None:
             command.add_argument("-k", type=int, default=CLUSTERS, help="number of clusters")
         if "league" in accepted:
             command.add_argument("--teams", dest="league", type=_league, default=STANDARD_LEAGUE, help="league size")
+        if job is home_win_study:
+            command.set_defaults(command=_run_study)
+            for setting in fields(StudySettings):
+                flag = f"--{setting.name.replace('_', '-')}"
+                command.add_argument(flag, type=setting.type, default=setting.default, **setting.metadata)
 
 
 def _add_table_jobs(new_command: NewCommand) -> None:

@@ -1,13 +1,14 @@
 """The encoded, split rows that all home-win classifiers share."""
 
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
 
 from matchlens.operators.encoding import Encoder, label
 from matchlens.operators.features import training_table
-from matchlens.operators.split import with_split
+from matchlens.operators.split import SPLIT_SEED, TEST_SHARE, with_split
 from matchlens.schema import MATCH_KEY, STANDARD_LEAGUE, LeagueFormat
 
 
@@ -35,9 +36,9 @@ class Dataset:
         return cls.from_training(training_table(matches, league))
 
     @classmethod
-    def from_training(cls, training: DataFrame) -> Self:
+    def from_training(cls, training: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SPLIT_SEED) -> Self:
         """Encode and split a training table. The scaling is fitted to all rows, train and test alike."""
-        split = with_split(training.select("*", label()))
+        split = with_split(training.select("*", label()), test_share, seed)
         encoder = Encoder.fit(split)
         return cls(encoder, split.select(*MATCH_KEY, "split", "label", *encoder.features()))
 

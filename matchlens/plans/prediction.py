@@ -7,7 +7,7 @@ from matchlens.models import experiments
 from matchlens.models.dataset import Classifier, Dataset
 from matchlens.models.forecaster import Forecaster
 from matchlens.models.logistic import LogisticModel
-from matchlens.models.neighbours import NearestNeighbours, RadiusNeighbours, SampledRadiusNeighbours
+from matchlens.models.neighbours import NearestNeighbours, RadiusNeighbours, SampledRadiusNeighbours, Sampling
 from matchlens.models.svm import KernelSvm
 from matchlens.models.trees import BoostedTrees
 from matchlens.plans.history import upcoming_match_features
@@ -15,18 +15,23 @@ from matchlens.plans.inputs import unpacked_folder
 from matchlens.schema import MATCH_KEY
 from matchlens.session import concurrently
 from matchlens.sources.scratch import scratch_folder
-from matchlens.sources.tables import load_table, small_table
+from matchlens.sources.tables import load_odds, load_table
 
 # The share of test matches whose similar matches must be proven to be the nearest.
 SIMILAR_MATCH_RECALL = 0.92
+# A dozen trees with a long step score as well on these features as the default hundred, in an eighth of the passes.
+FEW_TREES = {"trees": 12, "learning_rate": 0.25}
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> Dataset:
     return Dataset.from_matches(load_table(spark, data_dir, "matches"))
 
 
-def _predictions(spark: SparkSession, data_dir: str, classifier: type[Classifier], *evidence: str) -> DataFrame:
-    scored = prediction.evaluate_classifier(_dataset(spark, data_dir), classifier, scratch_folder(spark, "scores"))
+def _predictions(
+    spark: SparkSession, data_dir: str, classifier: type[Classifier], *evidence: str, **settings: float
+) -> DataFrame:
+    folder = scratch_folder(spark, "scores")
+    scored = prediction.evaluate_classifier(_dataset(spark, data_dir), classifier, folder, **settings)
     return scored.select(*MATCH_KEY, "split", "label", *evidence, "prediction")
 
 
@@ -46,8 +51,8 @@ def knn_home_win(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_trees_home_win(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match's probability of a home win under gradient-boosted trees."""
-    return _predictions(spark, data_dir, BoostedTrees, "probability")
+    """Every match's probability of a home win under twelve gradient-boosted trees."""
+    return _predictions(spark, data_dir, BoostedTrees, "probability", **FEW_TREES)
 
 
 def rbf_svm_home_win(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +66,13 @@ def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_trees_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 22 features ranked by their share of the boosted trees' gain."""
-    importances = BoostedTrees.fit(_dataset(spark, data_dir).train).importances()
-    ranked = [(name, place, share) for place, (name, share) in enumerate(importances.items(), start=1)]
-    return small_table(spark, ranked, "feature string, place int, importance double")
+    """The 22 features ranked by their share of the gain of a hundred boosted trees; ties share a place."""
+    return BoostedTrees.fit(_dataset(spark, data_dir).train).ranking(spark)
+
+
+def forecast_odds_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic model's probabilities judged against the bookmakers' odds on the same held-out matches."""
+    return experiments.odds_benchmark(_dataset(spark, data_dir), load_odds(spark, data_dir))
 
 
 def logistic_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +95,10 @@ def logistic_per_league(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.league_models(_dataset(spark, data_dir), load_table(spark, data_dir, "seasons"))
 
 
-def approx_radius_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every test match's share of home wins among its radius neighbours, estimated in near-linear time."""
+def approx_radius_vote(spark: SparkSession, data_dir: str, sampling: Sampling = Sampling()) -> DataFrame:
+    """Every test match's share of home wins among its radius neighbours, estimated from samples of them."""
     dataset = _dataset(spark, data_dir)
-    voted = SampledRadiusNeighbours.fit(dataset.train).transform(dataset.test)
+    voted = SampledRadiusNeighbours.fit(dataset.train, sampling=sampling).transform(dataset.test)
     return voted.select(*MATCH_KEY, "label", "home_share", "prediction")
 
 
@@ -113,9 +121,11 @@ def score_upcoming_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def home_win_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """From season files to F1 and accuracy of logistic regression, radius neighbours and boosted trees."""
-    return prediction.home_win_study(spark, unpacked_folder(spark, data_dir), scratch_folder(spark, "study"))
+    folders = unpacked_folder(spark, data_dir), scratch_folder(spark, "study")
+    return prediction.home_win_study(spark, *folders, settings=prediction.StudySettings(**FEW_TREES))
 
 
-def model_cost_comparison(spark: SparkSession, data_dir: str, runs: int = 20, runs_at_once: int = 5) -> DataFrame:
+def model_cost_comparison(spark: SparkSession, data_dir: str, runs: int = 20) -> DataFrame:
     """The three classifiers fitted and scored 20 times on one split, with their times beside their scores."""
-    return prediction.compare_classifiers(_dataset(spark, data_dir), runs=runs, runs_at_once=runs_at_once)
+    learners = prediction.StudySettings(**FEW_TREES).learners()
+    return prediction.compare_classifiers(_dataset(spark, data_dir), learners, runs)

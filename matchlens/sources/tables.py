@@ -25,6 +25,12 @@ def load_table(spark: SparkSession, data_dir: str, name: str, all_columns: bool
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key of each match with the decimal odds offered before it; null where the table has none."""
+    schema = "season_id bigint, line_no bigint, odds_home double, odds_draw double, odds_away double"
+    return spark.read.schema(schema).parquet(f"{data_dir}/matches.parquet")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows as one partition. Sent as Arrow, they are part of the plan and need no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -13,7 +13,7 @@ from matchlens.models.tiers import TierClusters, tier_silhouettes
 from matchlens.operators.profiles import team_totals, team_totals_stage
 from matchlens.plans import teams
 from matchlens.plans.inputs import packed_archive, unpacked_folder
-from matchlens.plans.teams_sql import SCALED_TEAM_PROFILES
+from matchlens.plans.teams_sql import SCALED_TEAM_PROFILES, TEAM_FIXTURES
 from matchlens.schema import PROFILE_COLUMNS
 from matchlens.sources.store import read_published, read_published_model
 from matchlens.sources.tables import load_table
@@ -34,9 +34,24 @@ def assert_cluster_laws(rows):
     np.testing.assert_allclose(rows.silhouette.astype(float), np.nan if expected is None else expected, atol=1e-9)
 
 
-@pytest.mark.parametrize("query", [teams.cluster_teams_unit_variance, teams.cluster_team_seasons])
-def test_queries_keep_the_cluster_laws(spark, awkward_dir, query):
-    assert_cluster_laws(query(spark, awkward_dir).toPandas())
+def test_unit_variance_clusters_are_of_totals_divided_by_their_deviation(spark, awkward_dir):
+    clusters = teams.cluster_teams_unit_variance(spark, awkward_dir)
+    assert_cluster_laws(clusters.toPandas())
+    scaled = f"SELECT * EXCLUDE (scaling) FROM ({SCALED_TEAM_PROFILES}) WHERE scaling = 'unit_variance'"
+    assert_same_rows(clusters.select("team", *PROFILE_COLUMNS), run_sql(scaled, awkward_dir))
+
+
+def test_season_clusters_are_of_the_shares_of_complete_seasons_only(spark, awkward_dir):
+    clusters = teams.cluster_team_seasons(spark, awkward_dir)
+    assert_cluster_laws(clusters.toPandas())
+    totals = ["count(match_date)", *(f"sum({name})" for name in PROFILE_COLUMNS[1:])]
+    norm = " + ".join(f"abs({total})" for total in totals)
+    shares = f"""
+        SELECT season_id, team, {", ".join(f"{total} / ({norm})" for total in totals)} FROM ({TEAM_FIXTURES})
+        WHERE season_id IN (SELECT season_id FROM matches GROUP BY season_id HAVING count(*) = 380)
+        GROUP BY season_id, team
+    """
+    assert_same_rows(clusters.select("season_id", "team", *PROFILE_COLUMNS), run_sql(shares, awkward_dir))
 
 
 def test_the_published_model_takes_match_rows_to_the_same_clusters(spark, awkward_dir, tmp_path, capsys):
@@ -49,7 +64,7 @@ def test_the_published_model_takes_match_rows_to_the_same_clusters(spark, awkwar
     assert read_published(spark, str(tmp_path), "set_aside").where("reason = 'missing_number'").count() > 0
 
 
-def test_centres_report_describes_the_clusters_of_the_style_job(spark, awkward_dir, tmp_path):
+def test_centres_report_describes_the_clusters_of_the_style_job(spark, awkward_dir, tmp_path, capsys):
     clusters = teams.cluster_teams_l1(spark, awkward_dir).toPandas()
     assert_cluster_laws(clusters)
     np.testing.assert_allclose(clusters[PROFILE_COLUMNS].sum(axis=1), 1)
@@ -59,6 +74,7 @@ def test_centres_report_describes_the_clusters_of_the_style_job(spark, awkward_d
         for index, name in enumerate(PROFILE_COLUMNS)
     ]
     assert_same_rows(report_centres(spark, unpacked_folder(spark, awkward_dir), str(tmp_path)), expected)
+    assert "on_target_against" in capsys.readouterr().out.partition("Cluster centres")[2]
 
 
 def test_the_sql_stage_gives_the_team_totals(spark, awkward_dir):

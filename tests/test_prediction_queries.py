@@ -1,12 +1,18 @@
 """The prediction queries end to end, against NumPy models fitted to the design matrix that DuckDB builds."""
 
+import time
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from matchlens.jobs.prediction import evaluate_classifier, home_win_study
+from matchlens.jobs.prediction import StudySettings, compare_classifiers, evaluate_classifier, home_win_study
+from matchlens.models import experiments
 from matchlens.models.dataset import Dataset
 from matchlens.models.experiments import C_VALUES, FEATURE_SETS
 from matchlens.models.logistic import LogisticModel
+from matchlens.models.trees import BoostedTrees
 from matchlens.plans import feed, prediction
 from matchlens.plans.archive_sql import SEASON_ARCHIVE_LOAD
 from matchlens.plans.feed_sql import CURRENT_RESULTS
@@ -16,7 +22,7 @@ from matchlens.plans.seasons_sql import USABLE_SEASON_IDS
 from matchlens.plans.training_sql import DESIGN_MATRIX, STRATIFIED_SPLIT, TRAINING_TABLE
 from matchlens.schema import FEATURE_COLUMNS, INDICATORS, MATCH_KEY, RATE_COLUMNS
 from matchlens.sources.store import read_published
-from matchlens.sources.tables import load_table
+from matchlens.sources.tables import load_table, small_table
 from tests.brute_force import (
     f1_and_accuracy,
     logistic_weights,
@@ -65,8 +71,8 @@ def in_key_order(rows):
     return rows.toPandas().sort_values(MATCH_KEY, ignore_index=True)
 
 
-def radius_shares(train, rows):
-    within = squared_distances(matrix(rows), matrix(train)) <= 2.3**2
+def radius_shares(train, rows, radius=2.3):
+    within = squared_distances(matrix(rows), matrix(train)) <= radius**2
     return np.where(within.any(axis=1), within @ train.label.to_numpy() / np.maximum(within.sum(axis=1), 1), np.nan)
 
 
@@ -120,7 +126,8 @@ def test_league_models(spark, sample_dir):
         assert row[1:] == pytest.approx((len(own), len(test), *losses))
 
 
-def test_yearly_backtest(spark, sample_dir):
+def test_yearly_backtest(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(experiments, "YEARS_AT_ONCE", 6)
     rates = ", ".join(f"{name} / mw AS {name}" for name in RATE_COLUMNS)
     sql = f"""
         SELECT * REPLACE ({rates}), coalesce(result = 'H', false)::INT AS label
@@ -145,6 +152,33 @@ def test_radius_queries(spark, awkward_dir, design, train):
     np.testing.assert_allclose(estimated.home_share, shares[design.split == "test"])
 
 
+def test_the_sampled_vote_is_within_five_points_for_nearly_all_rows_of_the_sample_tables(spark, large_sample_dir):
+    design = run_sql(SPLIT_DESIGN, large_sample_dir).to_pandas()
+    shares = radius_shares(design[design.split == "train"], design[design.split == "test"][::40])
+    estimated = in_key_order(prediction.approx_radius_vote(spark, large_sample_dir)).home_share.to_numpy()[::40]
+    np.testing.assert_array_equal(np.isnan(estimated), np.isnan(shares))
+    errors = np.abs(estimated - shares)[~np.isnan(shares)]
+    assert (errors > 1e-9).sum() > 100 and (errors[errors > 1e-9] <= 0.05).mean() >= 0.95
+
+
+def test_odds_benchmark_scores_the_rows_with_sound_odds_and_halves_ties(spark, awkward_dir, design, train, held_out):
+    prices = np.random.default_rng(1).choice([1.5, 2.0, 3.5, 6.0] * 6 + [1.0, -2.0, np.inf, np.nan], (len(design), 3))
+    offered = [(*key, *odds) for key, odds in zip(design[MATCH_KEY].to_numpy().tolist(), prices.tolist(), strict=True)]
+    schema = "season_id bigint, line_no bigint, odds_home double, odds_draw double, odds_away double"
+    dataset = Dataset.from_matches(load_table(spark, awkward_dir, "matches"))
+    found = experiments.odds_benchmark(dataset, small_table(spark, offered, schema)).collect()
+
+    scored = held_out[(np.isfinite(prices) & (prices > 1)).all(axis=1)[held_out.index]]
+    inverse, labels = 1 / prices[scored.index], scored.label.to_numpy()
+    chances = {"logistic": fit_and_score(train, scored), "bookmaker": inverse[:, 0] / inverse.sum(axis=1)}
+    assert {row.forecaster for row in found} == set(chances) and len(scored) < len(held_out)
+    for forecaster, *scores in found:
+        chance = chances[forecaster]
+        auc = (np.sign(chance[labels == 1, None] - chance[labels == 0]).mean() + 1) / 2
+        expected = len(scored), labels.sum(), mean_log_loss(chance, labels), ((chance - labels) ** 2).mean(), auc
+        assert scores == pytest.approx(expected)
+
+
 def test_nearest_neighbour_queries(spark, awkward_dir, design, train):
     distances = squared_distances(matrix(design), matrix(train))
     nearest = distances.round(9).argsort(axis=1, kind="stable")[:, :3]
@@ -170,6 +204,15 @@ def test_trees_beat_the_base_rate_and_keep_up_with_logistic_regression(spark, sa
     assert (scored.prediction == labels)[~is_train].mean() >= logistic_right[~is_train].mean() - 0.02
 
 
+def test_importances_add_up_and_equal_ones_share_a_place(spark, tiny_dir):
+    ranked = prediction.boosted_trees_feature_importance(spark, tiny_dir).toPandas()
+    assert set(ranked.feature) == set(FEATURE_COLUMNS) and ranked.importance.sum() == pytest.approx(1)
+    assert ranked.feature[0] in RATE_COLUMNS and (ranked.importance > 0).sum() > 12
+    stump = BoostedTrees.fit(Dataset.from_matches(load_table(spark, tiny_dir, "matches")).train, trees=1, depth=1)
+    assert list(ranked.place) == list(ranked.importance.rank(method="min", ascending=False))
+    assert list(stump.ranking(spark).toPandas().place) == [1] + [2] * 21
+
+
 def test_forecasts_and_their_monitor(spark, awkward_dir, train):
     upcoming = run_sql(f"FROM ({UPCOMING_MATCH_FEATURES}) JOIN upcoming_matches USING (fixture_id)", awkward_dir)
     upcoming = upcoming.to_pandas().sort_values("fixture_id")
@@ -195,15 +238,17 @@ def test_study_goes_from_files_to_scores_and_publishes_each_stage(spark, awkward
     from_files = f"SELECT path AS season_id, match_seq AS line_no, * FROM ({SEASON_ARCHIVE_LOAD})"
     design = run_sql(f"WITH matches AS MATERIALIZED ({from_files}) {SPLIT_DESIGN}", awkward_dir).to_pandas()
     train = design[design.split == "train"]
-    exact = {"logistic": fit_and_score(train, design) > 0.5, "radius_neighbours": radius_shares(train, design) > 0.5}
-    scores = home_win_study(spark, unpacked_folder(spark, awkward_dir), str(tmp_path))
+    shares = {"logistic": fit_and_score(train, design, c=0.01), "radius_neighbours": radius_shares(train, design, 2.6)}
+    exact = {model: share > 0.5 for model, share in shares.items()}
+    settings = StudySettings(c=0.01, radius=2.6, trees=2)
+    scores = home_win_study(spark, unpacked_folder(spark, awkward_dir), str(tmp_path), settings=settings)
     expected = [
         (model, split, len(part), part.label.sum().item(), *f1_and_accuracy(predictions[part.index], part.label))
         for model, predictions in exact.items()
         for split, part in design.groupby("split")
     ]
     assert_same_rows(scores.where("model != 'boosted_trees'"), expected)
-    sizes = {"scores": 6, "timings": 3, "baselines": 3, "home_goals": 60, "training": 1050, "summary": 1}
+    sizes = {"scores": 6, "timings": 6, "baselines": 3, "home_goals": 60, "training": 1050, "summary": 1}
     sizes |= {"correlations": 529, "top_correlations": 100, "unusable_seasons": 4}
     assert {name: read_published(spark, str(tmp_path), name).count() for name in sizes} == sizes
 
@@ -212,3 +257,27 @@ def test_repeated_runs_give_the_same_scores_with_their_own_times(spark, tiny_dir
     runs = prediction.model_cost_comparison(spark, tiny_dir, runs=2).toPandas()
     assert len(runs) == 12 and (runs[["fit_seconds", "predict_seconds"]] > 0).all(axis=None)
     assert (runs.groupby(["model", "split"])[["f1", "accuracy"]].nunique() == 1).all(axis=None)
+
+
+def test_runs_never_overlap_and_each_split_has_its_own_time(spark):
+    busy = []
+
+    def work(seconds):
+        busy.append(seconds)
+        time.sleep(seconds)
+        assert busy == [seconds], "another run is under way"
+        busy.clear()
+
+    def predict(rows):
+        work(1.5 if rows.first().split == "train" else 0)
+        return rows.withColumn("prediction", F.lit(1))
+
+    def fit(_):
+        work(0.3)
+        return SimpleNamespace(transform=predict)
+
+    dataset = Dataset(None, small_table(spark, [("train", 1), ("test", 0)], "split string, label int"))
+    started = time.perf_counter()
+    runs = compare_classifiers(dataset, {"slow": fit}, runs=2).toPandas().set_index("split")
+    assert runs.fit_seconds["train"].sum() + runs.predict_seconds.sum() <= time.perf_counter() - started
+    assert (runs.fit_seconds >= 0.3).all() and (runs.predict_seconds["train"] >= 1.5).all()
