@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``.
 
 Everything written here outlives the executor that computed it, so a lost machine costs a re-read and
-never a changed result.
+never a changed result. Only a local master may leave the setting out; it gets a folder that goes when it ends.
 """
 
 import tempfile
@@ -17,7 +17,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="matchlens-"))
+        context.setCheckpointDir(configured or make_temporary_folder(spark, tempfile.gettempdir()))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 

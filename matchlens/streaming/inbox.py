@@ -1,7 +1,6 @@
 """A folder that files land in, read as a stream of micro-batches."""
 
 import math
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from matchlens.sources.hadoop import glob, stamp_in_order
 from matchlens.sources.season_files import unpack_files
 
 REPLAY_BATCHES = 3
@@ -71,12 +69,8 @@ def _seconds(spark: SparkSession, interval: str) -> float:
 
 def replay_feed(feed: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Inbox:
     """Deliver a stored feed to a new ``folder`` so that a stream takes it in ``batches`` batches, out of order."""
-    spark = feed.sparkSession
     files_per_batch = max(feed.rdd.getNumPartitions(), 1)
     feed.repartition(batches * files_per_batch).write.parquet(folder)
-    # A stream takes files by age, and these were written at once; stamping them makes the replay repeatable.
-    files = sorted(glob(spark, folder, "*.parquet"))
-    stamp_in_order(spark, files, start_millis=1000 * (int(time.time()) - len(files)))
     return Inbox(folder, files_per_batch)
 
 
