@@ -81,7 +81,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undo ``pseudonymise``. Every value comes back, though a date may gain or lose a leading zero."""
+    """Undo ``pseudonymise``. A value that stands apart from other digits comes back, a date but for leading zeros."""
     return docs.withColumn("text", F.coalesce(_rewritten(key, backward=True)["text"], "text"))
 
 

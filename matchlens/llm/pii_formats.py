@@ -164,7 +164,7 @@ _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["'
 
 # Where several formats fit at one position, the first valid one counts.
 FORMATS = (
-    Format("email", r"\w[\w.%+À-ɏ-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Format("email", r"[\wÀ-ɏ][\w.%+À-ɏ-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Format("credential", r"AKIA(?P<secret>[A-Z0-9]{16})", _credential),
     Format("credential", _SECRET_NAME + r"(?P<secret>(?=[\w+/-]{0,255}\d)[\w+/-]{8,256})", _credential),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),

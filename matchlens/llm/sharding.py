@@ -11,7 +11,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlens.operators.joins import broadcast_if_small
+from matchlens.operators.joins import fits_broadcast
 from matchlens.sources.hadoop import escape_glob
 from matchlens.sources.scratch import materialize
 
@@ -106,7 +106,9 @@ def shuffle_into_shards(
 
     entries = F.array_sort(F.collect_list(F.struct("ticket", "record")), by_ticket)
     loaded = scattered.repartitionById(buckets, "bucket").groupBy("bucket").agg(entries["record"].alias("record"))
-    placed = loaded.join(broadcast_if_small(materialize(_bucket_starts(sizes))), "bucket")
+    starts = materialize(_bucket_starts(sizes))
+    starts = F.broadcast(starts) if fits_broadcast(starts) else starts.repartitionById(buckets, "bucket")
+    placed = loaded.join(starts, "bucket")
     shuffled = with_fisher_yates(placed.withColumn("draws", F.transform("record", draw)))
     ordered = shuffled.select("start", F.inline(F.arrays_zip("places", "record")))
 

@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +15,8 @@ from tests.compare import assert_same_rows
 SYLLABLES = "ba ke di lo mu na pe ri so tu va we xi yo zu bra kle dri flo gru".split()
 # Names that the operators give to columns of their own.
 CLASHING_NAMES = (
-    "bucket categories component count found id_key kept label new node places record row score shard sketch slot start "
-    "tags template ticket tokens toxic values window"
+    "bucket categories component count found id_key kept label new node places record row score shard sketch "
+    "slot start tags template ticket tokens toxic values window"
 ).split()
 
 

@@ -1,6 +1,7 @@
 """The external shuffle is a true Fisher-Yates shuffle, keeps every row and cuts equal shards."""
 
 import random
+import re
 import zlib
 from itertools import product
 
@@ -49,6 +50,12 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark, monkeypatch, r
     assert sorted(first) == list(range(1003)) and sum(first[:500]) / 500 == pytest.approx(501, abs=40)
 
 
+def test_records_are_shuffled_once_and_never_reach_python(spark, tiny_dir, no_broadcast, capsys):
+    shuffle_into_shards(load_corpus_table(spark, tiny_dir, "documents"), 4, bucket_bytes=100_000).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Exchange\nInput .*record#", plan)) == 1 and not re.search("Python|Arrow", plan)
+
+
 def test_a_much_repeated_row_does_not_overfill_a_bucket(spark):
     docs = documents(spark, [(7, "again")] * 1000 + [(number, "once") for number in range(1000)])
     sharded = shuffle_into_shards(docs, 3, bucket_bytes=40_000).withColumn("task", F.spark_partition_id())
