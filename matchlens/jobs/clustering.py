@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from matchlens.jobs.console import show
 from matchlens.models.clustering import CLUSTERS, assign_clusters, centres_report, fit_profile_model, match_model
-from matchlens.operators.profiles import team_totals, team_totals_stage, uncountable_matches
+from matchlens.operators.profiles import totals_and_uncountable
 from matchlens.schema import PROFILE_COLUMNS
 from matchlens.session import concurrently
-from matchlens.sources.scratch import materialize
 from matchlens.sources.season_files import SeasonArchive
 from matchlens.sources.store import publish, publish_model
 
@@ -23,10 +22,9 @@ def cluster_teams(
     Publishes ``clusters``, which is returned; ``set_aside``, the matches with a missing number or an
     unknown result; and ``model``, one fitted pipeline from match rows to clusters.
     """
-    matches = materialize(SeasonArchive.from_folder(spark, input_dir).matches())
-    totals = materialize(team_totals_stage().transform(matches))
+    totals, set_aside = totals_and_uncountable(SeasonArchive.from_folder(spark, input_dir).matches())
     model = fit_profile_model(totals, scaling, k)
-    tables = {"clusters": assign_clusters(totals, model), "set_aside": uncountable_matches(matches)}
+    tables = {"clusters": assign_clusters(totals, model), "set_aside": set_aside}
     writes = [partial(publish, spark, output_dir, **tables)]
     if model is not None:
         writes.append(partial(publish_model, spark, output_dir, match_model(model)))
@@ -40,9 +38,8 @@ def report_centres(spark: SparkSession, input_dir: str, output_dir: str, k: int
 
     Publishes ``team_totals``, ``set_aside``, ``clusters`` and ``centres``, which is returned.
     """
-    matches = materialize(SeasonArchive.from_folder(spark, input_dir).matches())
-    staged = publish(spark, output_dir, team_totals=team_totals(matches), set_aside=uncountable_matches(matches))
-    totals = staged["team_totals"]
+    totals, set_aside = totals_and_uncountable(SeasonArchive.from_folder(spark, input_dir).matches())
+    totals = publish(spark, output_dir, team_totals=totals, set_aside=set_aside)["team_totals"]
     clustered = assign_clusters(totals, fit_profile_model(totals, "l1", k))
     clusters = publish(spark, output_dir, clusters=clustered)["clusters"]
     _show_clusters(clusters)

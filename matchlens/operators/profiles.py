@@ -17,6 +17,7 @@ from matchlens.functions.results import (
     match_points,
 )
 from matchlens.schema import COUNT_COLUMNS, MATCH_KEY, PROFILE_COLUMNS
+from matchlens.sources.scratch import materialize
 
 # Each pair of totals, with the match statistic that it sums.
 STATISTICS = {"goals": "goals", "shots": "shots", "on_target": "shots_on_target"}
@@ -62,13 +63,25 @@ def team_fixtures(matches: DataFrame, keep: Sequence[str] = MATCH_KEY) -> DataFr
     return matches.where(_is_countable()).select(*keep, F.inline(fixture_pair()))
 
 
+def _totals() -> list[Column]:
+    return [F.count("match_date").alias("games"), *(F.sum(name).alias(name) for name in SUMMED_COLUMNS)]
+
+
 def team_totals(matches: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each team's record, overall or ``within`` groups. A match without a date is summed but is no game."""
-    return (
-        team_fixtures(matches, keep=within)
-        .groupBy(*within, "team")
-        .agg(F.count("match_date").alias("games"), *(F.sum(name).alias(name) for name in SUMMED_COLUMNS))
-    )
+    return team_fixtures(matches, keep=within).groupBy(*within, "team").agg(*_totals())
+
+
+def totals_and_uncountable(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``team_totals`` and ``uncountable_matches``, stored, from one pass over matches that are costly to read.
+
+    An uncountable match goes through the aggregation as a group of its own, so the others need not be kept.
+    """
+    aside = F.when(~_is_countable(), F.struct("*")).alias("aside")
+    sides = matches.select(aside, F.inline_outer(F.when(_is_countable(), fixture_pair())))
+    groups = materialize(sides.groupBy("aside", "team").agg(*_totals()))
+    set_aside = uncountable_matches(groups.where("aside IS NOT NULL").select("aside.*"))
+    return groups.where("aside IS NULL").drop("aside"), set_aside
 
 
 def team_totals_stage() -> SQLTransformer:

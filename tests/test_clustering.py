@@ -10,7 +10,7 @@ from matchlens.models import iterative
 from matchlens.models.clustering import cluster_profiles, scaled_profiles, sweep_cluster_counts
 from matchlens.models.league_clusters import cluster_each_league
 from matchlens.models.tiers import TierClusters, tier_silhouettes
-from matchlens.operators.profiles import team_totals, team_totals_stage
+from matchlens.operators.profiles import team_totals, team_totals_stage, totals_and_uncountable, uncountable_matches
 from matchlens.plans import teams
 from matchlens.plans.inputs import packed_archive, unpacked_folder
 from matchlens.plans.teams_sql import SCALED_TEAM_PROFILES, TEAM_FIXTURES
@@ -82,6 +82,13 @@ def test_the_sql_stage_gives_the_team_totals(spark, awkward_dir):
     assert_same_rows(team_totals_stage().transform(matches), team_totals(matches))
 
 
+def test_one_pass_gives_the_totals_and_the_matches_set_aside(spark, awkward_dir):
+    matches = load_table(spark, awkward_dir, "matches")
+    totals, set_aside = totals_and_uncountable(matches)
+    assert_same_rows(totals, team_totals(matches))
+    assert_same_rows(set_aside, uncountable_matches(matches))
+
+
 def test_clusters_do_not_depend_on_the_layout(spark):
     values = np.random.default_rng(1).integers(100, size=(200, 8)).tolist()
     totals = totals_table(spark, {f"T{number}": row for number, row in enumerate(values)})
