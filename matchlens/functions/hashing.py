@@ -7,7 +7,7 @@ SALTS = 1024
 DRAW_BITS = 48
 
 
-def hash_salt(*columns: str, salts: int = SALTS) -> Column:
+def hash_salt(*columns: Column | str, salts: int = SALTS) -> Column:
     """A number below ``salts`` that spreads rows evenly by the given columns."""
     return F.pmod(F.xxhash64(*columns), F.lit(salts))
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.hashing import hash_salt
+from matchlens.operators.ordering import line_block
 from matchlens.sources.store import BUCKET, StoredTable
 
 BUCKET_ROWS = 250_000
@@ -54,6 +55,13 @@ class SeasonBuckets:
         return hash_salt("season_id", salts=self.count).cast("int")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a bucket few files, but still splits one that holds a huge season over many tasks."""
+        """Rebalancing gives a bucket few files, but still splits a large one over many tasks."""
         in_buckets = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
         return in_buckets.sortWithinPartitions(BUCKET, "season_id")
+
+
+class MatchBuckets(SeasonBuckets):
+    """For a table with the match key. Each block of a season's lines has its own bucket, so a huge season is spread."""
+
+    def _bucket(self) -> Column:
+        return hash_salt("season_id", line_block(), salts=self.count).cast("int")

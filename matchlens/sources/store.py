@@ -115,8 +115,8 @@ class StoredTable:
             # A bucket that loses all its rows still needs a folder, to hide its older versions.
             for bucket in buckets:
                 make_folder(self.spark, f"{folder}/{BUCKET}={bucket}")
-            # And a table whose buckets are all empty still needs a file, to tell its columns.
-            if bucket_count and kind == WHOLE:
+            # And a table whose buckets are all empty still needs a file, if no schema tells its columns.
+            if bucket_count and kind == WHOLE and self.schema is None:
                 rows.drop(BUCKET).limit(0).write.parquet(f"{folder}/{BUCKET}={COLUMNS_BUCKET}")
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(folder, mode="append", partitionBy=[BUCKET] if bucket_count else None)
@@ -131,7 +131,9 @@ class StoredTable:
 
     def _folders(self, before: int | None, buckets: Collection[int] | None) -> Iterator[str]:
         """The folders that hold the rows: every current version, or the newest folder of each wanted bucket."""
-        wanted = set(range(COLUMNS_BUCKET, self.bucket_count()) if buckets is None else buckets)
+        wanted = set(range(self.bucket_count()) if buckets is None else buckets)
+        if self.schema is None:
+            wanted.add(COLUMNS_BUCKET)
         for version in self._current(before):
             if not version.bucket_count:
                 yield version.folder

@@ -15,7 +15,7 @@ from matchlens.operators.feed import message, reported_keys
 from matchlens.operators.joins import stack
 from matchlens.schema import FEED_SCHEMA, MATCH_COLUMNS, MATCH_KEY
 from matchlens.session import concurrently
-from matchlens.sources.buckets import SeasonBuckets
+from matchlens.sources.buckets import MatchBuckets
 from matchlens.sources.hadoop import escape_glob
 from matchlens.sources.store import RunningTable, StoredTable
 from matchlens.sources.tables import TABLE_SCHEMAS
@@ -40,23 +40,23 @@ class CurrentResults:
         self.buckets = int(spark.conf.get(BUCKETS_SETTING, "0"))
 
     @cached_property
-    def base(self) -> SeasonBuckets | None:
+    def base(self) -> MatchBuckets | None:
         """The stored copy of ``matches``."""
         if self.matches is None:
             return None
         stored = StoredTable(self.spark, f"{self.state_dir}/base", TABLE_SCHEMAS["matches"])
-        return SeasonBuckets.open(stored, lambda: self.matches.select(*MATCH_KEY, *MATCH_COLUMNS), self.buckets)
+        return MatchBuckets.open(stored, lambda: self.matches.select(*MATCH_KEY, *MATCH_COLUMNS), self.buckets)
 
     @cached_property
-    def messages(self) -> SeasonBuckets:
+    def messages(self) -> MatchBuckets:
         """The message that counts for each reported match, in the same buckets as ``base``."""
         stored = StoredTable(self.spark, f"{self.state_dir}/messages", FEED_SCHEMA)
         count = self.base.count if self.base else self.buckets or BUCKETS_WITHOUT_MATCHES
-        return SeasonBuckets.open(stored, stored.read, count)
+        return MatchBuckets(stored, stored.bucket_count() or count)
 
     def run(self, inbox: Inbox) -> DataFrame:
         """Take in the Parquet files of messages that are new in ``inbox`` and return the ``result``."""
-        concurrently(self.spark, self._start, lambda: self.messages)
+        concurrently(self.spark, self._start, lambda: self.base)
         feed = inbox.reader(self.spark).schema(FEED_SCHEMA).parquet(escape_glob(inbox.folder))
         inbox.consume(feed, self.state_dir, lambda batch, version: self._apply(self._upsert(batch, version), version))
         return self.result()

@@ -69,7 +69,7 @@ class TeamForm(CurrentResults):
 
     def _apply(self, changes: DataFrame, version: int) -> None:
         touched = materialize(named_team_games(changes).withColumn("block", line_block()).select(TEAM_BLOCK).distinct())
-        buckets, wanted = self.messages.touched_by(touched), broadcast_if_small(touched)
+        buckets, wanted = self.messages.touched_by(changes), broadcast_if_small(touched)
 
         def touched_games(matches: DataFrame) -> DataFrame:
             return named_team_games(matches).withColumn("block", line_block()).join(wanted, TEAM_BLOCK, "left_semi")

@@ -15,7 +15,7 @@ from matchlens.schema import PROFILE_COLUMNS
 from matchlens.sources import buckets, store
 from matchlens.sources.store import StoredTable
 from matchlens.sources.tables import load_table
-from matchlens.streaming.feed import CurrentResults
+from matchlens.streaming.feed import BUCKETS_SETTING, CurrentResults
 from matchlens.streaming.inbox import Inbox
 from matchlens.streaming.monitors import ForecastMonitor, SeasonCompletion, WeeklyWinRates
 from matchlens.streaming.season_files import SeasonFileLoader
@@ -75,7 +75,12 @@ def test_late_repeated_and_withdrawn_messages(spark, tmp_path):
         deliver(spark, inbox, [key | {"message_id": message_id, "withdrawn": withdrawn}] * 2)
         return [row.message_id for row in CurrentResults(spark, str(tmp_path / "state")).run(inbox).collect()]
 
-    assert current_after(2) == [2]
+    spark.conf.set(BUCKETS_SETTING, 5)
+    try:
+        assert current_after(2) == [2]
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
+    assert CurrentResults(spark, str(tmp_path / "state")).messages.count == 5
     assert current_after(4, withdrawn=True) == []
     assert current_after(3) == []
     assert current_after(5) == [5]
@@ -117,7 +122,7 @@ def test_a_batch_neither_reads_nor_rewrites_other_buckets(spark, awkward_dir, tm
     monkeypatch.setattr(buckets, "BUCKET_ROWS", 500)
     messages, inbox, state = awkward_tables()["result_feed"], Inbox(str(tmp_path / "inbox")), tmp_path / "state"
     job = TeamForm(spark, str(state), load_table(spark, awkward_dir, "matches"))
-    late = [message for message in messages if message["season_id"] == 6]
+    late = [message for message in messages if (message["season_id"], message["line_no"] >> 14) == (-1, 58)]
     deliver(spark, inbox, [message for message in messages if message not in late])
     job.run(inbox)
     [touched] = job.messages.touched_by(table(spark, "result_feed", late))
