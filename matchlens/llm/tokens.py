@@ -1,16 +1,21 @@
 """Token ids for batches of texts, from a ``tokenizers`` file."""
 
+import re
+from string import ascii_letters
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from matchlens.llm.batches import bounds_of
 from matchlens.llm.words import Words
 
 REMEMBERED_WORDS = 1_000_000
-WORDS_PER_CALL = 256
 ID_LISTS = pa.list_(pa.uint32())
+# A plain word is a run of these letters, perhaps followed by some of these marks.
+LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = ".,;:!?"
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{MARKS}]{{0,2}})")
 
 
 class TextEncoder:
@@ -26,6 +31,9 @@ class TextEncoder:
         self._tokenizer.no_padding()
         probe = " It's 12 3,\tof  the\r\n\x0b\x0cé . ! "
         self._by_word = self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
+        self._spelling = self._letter_spelling()
+        endings = {first + second for first in ["", *MARKS] for second in ["", *MARKS]}
+        self._ending_ids = {ending: self._ids(ending) for ending in endings}
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +48,21 @@ class TextEncoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _letter_spelling(self) -> dict[int, str]:
+        """How the tokenizer hands each letter to its model; empty unless it treats plain words letter by letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if normalizer is None or splitter is None or any(set(token) <= {*LETTERS, *MARKS} for token in added):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        spelling = {ord(letter): "".join(pieces(letter)) for letter in LETTERS}
+        word = LETTERS + LETTERS[::-1]
+        regular = all(pieces(word + mark) == [word.translate(spelling), *pieces(mark)] for mark in MARKS)
+        return spelling if regular else {}
+
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
 
@@ -52,13 +75,17 @@ class TextEncoder:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        spellings = new.to_numpy(zero_copy_only=False).tolist()
-        calls = (spellings[start : start + WORDS_PER_CALL] for start in range(0, len(new), WORDS_PER_CALL))
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
-        self._words = pa.concat_arrays([self._words, new])
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new)])
+        self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
         return self._word_ids.take(places)
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
-        return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), np.array(encoding.ids, np.uint32))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the model, since normalising and splitting them would cost twice as much."""
+        tokenize, spelling, ending_ids = self._tokenizer.model.tokenize, self._spelling, self._ending_ids
+
+        def ids(word: str) -> list[int]:
+            if spelling and (plain := PLAIN_WORD.fullmatch(word)):
+                return [token.id for token in tokenize(plain[1].translate(spelling))] + ending_ids[plain[2]]
+            return self._ids(word)
+
+        return pa.array(map(ids, words.to_numpy(zero_copy_only=False)), ID_LISTS, size=len(words))

@@ -65,6 +65,7 @@ def test_remembering_words_never_changes_the_ids(file, monkeypatch):
     bits = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\0'sAΣİ7.é😀\N{COMBINING ACUTE ACCENT}", "the", "'re", "<|endoftext|>", " "]
     for _ in range(6):
         texts = [None, "", *("".join(rng.choices(bits, k=rng.randrange(30))) for _ in range(50))]
+        texts += ["".join(rng.choices(tokens.LETTERS + 5 * f" {tokens.MARKS}   ", k=3_000))]
         ids, bounds = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
