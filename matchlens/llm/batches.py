@@ -1,16 +1,22 @@
 """Running NumPy and Arrow code over a text column in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * SLICE_BYTES
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -46,6 +52,20 @@ def text_slices(*texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sl
     return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Spark's default of 64 MB is held twice for each task, off the heap. A limit that the user has set stays."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Workers outlive their tasks, and with Arrow's own allocator each would keep the most that it ever used."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     compute: Callable[..., pa.Array], returns: str, *texts: Column | str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -53,14 +73,29 @@ def map_texts(
 
     @F.arrow_udf(returns)
     def in_slices(*columns: pa.Array) -> pa.Array:
-        ranges = text_slices(*columns, slice_bytes=slice_bytes)
-        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in ranges])
+        with _returning_memory():
+            ranges = text_slices(*columns, slice_bytes=slice_bytes)
+            return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in ranges])
 
+    _limit_batches(SparkSession.active())
     return in_slices(*texts)
 
 
-def slice_batches(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slice_batches(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Batches:
     """The same rows, in batches whose column ``text`` holds about ``slice_bytes``."""
     for batch in batches:
         for rows in text_slices(batch["text"], slice_bytes=slice_bytes):
             yield batch[rows]
+
+
+def map_slices(
+    rows: DataFrame, compute: Callable[[Batches], Batches], returns: str | StructType, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """``mapInArrow`` over the ``slice_batches`` of each partition."""
+
+    def in_slices(batches: Batches) -> Batches:
+        with _returning_memory():
+            yield from compute(slice_batches(batches, slice_bytes))
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(in_slices, returns)

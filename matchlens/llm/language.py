@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.llm.batches import as_lists, as_matrix, map_texts, slice_batches, struct_of
+from matchlens.llm.batches import as_lists, as_matrix, map_slices, map_texts, slice_batches, struct_of
 from matchlens.llm.words import tally, text_bytes
 from matchlens.sources.scratch import materialize
 from matchlens.sources.tables import small_table
@@ -84,11 +84,11 @@ class TfIdf:
 
         def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = np.zeros(FEATURES, np.int64)
-            for batch in slice_batches(batches, NGRAM_SLICE_BYTES):
+            for batch in batches:
                 np.add.at(seen, _ngram_counts(batch["text"], longest_ngram)[1], 1)
             yield pa.record_batch({"feature": np.flatnonzero(seen), "docs": seen[seen > 0]})
 
-        partial_counts = docs.select("text").mapInArrow(frequencies, "feature bigint, docs bigint")
+        partial_counts = map_slices(docs.select("text"), frequencies, "feature bigint, docs bigint", NGRAM_SLICE_BYTES)
         features, totals = partial_counts.groupBy("feature").sum("docs").toArrow().columns
         seen_in = np.bincount(features.to_numpy(), totals.to_numpy(), FEATURES)
         return cls(np.float32(1 + np.log((1 + count) / (1 + seen_in))), longest_ngram)

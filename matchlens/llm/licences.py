@@ -14,9 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from matchlens.llm.batches import bounds_of, map_texts, slice_batches, struct_of
+from matchlens.llm.batches import bounds_of, map_slices, map_texts, struct_of
 from matchlens.llm.licence_templates import TEMPLATES, Template
 from matchlens.llm.words import Words, tally_pairs, without_punctuation
 
@@ -94,13 +93,13 @@ class LicenceIndex:
 
         def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = np.zeros(any_text + 1, np.int64)
-            for batch in slice_batches(batches):
+            for batch in batches:
                 postings = _Postings.of(batch["text"], vocabulary)
                 np.add.at(seen, tally_pairs(postings.places >> 32, postings.numbers)[1], 1)
                 seen[any_text] += len(batch)
             yield pa.record_batch({"word": np.arange(len(seen)), "docs": seen})
 
-        counts = docs.select("text").mapInArrow(frequencies, "word bigint, docs bigint")
+        counts = map_slices(docs.select("text"), frequencies, "word bigint, docs bigint")
         words, totals = counts.groupBy("word").sum("docs").toArrow().columns
         seen_in = np.bincount(words.to_numpy(), totals.to_numpy(), any_text + 1)
         idf = 1 + np.log((1 + seen_in[any_text]) / (1 + seen_in[:any_text]))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from matchlens.llm.batches import SLICE_BYTES, slice_batches
+from matchlens.llm.batches import SLICE_BYTES, map_slices
 from matchlens.llm.tokens import TextEncoder
 
 ID_TYPE = np.dtype("<u4")
@@ -145,7 +145,7 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, bins = None, HarmonicBins(packing)
-        for batch in slice_batches(batches, 4 * SLICE_BYTES):
+        for batch in batches:
             encoder = encoder or TextEncoder(definition.value)
             ids, bounds = encoder.encode(batch["text"])
             ids = ids.astype(ID_TYPE, copy=False)
@@ -155,7 +155,7 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
         bins.close()
         yield bins.take()
 
-    sequences = docs.select("doc_id", "text").mapInArrow(pack, from_arrow_schema(SEQUENCE))
+    sequences = map_slices(docs.select("doc_id", "text"), pack, from_arrow_schema(SEQUENCE), 2 * SLICE_BYTES)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 

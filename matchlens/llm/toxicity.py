@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.llm.batches import SLICE_BYTES, as_matrix, map_texts, slice_batches, struct_of
+from matchlens.llm.batches import SLICE_BYTES, as_matrix, map_slices, map_texts, struct_of
 from matchlens.llm.linear import LinearClassifier, SparseMatrix
 from matchlens.llm.tables import sample_labels
 from matchlens.llm.words import Words, tally_pairs, without_punctuation
@@ -80,7 +80,7 @@ def _term_lists(terms: pa.Array, texts: pa.Array) -> pa.Array:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slice_batches(batches, 4 * SLICE_BYTES):
+    for batch in batches:
         words = Words.split(without_punctuation(batch["text"]))
         owners, codes, _ = tally_pairs(words.owners(), words.codes)
         flagged = batch["flagged"].to_numpy()
@@ -96,7 +96,7 @@ def _telling_terms(sample: DataFrame, settings: ChainSettings) -> pa.Array:
     """The terms that are most surely more frequent in flagged documents than in the sample as a whole."""
     rows = sample.select("text", F.array_max("targets").alias("flagged"))
     rate = rows.agg((F.coalesce(F.sum("flagged"), F.lit(0)) + 0.5) / (F.count("*") + 1)).first()[0]
-    counts = rows.mapInArrow(_count_terms, "term string, docs bigint, flagged bigint")
+    counts = map_slices(rows, _count_terms, "term string, docs bigint, flagged bigint", 2 * SLICE_BYTES)
     totals = counts.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("flagged").alias("flagged"))
     docs, flagged = F.col("docs"), F.col("flagged")
 
