@@ -39,13 +39,15 @@ class ChainSettings:
     """How a chain is trained.
 
     ``sample_rows`` bounds the labelled documents that it learns from and ``max_terms`` its vocabulary. A term must
-    reach ``min_evidence`` in a likelihood-ratio test; chance does that once in ten thousand terms at 15. Toxic
-    documents are rare, so they are weighted up until they make ``toxic_weight`` of the sample; otherwise the models
-    would wait for several offences. It is below one half, so that a text with no evidence either way is clean.
+    multiply the odds of toxicity by ``min_odds_ratio`` and reach ``min_evidence`` in a likelihood-ratio test; chance
+    does that once in ten thousand terms at 15. Toxic documents are rare, so they are weighted up until they make
+    ``toxic_weight`` of the sample; otherwise the models would wait for several offences. It is below one half, so
+    that a text with no evidence either way is clean.
     """
 
     sample_rows: int = 20_000
     max_terms: int = 20_000
+    min_odds_ratio: float = 3.0
     min_evidence: float = 15.0
     toxic_weight: float = 0.45
     folds: int = 4
@@ -104,7 +106,8 @@ def _telling_terms(sample: DataFrame, settings: ChainSettings) -> pa.Array:
         return F.when(seen > 0, 2 * seen * F.log(seen / (docs * expected_share))).otherwise(0)
 
     evidence = surprise(flagged, rate) + surprise(docs - flagged, 1 - rate)
-    telling = totals.filter((flagged > rate * docs) & (evidence >= settings.min_evidence))
+    raises_odds = flagged * (1 - rate) >= settings.min_odds_ratio * rate * (docs - flagged)
+    telling = totals.filter(raises_odds & (evidence >= settings.min_evidence))
     return telling.orderBy(evidence.desc(), "term").limit(settings.max_terms).toArrow()["term"].combine_chunks()
 
 
