@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+# The hash table built from a broadcast takes several times its measured size.
+BROADCAST_BYTES = 32 * 1024 * 1024
 WORD_BYTES = 8
 
 
