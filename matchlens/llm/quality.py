@@ -30,6 +30,8 @@ LAYOUT_MEASURES = 7
 TAG_BUCKETS = 48
 VIEWS = {"content": len(CHARACTER_GROUPS) + WORD_MEASURES, "page": LAYOUT_MEASURES + TAG_BUCKETS}
 OTHER_VIEW = {"content": "page", "page": "content"}
+# The best picks of all tasks are first merged in this many groups, so that the last merge is of bounded size.
+MERGERS = 64
 
 
 @dataclass(frozen=True)
@@ -127,10 +129,13 @@ def _most_confident(pool: DataFrame, models: dict[str, LinearClassifier], settin
     """``doc_id``, ``teacher`` and ``label`` of the documents in ``pool`` that each view is surest about."""
     opinions = [F.struct(F.lit(view).alias("teacher"), _margin(models[view], view).alias("margin")) for view in VIEWS]
     rated = pool.select("doc_id", F.inline(F.array(*opinions))).withColumn("label", (F.col("margin") > 0).cast("int"))
-    sureness = F.floor(F.abs("margin") * 1e6) / 1e6
-    sure = rated.filter(sureness >= float(np.log(settings.confidence / (1 - settings.confidence))))
-    place = F.row_number().over(Window.partitionBy("teacher", "label").orderBy(sureness.desc(), "doc_id"))
-    return sure.withColumn("place", place).filter(F.col("place") <= settings.picks).select("doc_id", "teacher", "label")
+    rated = rated.withColumn("doubt", -F.floor(F.abs("margin") * 1e6) / 1e6)
+    sure = rated.filter(F.col("doubt") <= float(np.log((1 - settings.confidence) / settings.confidence)))
+    place = F.row_number().over(Window.partitionBy("teacher", "label", "merger").orderBy("doubt", "doc_id"))
+    merged = sure.withColumn("merger", F.spark_partition_id() % MERGERS).withColumn("place", place)
+    best = F.slice(F.sort_array(F.collect_list(F.struct("doubt", "doc_id"))), 1, settings.picks).alias("best")
+    picks = merged.filter(F.col("place") <= settings.picks).groupBy("teacher", "label").agg(best)
+    return picks.select(F.explode("best.doc_id").alias("doc_id"), "teacher", "label")
 
 
 def _fit_views(examples: pa.Table, penalty: float) -> dict[str, LinearClassifier]:
