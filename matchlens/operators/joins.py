@@ -7,9 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from matchlens.sources.scratch import materialize
+
 # The hash table built from a broadcast takes several times its measured size.
 BROADCAST_BYTES = 32 * 1024 * 1024
 WORD_BYTES = 8
+# A hot key is cut into pieces so small that this many fill an average shuffle partition, down to the least size.
+PIECES_PER_PARTITION = 8
+LEAST_PIECE_ROWS = 64
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
@@ -35,17 +40,44 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that would overload a task, each with the number of ``key_pieces`` to cut its rows into.
+
+    However many rows there are, at most ``PIECES_PER_PARTITION`` keys per shuffle partition can be hot, so the result
+    is safe to broadcast. Only the key columns are read, and only their partial counts are shuffled.
+    """
+    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(*on).agg(F.count("*").alias("key_rows"))
+    piece_rows = F.greatest(counts.agg(F.sum("key_rows")).scalar() / pieces, F.lit(LEAST_PIECE_ROWS))
+    cut = counts.select(*on, F.ceil(F.col("key_rows") / piece_rows).alias("key_pieces"))
+    # The limit is never reached. It tells the planner how small the result is.
+    return materialize(cut.where(F.col("key_pieces") > 1).limit(pieces))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], salt: Column, hot: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """A shuffle join in which the ``rows`` of the ``hot_keys`` are spread over tasks by the value of ``salt``.
+
+    The rows of ``table`` with a hot key are copied once per piece, and all others not at all. ``how`` is any join
+    that does not keep unmatched rows of ``table``. ``hot`` decides only the balance, never the result.
+    """
+    pieces = F.coalesce("key_pieces", F.lit(1))
+    left, right = (side.join(F.broadcast(hot), list(on), "left") for side in (rows, table))
+    spread = left.withColumn("key_piece", F.pmod(F.xxhash64(salt), pieces)).drop("key_pieces")
+    copies = right.withColumn("key_piece", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("key_pieces")
+    return spread.join(copies, [*on, "key_piece"], how).drop("key_piece")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], salt: Column, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, however unevenly the keys occur.
 
-    A small table is broadcast. A large one is copied once for each ``salt`` that occurs with a key, so
-    the rows of a hot key are joined in as many tasks as it has salts. ``table`` is read twice.
+    The table is measured, and broadcast if it is small. Otherwise the keys of ``rows`` are counted for a
+    ``salted_join``.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn("salt", salt)
-    copies = salted.select(*on, "salt").distinct().join(table, list(on))
-    return salted.join(copies, [*on, "salt"], how).drop("salt")
+    return salted_join(rows, table, on, salt, hot_keys(rows, on), how)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
