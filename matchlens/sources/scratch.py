@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.sources.hadoop import make_temporary_folder
+from matchlens.sources.hadoop import escape_glob, make_temporary_folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -30,3 +30,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage with a reliable checkpoint."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through Parquet files, so that the planner knows the rows' real size.
+
+    A checkpoint inherits the size that was estimated for its plan, and a join's estimate is the product of its sides'.
+    A loop that joins a table with itself must therefore use this: with checkpoints the estimate's digits double at
+    every step, until planning takes longer than the work.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from matchlens.operators import features, history, joins, profiles, seasons
+from matchlens.operators import features, history, joins, profiles, season_stats, seasons
 from matchlens.operators.feed import merge_feed
 from matchlens.schema import MATCH_KEY
+from matchlens.sources.scratch import scratch_table
 from matchlens.sources.season_files import SeasonArchive
 from matchlens.sources.tables import load_table
 
@@ -44,6 +45,13 @@ def test_previous_game_features_add_only_the_block_sizes_to_the_game_logs_shuffl
     assert sorted(shuffle_keys(plan_of(features.features_by_previous_game(matches)))) == sorted(expected)
 
 
+def test_yearly_coverage_sketches_the_matches_before_any_shuffle(spark, tiny_dir, plan_of, no_broadcast):
+    tables = [load_table(spark, tiny_dir, name) for name in ("matches", "seasons")]
+    plan = plan_of(season_stats.yearly_coverage(*tables))
+    assert shuffle_keys(plan)[0] == "season_id, part"
+    assert plan.index("partial_hll_sketch_agg") < plan.index("hashpartitioning")
+
+
 def test_a_small_feed_is_merged_without_shuffling_the_kept_matches(spark, tiny_dir, plan_of):
     plan = plan_of(merge_feed(load_table(spark, tiny_dir, "matches"), load_table(spark, tiny_dir, "result_feed")))
     assert "BroadcastHashJoin LeftAnti" in plan
@@ -55,6 +63,14 @@ def test_a_few_rows_of_long_values_are_too_large_to_broadcast(spark, monkeypatch
     assert not joins.fits_broadcast(spark.range(2).selectExpr("array(struct(repeat('x', 600)))"))
 
 
+def test_repeated_self_joins_of_scratch_tables_keep_their_real_size(spark, capsys):
+    rows = spark.range(10)
+    for _ in range(3):
+        rows = scratch_table(rows.join(rows, "id"))
+    rows.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out) and rows.count() == 10
+
+
 def test_rows_read_from_a_folder_are_never_presumed_small_enough_to_broadcast(spark, tmp_path, plan_of):
     matches = SeasonArchive.from_folder(spark, str(tmp_path)).matches()
     assert "Broadcast" not in plan_of(matches.join(matches.select(MATCH_KEY), MATCH_KEY))
