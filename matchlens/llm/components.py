@@ -1,20 +1,21 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 The number of steps grows with the logarithm of the largest component, and no step adds links. A node's neighbours
-are never gathered: its smallest one is a partial aggregate, and the joins that hand it out read stored tables, so
-adaptive execution can split a hub over many tasks.
+are never gathered: its smallest one is a partial aggregate, and the joins that hand it out are salted, so a hub is
+spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.sources.scratch import materialize
+from matchlens.operators.joins import lookup
+from matchlens.sources.scratch import materialize, scratch_table
 
 
 def _downward(links: DataFrame) -> DataFrame:
     """The distinct links between different nodes, each from its ``high`` to its ``low`` end."""
     ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    return materialize(ends.filter(F.col("high") != F.col("low")).distinct())
+    return scratch_table(ends.filter(F.col("high") != F.col("low")).distinct())
 
 
 def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
@@ -23,13 +24,13 @@ def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest one."""
-    known = edges.join(_smallest_neighbours(edges, "low"), "low", "left")
+    known = lookup(edges, _smallest_neighbours(edges, "low"), ["low"], F.col("high"))
     return _downward(known.select("high", F.coalesce("smallest", "low").alias("low")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    known = edges.join(_smallest_neighbours(edges, "high"), "high")
+    known = lookup(edges, _smallest_neighbours(edges, "high"), ["high"], F.col("low"), "inner")
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return _downward(known.select(moved.alias("moved"), "smallest"))
 

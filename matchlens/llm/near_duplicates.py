@@ -13,6 +13,8 @@ A passage that very many documents share, or a large group of copies that are ju
 bucket. There the shingles that only one document has are counted first. A document with very many leaves the crowd.
 One with more than half of what a link allows is *distant*: no two such documents are linked, so they need not be
 screened against each other, just like the members of one component.
+
+One fingerprint, bucket or pivot may belong to a large share of all documents, so the joins on them are salted.
 """
 
 from collections.abc import Iterator
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from matchlens.llm.components import connected_components
 from matchlens.llm.minhash import Similarity
-from matchlens.operators.joins import broadcast_if_small
+from matchlens.operators.joins import broadcast_if_small, hot_keys, lookup, salted_join
 from matchlens.sources.scratch import materialize
 
 # These change the work, never the result.
@@ -40,7 +42,7 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     postings = originals.select("node", F.explode("buckets").alias("bucket"))
     ends = postings.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     shared = materialize(ends.filter(F.col("pivot") < F.col("last")).drop("last"))
-    return materialize(postings.join(broadcast_if_small(shared), "bucket"))
+    return materialize(lookup(postings, shared, ["bucket"], F.col("node"), "inner"))
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
@@ -54,12 +56,13 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     """The stored ``pairs`` (``node``, ``other``), each with whether it is ``linked``."""
     ends = broadcast_if_small(pairs.select(F.explode(F.array("node", "other")).alias("node")))
     needed = texts.select("node", "text").join(ends, "node", "left_semi")
-    both = pairs.join(needed, "node").join(needed.toDF("other", "other_text"), "other")
+    half = salted_join(pairs, needed, ["node"], F.col("other"), hot_keys(pairs, ["node"]))
+    both = salted_join(half, needed.toDF("other", "other_text"), ["other"], F.col("node"), hot_keys(pairs, ["other"]))
     return materialize(both.select("node", "other", similarity.confirms("text", "other_text").alias("linked")))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    known = rows.join(broadcast_if_small(components), "node", "left")
+    known = lookup(rows, components, ["node"], F.xxhash64(*rows.columns))
     return known.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -76,8 +79,8 @@ def _open_buckets(members: DataFrame) -> DataFrame:
         F.sum("count").alias("members"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    still_open = broadcast_if_small(materialize(sizes.filter(F.col("outsiders") > 0)))
-    return materialize(members.join(still_open, "bucket").withColumn("in_main", party.eqNullSafe(F.col("main"))))
+    still_open = lookup(members, materialize(sizes.filter(F.col("outsiders") > 0)), ["bucket"], F.col("node"), "inner")
+    return materialize(still_open.withColumn("in_main", party.eqNullSafe(F.col("main"))))
 
 
 def _thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -204,7 +207,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         )
     )
     copied = originals.filter(F.col("node") < F.col("last")).select("fingerprint", "node")
-    copies = usable.join(broadcast_if_small(copied), "fingerprint").select("doc_id", "node")
+    copies = lookup(usable, copied, ["fingerprint"], F.col("doc_id"), "inner").select("doc_id", "node")
     linked = _link_originals(originals, named, similarity)
     components = connected_components(linked.union(_with_component(copies, linked).select("doc_id", "component")))
     rows = _with_component(sketches.select(F.col("doc_id").alias("node"), "n_shingles"), components)

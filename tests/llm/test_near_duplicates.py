@@ -94,12 +94,14 @@ def test_the_permutations_are_one_to_one_and_the_bands_miss_next_to_nothing():
         Similarity(0)
 
 
-def test_components_of_a_shuffled_path_a_hub_and_loops(spark):
+def test_components_of_a_shuffled_path_a_hub_and_loops(spark, capsys):
     path = random.Random(1).sample(range(100, 124), 24)
     links = [*zip(path, path[1:], strict=False), *((99, leaf) for leaf in range(50)), (70, 70), (71, 72), (72, 71)]
     least = smallest_reachable(range(124), links)
     found = connected_components(small_table(spark, [*links, (None, 80)], "one bigint, other bigint"))
     assert_same_rows(found, [(node, component) for node, component in least.items() if node != component])
+    found.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out), "the size estimate grew with the steps"
 
 
 def test_one_row_of_each_group_stays_whatever_the_odd_rows(spark, odd_docs):
