@@ -168,7 +168,8 @@ FORMATS = (
     Format("credential", r"AKIA(?P<secret>[A-Z0-9]{16})", _credential),
     Format("credential", _SECRET_NAME + r"(?P<secret>(?=[\w+/-]{0,255}\d)[\w+/-]{8,256})", _credential),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
-    Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    Format("card", r"\d{16}|\d{4}(?:[ -]\d{4}){3}", _card),
+    Format("card", r"[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
     Format("phone", r"\+1 ?\d{10}|(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", _american_phone),
     Format("phone", r"(?:\+1 \d{3}|(?:\+1 ?)?\(\d{3}\)) \d{3}[ -]\d{4}", _american_phone),
