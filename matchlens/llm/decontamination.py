@@ -3,7 +3,8 @@
 Texts become templates: ``Tom ran 5 km`` is ``<name> RAN <number> <length>``. Windows of the documents' templates
 are hash-joined to those of the benchmark. Windows that match at the same shift make a passage, and a passage counts
 if its slots are filled consistently: where the item repeats a value the document repeats one, and where the item's
-values differ so do the document's.
+values differ so do the document's. It must also keep some of the item's words, or any row of figures would match any
+other.
 
 The corpus is read twice. The first pass carries only hashes, and the second looks only at documents with a hit.
 """
@@ -43,13 +44,15 @@ class Matching:
 
     Texts are compared in runs of ``window`` tokens. An item is found if consistent passages cover ``min_tokens`` of
     its tokens, or all of them if it has fewer; items under ``shortest_item`` tokens say too little to be searched
-    for. ``min_consistency`` is the share of a passage's slots that must agree with a one-to-one renaming.
+    for. ``min_consistency`` is the share of a passage's slots that must agree with a one-to-one renaming. A passage
+    with changed values must keep ``min_words`` of the item's words; numbers and units do not count as words.
     """
 
     window: int = 8
     min_tokens: int = 13
     shortest_item: int = 5
     min_consistency: float = 0.85
+    min_words: int = 3
 
 
 def _placeholder_or_hash(token: Column, folded: Column) -> Column:
@@ -76,20 +79,21 @@ def _templates(texts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
-    """One row per ``start`` and width, with the hash ``window``.
+    """One row per ``start``, width and way of hashing, with the hash ``window``.
 
-    A run that is mostly slots, such as a row of figures, would match any other such run. It is hashed by its values.
+    Every run is hashed by its values, which finds a copy in any mix of cases. A run that has both slots and fixed
+    words is also hashed by its template; that of a run of slots alone would match any other such run.
     """
 
-    def window(width: int) -> Column:
+    def hashes(width: int) -> list[Column]:
         codes, values = [[F.get(name, F.col("start") + n) for n in range(width)] for name in ("template", "values")]
         slots = reduce(add, [_is_slot(code).cast("int") for code in codes])
-        return F.when(2 * slots <= width, F.xxhash64(*codes)).otherwise(F.xxhash64(*values))
+        return [F.xxhash64(*values), F.when(slots % width != 0, F.xxhash64(*codes))]
 
     last = F.size("template") - min(widths)
     starts = templates.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    hashes = [window(width) for width in widths]
-    return starts.withColumn("window", hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes)))
+    windows = F.array(*(window for width in widths for window in hashes(width)))
+    return starts.withColumn("window", F.explode(windows)).filter(F.col("window").isNotNull())
 
 
 def _index(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, list[int]]:
@@ -119,9 +123,13 @@ def _passages(suspects: DataFrame, index: DataFrame, widths: list[int]) -> DataF
     aligned = hits.select("*", F.posexplode("item_values").alias("step", "asked"))
     position, code, found = F.col("item_start") + F.col("step"), F.get("template", "step"), F.get("values", "step")
     slot = F.when(_is_slot(code), F.struct(position.alias("position"), "asked", found.alias("found")))
+    is_word = ~_is_slot(code) | (code == PLACEHOLDERS["name"])
+    kept_word = F.when(is_word & (F.col("asked") == found), position)
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     passages = aligned.groupBy("doc_id", *ROW_KEY, "item_id", "item_tokens", shift).agg(
-        F.collect_set(position).alias("positions"), F.collect_set(slot).alias("slots")
+        F.collect_set(position).alias("positions"),
+        F.collect_set(slot).alias("slots"),
+        F.size(F.collect_set(kept_word)).alias("kept_words"),
     )
 
     def distinct(values: Column | str) -> Column:
@@ -140,8 +148,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     windows = _windows(_templates(texts, *ROW_KEY), widths).select(*ROW_KEY, "window")
     hits = windows.join(broadcast_if_small(materialize(index.select("window").distinct())), "window")
     suspects = texts.join(broadcast_if_small(materialize(hits.select(*ROW_KEY).distinct())), ROW_KEY, "left_semi")
-    consistent = _passages(suspects, index, widths).filter(F.col("consistency") >= matching.min_consistency)
-    matched = consistent.withColumn("position", F.explode("positions"))
+    renamed = (F.col("consistency") >= matching.min_consistency) & (F.col("kept_words") >= matching.min_words)
+    passages = _passages(suspects, index, widths).filter(renamed | (F.col("changed_slots") == 0))
+    matched = passages.withColumn("position", F.explode("positions"))
     token = (F.col("position") + F.col("shift")).cast("bigint")
     leaks = matched.groupBy("doc_id", *ROW_KEY, "item_id", "item_tokens").agg(
         F.size(F.collect_set("position")).alias("matched_tokens"),

@@ -54,6 +54,12 @@ def benchmark(spark, items):
     return small_table(spark, items, CORPUS_SCHEMAS["benchmark"])
 
 
+def leaks_among(spark, items, texts):
+    """The matched tokens and changed slots of each leak, by the places of its text and its item in their lists."""
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, list(enumerate(items)))).collect()
+    return {(leak.doc_id, leak.item_id): (leak.matched_tokens, leak.changed_slots) for leak in leaks}
+
+
 @pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
 def test_leaks_need_the_same_template_and_consistent_slots(spark, request, joins):
     if joins == "shuffled":
@@ -66,6 +72,26 @@ def test_leaks_need_the_same_template_and_consistent_slots(spark, request, joins
         assert (leak.first_token, leak.last_token, leak.matched_tokens) == (20, 19 + leak.item_tokens, leak.item_tokens)
 
 
+def test_questions_that_are_mostly_slots_are_found_but_other_rows_of_figures_are_not(spark):
+    # Questions and copies made up for the test.
+    items = [
+        "Tom drives 60 miles in 2 hours and Ann drives 90 miles in 3 hours. Who is faster?",
+        "Tom ran 5 km and Ann ran 3 km on Monday. How far did Tom and Ann run?",
+        "What is 15% of 80?",
+        "2 3 5 7 11 13 17 and 19 23 29 31 37 41 43",
+    ]
+    texts = [
+        "Raj drives 80 km in 4 hours and Zoe drives 70 km in 5 hours. Who is faster?",
+        "Raj ran 8 miles and Zoe ran 6 miles on Friday. How far did Raj and Zoe run?",
+        "What is 20% of 90?",
+        items[3],
+        "50 51 52 53 54 55 56 and 57 58 59 60 61 62 63",
+        "Tom Drives 60 Miles in 2 Hours and Ann Drives 90 Miles in 3 Hours. Who is Faster?",
+    ]
+    expected = {(0, 0): (18, 8), (1, 1): (18, 9), (2, 2): (6, 2), (3, 3): (15, 0), (5, 0): (18, 0)}
+    assert leaks_among(spark, items, texts) == expected
+
+
 def test_each_odd_row_is_judged_by_its_own_whole_text(spark, odd_docs):
     at_the_very_end, of_the_row_without_id = " ".join(prose("long", 150_000)[-15:]), passage("stray", 9)
     kept = drop_leaks(odd_docs, benchmark(spark, [(1, at_the_very_end), (None, of_the_row_without_id)]))
