@@ -4,7 +4,7 @@ Texts become templates: ``Tom ran 5 km`` is ``<name> RAN <number> <length>``. Wi
 are hash-joined to those of the benchmark. Windows that match at the same shift make a passage, and a passage counts
 if its slots are filled consistently: where the item repeats a value the document repeats one, and where the item's
 values differ so do the document's. It must also keep some of the item's words, or any row of figures would match any
-other.
+other. Windows whose values are unchanged always count, whatever the rest of their passage is like.
 
 The corpus is read twice. The first pass carries only hashes, and the second looks only at documents with a hit.
 """
@@ -42,10 +42,10 @@ ROW_KEY = ["id_key", "text_key"]
 class Matching:
     """What counts as a leak.
 
-    Texts are compared in runs of ``window`` tokens. An item is found if consistent passages cover ``min_tokens`` of
-    its tokens, or all of them if it has fewer; items under ``shortest_item`` tokens say too little to be searched
-    for. ``min_consistency`` is the share of a passage's slots that must agree with a one-to-one renaming. A passage
-    with changed values must keep ``min_words`` of the item's words; numbers and units do not count as words.
+    Texts are compared in runs of ``window`` tokens. An item is found if unchanged runs and consistent passages cover
+    ``min_tokens`` of its tokens, or all of them if it has fewer; items under ``shortest_item`` tokens say too little to
+    be searched for. Runs with changed values count if the share ``min_consistency`` of their passage's slots agrees
+    with a one-to-one renaming, and the passage keeps ``min_words`` of the item's words other than numbers and units.
     """
 
     window: int = 8
@@ -116,11 +116,15 @@ def _row_key() -> list[Column]:
 
 
 def _passages(suspects: DataFrame, index: DataFrame, widths: list[int]) -> DataFrame:
-    """For each document, item and shift between them: the item's matched ``positions`` and how its slots are filled."""
+    """For each document, item and shift between them: the item's matched ``positions`` and how its slots are filled.
+
+    The ``verbatim_positions`` are those that lie in a window whose values are all unchanged.
+    """
     hits = _windows(_templates(suspects, "doc_id", *ROW_KEY), widths)
     near = [F.slice(name, F.col("start") + 1, max(widths)).alias(name) for name in ("template", "values")]
     hits = hits.select("doc_id", *ROW_KEY, "window", "start", *near).join(broadcast_if_small(index), "window")
-    aligned = hits.select("*", F.posexplode("item_values").alias("step", "asked"))
+    verbatim = F.slice("values", 1, F.size("item_values")) == F.col("item_values")
+    aligned = hits.withColumn("verbatim", verbatim).select("*", F.posexplode("item_values").alias("step", "asked"))
     position, code, found = F.col("item_start") + F.col("step"), F.get("template", "step"), F.get("values", "step")
     slot = F.when(_is_slot(code), F.struct(position.alias("position"), "asked", found.alias("found")))
     is_word = ~_is_slot(code) | (code == PLACEHOLDERS["name"])
@@ -128,6 +132,7 @@ def _passages(suspects: DataFrame, index: DataFrame, widths: list[int]) -> DataF
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     passages = aligned.groupBy("doc_id", *ROW_KEY, "item_id", "item_tokens", shift).agg(
         F.collect_set(position).alias("positions"),
+        F.collect_set(F.when(F.col("verbatim"), position)).alias("verbatim_positions"),
         F.collect_set(slot).alias("slots"),
         F.size(F.collect_set(kept_word)).alias("kept_words"),
     )
@@ -149,14 +154,14 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     hits = windows.join(broadcast_if_small(materialize(index.select("window").distinct())), "window")
     suspects = texts.join(broadcast_if_small(materialize(hits.select(*ROW_KEY).distinct())), ROW_KEY, "left_semi")
     renamed = (F.col("consistency") >= matching.min_consistency) & (F.col("kept_words") >= matching.min_words)
-    passages = _passages(suspects, index, widths).filter(renamed | (F.col("changed_slots") == 0))
-    matched = passages.withColumn("position", F.explode("positions"))
+    counted = F.when(renamed, F.col("positions")).otherwise(F.col("verbatim_positions"))
+    matched = _passages(suspects, index, widths).withColumn("position", F.explode(counted))
     token = (F.col("position") + F.col("shift")).cast("bigint")
     leaks = matched.groupBy("doc_id", *ROW_KEY, "item_id", "item_tokens").agg(
         F.size(F.collect_set("position")).alias("matched_tokens"),
         F.min(token).alias("first_token"),
         F.max(token).alias("last_token"),
-        F.max("changed_slots").alias("changed_slots"),
+        F.max(F.when(renamed, F.col("changed_slots")).otherwise(0)).alias("changed_slots"),
     )
     return leaks.filter(F.col("matched_tokens") >= F.least("item_tokens", F.lit(matching.min_tokens)))
 

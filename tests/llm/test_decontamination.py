@@ -92,6 +92,16 @@ def test_questions_that_are_mostly_slots_are_found_but_other_rows_of_figures_are
     assert leaks_among(spark, items, texts) == expected
 
 
+def test_the_verbatim_part_of_an_inconsistent_passage_still_counts(spark):
+    # A question made up for the test.
+    question = (
+        "A farmer packs {} boxes with 4 apples in each and then takes them all to the market, where he sells half of "
+        "the boxes before noon. How many apples does he still have after that?"
+    )
+    texts = [question.format(6), question.format(6).partition(" to the market")[0]]
+    assert leaks_among(spark, [question.format(4)], texts) == {(0, 0): (32, 0)}
+
+
 def test_each_odd_row_is_judged_by_its_own_whole_text(spark, odd_docs):
     at_the_very_end, of_the_row_without_id = " ".join(prose("long", 150_000)[-15:]), passage("stray", 9)
     kept = drop_leaks(odd_docs, benchmark(spark, [(1, at_the_very_end), (None, of_the_row_without_id)]))
