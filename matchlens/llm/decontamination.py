@@ -19,8 +19,14 @@ from pyspark.sql import functions as F
 from matchlens.operators.joins import broadcast_if_small, stack
 from matchlens.sources.scratch import materialize
 
-# A word, a number, or the sign of a unit beside a number.
-TOKEN = r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++){0,8}|[%$€£¥](?![%$])(?:(?<![%$].)(?= ?[0-9])|(?<=[0-9] ?.))"
+# Han and kana, with the length and voicing signs of kana, are written without spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}ーｰﾞﾟ"
+# A word, one unspaced character, a number, or the sign of a unit beside a number. Naming the ASCII letters first
+# spares them the slow lookup of their script.
+TOKEN = (
+    rf"[a-zA-Z[[\p{{L}}\p{{M}}]&&[^{UNSPACED}]]]+|[{UNSPACED}]\p{{M}}*"
+    r"|[0-9]++(?:[.,][0-9]++){0,8}|[%$€£¥](?![%$])(?:(?<![%$].)(?= ?[0-9])|(?<=[0-9] ?.))"
+)
 # The units of each kind, in upper case. A unit may be exchanged only for one of its own kind.
 UNITS = {
     "length": "MM CM KM METER METERS METRE METRES KILOMETER KILOMETERS KILOMETRE KILOMETRES INCH INCHES FOOT FEET "

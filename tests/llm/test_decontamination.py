@@ -102,6 +102,13 @@ def test_the_verbatim_part_of_an_inconsistent_passage_still_counts(spark):
     assert leaks_among(spark, [question.format(4)], texts) == {(0, 0): (32, 0)}
 
 
+def test_chinese_and_japanese_questions_are_found_inside_running_text(spark):
+    # Questions and copies made up for the test.
+    items = ["哪一条河流经过这座古老的首都？", "古い首都のタワーの横を流れる川はどれですか。", "他买了5个苹果", "是吗？"]
+    texts = [f"老师问{items[0]}", f"ところでQ{items[1]}", "昨天他买了12个苹果和梨", items[3], "这座城市没有河流。"]
+    assert leaks_among(spark, items, texts) == {(0, 0): (14, 0), (1, 1): (21, 0), (2, 2): (7, 1)}
+
+
 def test_each_odd_row_is_judged_by_its_own_whole_text(spark, odd_docs):
     at_the_very_end, of_the_row_without_id = " ".join(prose("long", 150_000)[-15:]), passage("stray", 9)
     kept = drop_leaks(odd_docs, benchmark(spark, [(1, at_the_very_end), (None, of_the_row_without_id)]))
