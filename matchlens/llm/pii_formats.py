@@ -8,7 +8,8 @@ import re
 from collections.abc import Callable
 from datetime import date
 from ipaddress import AddressValueError, IPv4Address
-from math import prod
+from itertools import pairwise
+from math import ceil, prod
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ from matchlens.llm.feistel import Permutations
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 MONTHS = "January February March April May June July August September October November December".split()
 HEX_LETTERS = "abcdef"
+# A permutation's cost grows with the square of its length, so longer secrets are permuted in chunks.
+CHUNK_SYMBOLS = 256
 
 
 def _symbols(value: str) -> str:
@@ -111,15 +114,23 @@ def _email(cipher: Permutations, found: re.Match) -> str:
     return _in_layout(name, _permute(cipher, "email", _symbols(name))) + dot + ending
 
 
-def _credential(cipher: Permutations, found: re.Match) -> str:
+def _secret_chunk(cipher: Permutations, domain: str, chunk: str) -> str:
     def is_hex(symbols: str) -> bool:
         return set(symbols) <= set(digits + HEX_LETTERS)
 
+    if is_hex(chunk):
+        return _permute(cipher, domain, chunk, letters=HEX_LETTERS)
+    return _permute(cipher, domain, chunk, lambda symbols: not is_hex(symbols))
+
+
+def _credential(cipher: Permutations, found: re.Match) -> str:
+    """The chunks of a long secret are of about equal length, so that none is short enough to guess."""
     secret = _symbols(found["secret"])
-    if is_hex(secret):
-        other = _permute(cipher, "credential", secret, letters=HEX_LETTERS)
-    else:
-        other = _permute(cipher, "credential", secret, lambda symbols: not is_hex(symbols))
+    count = ceil(len(secret) / CHUNK_SYMBOLS)
+    other = "".join(
+        _secret_chunk(cipher, f"credential {start}" if start else "credential", secret[start:end])
+        for start, end in pairwise(len(secret) * part // count for part in range(count + 1))
+    )
     return found[0].removesuffix(found["secret"]) + _in_layout(found["secret"], other)
 
 
@@ -161,12 +172,16 @@ class Format(NamedTuple):
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = rf"(?P<month>(?i:{'|'.join(MONTHS)}))"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
+_EMAIL = r"[\wÀ-ɏ][\w.%+À-ɏ-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+# Eight or more characters with a digit, and dots only inside. An e-mail address is left to its own format. The
+# shortest IP addresses count too: their pseudonyms as addresses would be long enough to be read back as secrets.
+_SECRET = rf"(?!{_EMAIL}(?![0-9A-Za-z]))" + r"(?P<secret>(?=[\w+/.-]*?\d)[\w+/-][\w+/.-]{6,}[\w+/-]|\d(?:\.\d){3})"
 
 # Where several formats fit at one position, the first valid one counts.
 FORMATS = (
-    Format("email", r"[\wÀ-ɏ][\w.%+À-ɏ-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Format("email", _EMAIL, _email),
     Format("credential", r"AKIA(?P<secret>[A-Z0-9]{16})", _credential),
-    Format("credential", _SECRET_NAME + r"(?P<secret>(?=[\w+/-]{0,255}\d)[\w+/-]{8,256})", _credential),
+    Format("credential", _SECRET_NAME + _SECRET, _credential),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
     Format("card", r"\d{16}|\d{4}(?:[ -]\d{4}){3}", _card),
     Format("card", r"[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})", _card),
