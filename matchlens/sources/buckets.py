@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.hashing import hash_salt
 from matchlens.operators.ordering import line_block
+from matchlens.sources import store
 from matchlens.sources.store import BUCKET, StoredTable
 
 BUCKET_ROWS = 250_000
@@ -48,8 +49,16 @@ class SeasonBuckets:
         return self.stored.read(before, buckets)
 
     def replace(self, buckets: Collection[int], rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Make ``rows`` all that these buckets hold, and leave the others as they are. Returns them as stored."""
-        return self.stored.replace_buckets(self._laid_out(rows), self.count, buckets, version)
+        """Make ``rows`` all that these buckets hold, and keep the rows of the others. Returns them as stored.
+
+        Now and then the table is also written whole, so that no read has to look further back than that. Waiting for
+        at least as many versions as there are buckets keeps the average cost within one bucket a version.
+        """
+        number = self.stored.next_number() if version is None else version
+        written = self.stored.replace_buckets(self._laid_out(rows), self.count, buckets, number)
+        if number % max(store.COMPACT_AFTER, self.count) == 0:
+            self.stored.replace_buckets(self._laid_out(self.stored.read()), self.count, None, number)
+        return written
 
     def _bucket(self) -> Column:
         return hash_salt("season_id", salts=self.count).cast("int")

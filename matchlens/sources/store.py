@@ -94,11 +94,12 @@ class StoredTable:
 
     def adopt(self, written: str) -> None:
         """Make a folder of Parquet files that this job has just written the whole table, by moving it into place."""
-        folder = self._new_folder(self._next_number(), WHOLE)
+        folder = self._new_folder(self.next_number(), WHOLE)
         move(self.spark, written, folder)
         make_empty_file(self.spark, f"{folder}/_SUCCESS")
 
-    def _next_number(self) -> int:
+    def next_number(self) -> int:
+        """The number that follows that of the newest version."""
         return next((version.number + 1 for version in self._versions()), 0)
 
     def _new_folder(self, number: int, kind: str, bucket_count: int = 0) -> str:
@@ -107,7 +108,7 @@ class StoredTable:
     def _write(
         self, rows: DataFrame, kind: str, number: int | None, bucket_count: int = 0, buckets: Collection[int] = ()
     ) -> DataFrame:
-        number = self._next_number() if number is None else number
+        number = self.next_number() if number is None else number
         recent = takewhile(lambda version: version.number >= number, self._versions())
         folder = next((old.folder for old in recent if (old.number, old.kind) == (number, kind)), None)
         if folder is None:

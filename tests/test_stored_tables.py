@@ -72,6 +72,20 @@ def test_a_bucket_that_loses_its_rows_stays_empty(spark, tmp_path):
     assert (stored.read().columns, stored.read().count(), stored.read(before=1).count()) == (["season_id"], 0, 20)
 
 
+@pytest.mark.parametrize("versions", [(1, 2, 2, 3), (None, None, None)], ids=["stream", "refresh"])
+def test_reading_an_idle_bucket_does_not_walk_back_through_every_batch(spark, tmp_path, monkeypatch, versions):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    rows, stored = spark.range(20).toDF("season_id"), StoredTable(spark, str(tmp_path))
+    busy, idle = (rows.where(f"pmod(xxhash64(season_id), 2) = {bucket}") for bucket in (0, 1))
+    table = SeasonBuckets.open(stored, lambda: idle, count=2)
+    for version in versions[:-1]:
+        assert_same_rows(table.replace([0], busy, version), busy)
+    table.replace([0], busy.limit(0), versions[-1])
+    assert stored.additions() == 1
+    for before, expected in ((1, idle), (2, rows), (3, rows), (None, idle)):
+        assert_same_rows(stored.read(before), expected)
+
+
 def test_scratch_space_lies_under_the_checkpoint_setting(spark):
     folder = scratch_folder(spark, "test")
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
