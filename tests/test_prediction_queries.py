@@ -281,3 +281,24 @@ def test_runs_never_overlap_and_each_split_has_its_own_time(spark):
     runs = compare_classifiers(dataset, {"slow": fit}, runs=2).toPandas().set_index("split")
     assert runs.fit_seconds["train"].sum() + runs.predict_seconds.sum() <= time.perf_counter() - started
     assert (runs.fit_seconds >= 0.3).all() and (runs.predict_seconds["train"] >= 1.5).all()
+
+
+def test_a_comparison_computes_each_split_once_and_leaves_nothing_cached(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        reads.add(1)
+        yield from batches
+
+    class AlwaysHome:
+        def __init__(self, train):
+            assert train.count() == 5
+
+        def transform(self, rows):
+            return rows.selectExpr("*", "1 AS prediction")
+
+    rows = spark.range(10, numPartitions=1).selectExpr("if(id < 5, 'train', 'test') AS split", "1 AS label")
+    dataset = Dataset(None, rows.mapInArrow(counted, rows.schema))
+    assert compare_classifiers(dataset, {"always_home": AlwaysHome}, runs=3).count() == 6
+    assert reads.value == 2
+    assert not dataset.train.storageLevel.useMemory and not dataset.test.storageLevel.useMemory
