@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from matchlens.models import experiments, metrics
 from matchlens.models.dataset import Dataset
+from matchlens.models.neighbours import NearestNeighbours
 from matchlens.operators import tasks
 from matchlens.operators.encoding import Encoder
 from matchlens.operators.ordering import number_rows
 from matchlens.schema import MATCH_KEY
+from tests.brute_force import squared_distances
 from tests.leagues import design_table, random_features
 
 
@@ -48,3 +50,22 @@ def test_the_odds_benchmark_joins_and_ranks_in_bounded_tasks_with_the_same_score
     pd.testing.assert_frame_equal(scores(), expected, check_like=True, rtol=1e-12, atol=0)
     assert expected.matches.tolist() == [9_000, 9_000]
     assert len(largest_tasks) == 2 and max(largest_tasks) <= 1_000
+
+
+@pytest.fixture(scope="module")
+def search(spark):
+    """A model of the first 500 of 6,000 rows of one form, those rows, their labels and their three nearest."""
+    features = random_features(6_000, seed=3)
+    features[:, 4:] = features[0, 4:]
+    labels = np.random.default_rng(4).integers(2, size=len(features))
+    rows = design_table(spark, features, labels)
+    nearest = squared_distances(features, features[:500]).argsort(axis=1, kind="stable")[:, :3]
+    return NearestNeighbours.fit(rows.where("line_no < 500")), rows, labels, nearest
+
+
+def test_nearest_neighbours_are_merged_in_bounded_tasks(search, no_broadcast, monkeypatch):
+    model, rows, _, nearest = search
+    monkeypatch.setattr(tasks, "SORT_ROWS", 200)
+    found = with_tasks(model.neighbours(rows)).sort_values(["line_no", "place"])
+    np.testing.assert_array_equal(found.neighbour_line_no, nearest.ravel())
+    assert found.groupby("task").line_no.nunique().max() <= 400
