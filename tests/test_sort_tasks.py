@@ -69,3 +69,11 @@ def test_nearest_neighbours_are_merged_in_bounded_tasks(search, no_broadcast, mo
     found = with_tasks(model.neighbours(rows)).sort_values(["line_no", "place"])
     np.testing.assert_array_equal(found.neighbour_line_no, nearest.ravel())
     assert found.groupby("task").line_no.nunique().max() <= 400
+
+
+def test_nearest_votes_are_joined_to_their_rows_in_bounded_tasks(search, no_broadcast, monkeypatch):
+    model, rows, labels, nearest = search
+    monkeypatch.setattr(tasks, "SORT_ROWS", 200)
+    voted = with_tasks(model.transform(rows)).sort_values("line_no")
+    np.testing.assert_array_equal(voted.home_votes, labels[nearest].sum(axis=1))
+    assert voted.task.value_counts().max() <= 400
